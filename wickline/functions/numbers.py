@@ -61,8 +61,14 @@ def display_number(value: Column, decimals: int) -> Column:
 
 
 def _display_huge(magnitude: Column) -> Column:
-    forms = [F.format_string(f"%.{places}e", magnitude) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(form.cast("double") == magnitude, form) for form in forms])
-    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
-    length = F.substring_index(shortest, "e", -1).cast("int") + 1
-    return F.regexp_replace(F.rpad(digits, length, "0"), r"\B(?=(\d{3})+$)", ",")
+    """Of ever finer roundings, the first that reads back as the same double. A bigint gives the exact digits."""
+
+    def written_out(scientific: Column) -> Column:
+        digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
+        return F.rpad(digits, F.substring_index(scientific, "e", -1).cast("int") + 1, "0")
+
+    exact = magnitude.try_cast("bigint").cast("decimal(20,0)")
+    rounded = F.array(*[F.round(exact, places).cast("string") for places in range(-4, 1)])
+    printed = F.transform(F.array(*[F.format_string(f"%.{places}e", magnitude) for places in (14, 15, 16)]), written_out)
+    shortest = F.get(F.filter(F.concat(rounded, printed), lambda text: text.cast("double") == magnitude), 0)
+    return F.regexp_replace(shortest, r"\B(?=(\d{3})+$)", ",")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +20,17 @@ from wickline.sources.scratch import small_frame
 # One fit is a long chain of small jobs that leaves most executors idle, so several run side by side.
 CONCURRENT_FITS = 4
 
+_FOLDS = "fold int, train_rows bigint, test_rows bigint, test_start_ms bigint, momentum_accuracy double, accuracy double"
+_CANDIDATES = (
+    "max_depth int, trees int, fit_rows bigint, validation_rows bigint, test_rows bigint, "
+    "validation_accuracy double, chosen boolean, test_accuracy double"
+)
+_CURVE = "round_no int, train_rows bigint, validation_rows bigint, train_loss double, validation_loss double, best boolean"
+
 Setting = TypeVar("Setting")
 Outcome = TypeVar("Outcome")
 
 
-class Choice(NamedTuple):
-    """The chosen model, and a report on all that were tried."""
-
-    model: DirectionModel
-    report: DataFrame
-
-
 def _side_by_side(spark: SparkSession, job: Callable[[Setting], Outcome], settings: Iterable[Setting]) -> list[Outcome]:
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), setting) for setting in settings]
@@ -56,27 +56,25 @@ def walk_forward(rows: DataFrame, folds: int = 4, boosting: Boosting = Boosting(
         return fold, start, end - start, *measured
 
     possible = [fold for fold in range(1, folds + 1) if 0 < rows_before[fold] < rows_before[fold + 1]]
-    return small_frame(
-        spark,
-        _side_by_side(spark, run_fold, possible),
-        "fold int, train_rows bigint, test_rows bigint, test_start_ms bigint, momentum_accuracy double, "
-        "accuracy double",
-    )
+    return small_frame(spark, _side_by_side(spark, run_fold, possible), _FOLDS)
 
 
 def tune(
     split: Split,
+    model_dir: str,
     depths: Sequence[int] = (2, 4, 6),
     tree_counts: Sequence[int] = (50, 100),
     boosting: Boosting = Boosting(),
-) -> Choice:
-    """Choose depth and tree count on the last of the training rows, then measure only the winner on the test rows.
+) -> DataFrame:
+    """Choose depth and tree count on the last of the training rows. Only the winner is tested, and it is saved.
 
     Ties go to the lower depth, then to fewer trees. A shorter ensemble is the start of a longer one, so each depth
     is fitted once.
     """
     spark = split.numbered.sparkSession
     inner = split.for_validation()
+    if not inner.train_rows:
+        return small_frame(spark, [], _CANDIDATES)
     fit_set = TrainingSet(inner.train)
 
     def try_depth(depth: int) -> dict[tuple[int, int], tuple[DirectionModel, float]]:
@@ -87,18 +85,14 @@ def tune(
     tried = {size: outcome for found in _side_by_side(spark, try_depth, depths) for size, outcome in found.items()}
     best = max(sorted(tried), key=lambda size: tried[size][1])
     chosen = tried[best][0]
+    chosen.save(spark, model_dir)
     test_accuracy = accuracy(chosen, split.test)
     counts = (inner.train_rows, inner.test_rows, split.test_rows)
-    report = small_frame(
-        spark,
-        [
-            (*size, *counts, score, size == best, test_accuracy if size == best else None)
-            for size, (_, score) in sorted(tried.items())
-        ],
-        "max_depth int, trees int, fit_rows bigint, validation_rows bigint, test_rows bigint, "
-        "validation_accuracy double, chosen boolean, test_accuracy double",
-    )
-    return Choice(chosen, report)
+    report = [
+        (*size, *counts, score, size == best, test_accuracy if size == best else None)
+        for size, (_, score) in sorted(tried.items())
+    ]
+    return small_frame(spark, report, _CANDIDATES)
 
 
 def best_step(losses: Sequence[float], patience: int) -> int:
@@ -112,23 +106,22 @@ def best_step(losses: Sequence[float], patience: int) -> int:
     return best
 
 
-def stop_early(split: Split, patience: int = 10, boosting: Boosting = Boosting()) -> Choice:
-    """Boost until the loss on the split's later rows stops improving, and keep the trees up to the best step.
+def stop_early(split: Split, model_dir: str, patience: int = 10, boosting: Boosting = Boosting()) -> DataFrame:
+    """Boost until the loss on the split's later rows stops improving, save the best model, and return the curve.
 
     MLlib has no patience setting and can't resume. With a fixed seed a longer ensemble starts with the trees of a
     shorter one, so a short one is tried first and the full one is grown only if the loss is still improving.
     """
+    spark = split.numbered.sparkSession
+    if not split.train_rows:
+        return small_frame(spark, [], _CURVE)
     training = TrainingSet(split.train)
     for size in sorted({min(3 * patience, boosting.trees), boosting.trees}):
         model, train_losses, validation_losses = training.fit_with_losses(replace(boosting, trees=size), split.test)
         best = best_step(validation_losses, patience)
         if best + patience <= size:
             break
+    model.first_trees(best).save(spark, model_dir)
     curve = list(zip(train_losses, validation_losses, strict=True))[: best + patience]
-    report = small_frame(
-        split.numbered.sparkSession,
-        [(step, split.train_rows, split.test_rows, *losses, step == best) for step, losses in enumerate(curve, 1)],
-        "round_no int, train_rows bigint, validation_rows bigint, train_loss double, validation_loss double, "
-        "best boolean",
-    )
-    return Choice(model.first_trees(best), report)
+    report = [(step, split.train_rows, split.test_rows, *losses, step == best) for step, losses in enumerate(curve, 1)]
+    return small_frame(spark, report, _CURVE)

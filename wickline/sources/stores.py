@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
 from wickline.schemas import CANDLE_KEY, FEATURE_FIELDS, OHLCV_FIELDS
@@ -23,6 +23,11 @@ class Store:
         """The table of this kind at a path. It is created by its first write."""
         return Table(spark, path, self.schema, self.keys, self.partition_by)
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows at a path, which holds either a table of this kind or plain Parquet files from elsewhere."""
+        table = self.at(spark, path)
+        return table.read() if table.exists() else spark.read.parquet(path)
+
 
 _ROLLUP = f"symbol string, bucket_ms bigint, {OHLCV_FIELDS}, candles bigint"
 _OBSERVATION = "doc_id bigint, symbol string, timestamp_ms bigint, close double, prediction string"
@@ -82,8 +87,11 @@ LATEST_BOARD = Store(
 )
 
 # Rejected input
-FAILED_CRAWLS = Store("crawl_id bigint, symbol string, candle_interval string, bad_pages bigint, fault string")
-FAILED_POLLS = Store("poll_id bigint, symbol string, exchange string, polled_at timestamp, fault string")
+FAILED_CRAWLS = Store(
+    "crawl_id bigint, symbol string, candle_interval string, bad_pages bigint, fault string",
+    ("crawl_id", "symbol", "candle_interval"),
+)
+FAILED_POLLS = Store("poll_id bigint, symbol string, exchange string, polled_at timestamp, fault string", ("poll_id",))
 BAD_PAGES = Store(f"{schemas.KLINE_PAGES}, fault string", ("page_id",))
 BAD_MESSAGES = Store(f"{schemas.CANDLE_MESSAGES}, quality string")
 BAD_CANDLES = Store(f"{schemas.CANDLE_HISTORY}, copies bigint, verdict string")

@@ -93,7 +93,7 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         marker = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
         written = self._write(self._conform(rows, marker), "upsert", tag)
-        if len(self._current()) > MAX_UPSERTS:
+        if sum(commit.kind == "upsert" for commit in self._current()) > MAX_UPSERTS:
             self.replace(self.read())
         return written
 
