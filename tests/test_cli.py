@@ -19,7 +19,7 @@ def run(command: str) -> None:
 
 def test_the_batch_side(spark, small_data, tmp_path):
     run(f"crawl --pages {small_data}/kline_pages.parquet --history-dir {tmp_path}/csv --report-dir {tmp_path}/failed")
-    run(f"train --history-dir {tmp_path}/csv --model-dir {tmp_path}/model --inputs prices --trees 2 --horizon 3")
+    run(f"train --history-dir {tmp_path}/csv --model-dir {tmp_path}/model --inputs prices --trees 2 --purge")
     model = DirectionModel.load(spark, f"{tmp_path}/model")
     assert (model.features, len(model.trees)) == (PRICES, 2)
 
@@ -39,11 +39,11 @@ def test_the_live_side_stage_by_stage_and_as_one(spark, awkward_data, tmp_path,
     run(f"publish --polls {tmp_path}/polls --home {tmp_path}/publish")
     run(f"score {model} --messages {tmp_path}/publish/topic --home {tmp_path}/score")
     run(f"evaluate {predictions} --home {tmp_path}/evaluate")
-    run(f"export {predictions} --out {tmp_path}/bulk")
+    run(f"export {predictions} --home {tmp_path}/export")
     run(f"live --polls {tmp_path}/polls {model} --home {tmp_path}/live")
 
     expected = run_sql(awkward_data, streams_sql.LIVE_END_TO_END).to_pandas()
-    assert read_bulk_files(spark, f"{tmp_path}/bulk").count() == expected["messages"].sum()
+    assert read_bulk_files(spark, f"{tmp_path}/export/outbox").count() == expected["messages"].sum()
     for home in ("evaluate", "live/evaluate"):
         last = stores.SNAPSHOTS.read(spark, f"{tmp_path}/{home}/snapshots").orderBy("total", ascending=False).first()
         assert (last.total, last.correct) == (expected["total"].sum(), expected["correct"].sum())

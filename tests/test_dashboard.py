@@ -1,6 +1,10 @@
 """The dashboard's panels, on rows worked out by hand."""
 
+import json
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_market import moment
 from tests.building import predictions
@@ -62,3 +66,18 @@ def test_the_lookback_is_limited(store, panel, minutes):
 def test_an_invalid_or_too_fine_width_is_rejected(store, interval):
     with pytest.raises(ValueError):
         dashboard.label_series(store, 60, interval, NOW)
+
+
+def test_response_bodies(store):
+    def bodies(rows):
+        panels = dashboard.refresh(rows, 15, NOW, board_size=1)
+        return {row.panel: json.loads(row.body) for row in dashboard.response_bodies(panels).collect()}
+
+    newest = {"@timestamp": "1970-01-01T00:00:30.000000Z", "symbol": "A", "exchange": "east", "prediction": "DOWN"}
+    assert bodies(store.withColumn("low", F.lit(math.nan))) == {
+        "counts": {"UP": 3, "?": 1, "DOWN": 1},
+        "timeseries": {"?": [[900_000, 1]], "DOWN": [[0, 1]], "UP": [[0, 1], [120_000, 2]]},
+        "top_symbols": [{"symbol": "A", "count": 2}, {"symbol": "B", "count": 2}, {"symbol": "C", "count": 1}],
+        "latest": [newest | {"open": 30, "high": 30, "low": None, "close": 30, "volume": 1}],
+    }
+    assert bodies(store.limit(0)) == {"counts": {}, "timeseries": {}, "top_symbols": [], "latest": []}

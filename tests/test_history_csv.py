@@ -24,7 +24,7 @@ def folder(tmp_path):
     return path
 
 
-def test_plain_files_load_by_their_own_headers(spark, folder, caplog):
+def test_plain_files_load_by_their_own_headers(spark, folder, tmp_path, caplog):
     files = {
         "AAA_XYZ_1m.csv": f"{FULL_HEADER}\n1970-01-01 00:01:00,1,2,3,4,5,,,,,,0,AAA/XYZ\n",
         "Ø B+%_XYZ_1m.csv": f"{HEADER}\n60000,1,2,3,4,5\n",
@@ -40,13 +40,14 @@ def test_plain_files_load_by_their_own_headers(spark, folder, caplog):
     (folder / "old" / "DDD_XYZ_1m.csv").write_text(files["notes.txt"])
 
     with caplog.at_level(logging.INFO, "wickline"):
-        loaded = HistoryFolder(spark, str(folder)).load()
+        loaded = HistoryFolder(spark, str(folder)).load(str(tmp_path / "report"))
 
     expected = [(symbol, 60_000, 1.0, 2.0, 3.0, 4.0, 5.0) for symbol in ("AAA/XYZ", "Ø B+%", "CCC")]
     assert_same_rows(loaded.candles.drop("file_name"), expected)
     assert (loaded.rows_loaded, loaded.files_found, loaded.files_skipped) == (3, 6, 2)
-    assert "skipped BAD_1m.csv, which lacks volume" in caplog.text
-    assert "skipped NOTHING_1m.csv, which is unreadable" in caplog.text
+    skipped = [("BAD_1m.csv", "rejected", "volume"), ("NOTHING_1m.csv", "unreadable", None)]
+    assert_same_rows(stores.SKIPPED_FILES.read(spark, str(tmp_path / "report")), skipped)
+    assert "BAD_1m.csv" in caplog.text and "NOTHING_1m.csv" in caplog.text
     assert "loaded 3 rows from 6 CSV files" in caplog.text
 
 
@@ -60,14 +61,14 @@ def test_a_file_split_across_tasks_has_one_header(spark, folder):
     assert_same_rows(histories.candles().select("open", "close").distinct(), [(1.0, 4.0)])
 
 
-def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder):
+def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_path):
     (folder / "notes.txt").write_text(HEADER)
     for path in (folder, folder / "missing"):
         with pytest.raises(FileNotFoundError):
-            HistoryFolder(spark, str(path)).load()
+            HistoryFolder(spark, str(path)).load(str(tmp_path / "report"))
     (folder / "BAD_1m.csv").write_text("time,price\n1,2\n")
     with pytest.raises(NoValidHistoryError):
-        HistoryFolder(spark, str(folder)).load()
+        HistoryFolder(spark, str(folder)).load(str(tmp_path / "report"))
 
 
 def test_a_history_is_named_after_symbol_and_interval_and_has_a_header(spark, folder, tmp_path):

@@ -66,6 +66,17 @@ def test_many_upserts_are_folded_and_the_last_can_still_be_replayed(table, frame
     assert_same_rows(table.read(before="batch_5").where("name = 'a'"), [("a", 4)])
 
 
+def test_compaction_is_invisible_to_readers_and_to_the_stream(spark, table, frame, tmp_path):
+    table.append(frame(("a", 1)))
+    table.append(frame(("b", 2)))
+    table.compact()
+    table.append(frame(("c", 3)))
+    writer = table.stream().writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    for rows in (table.read(), spark.read.parquet(str(tmp_path / "copy"))):
+        assert_same_rows(rows, [("a", 1), ("b", 2), ("c", 3)])
+
+
 def test_a_failed_write_leaves_the_earlier_content(spark, table, frame):
     table.replace(frame(("a", 1)))
     failing = spark.range(0, 9, 1, 3).selectExpr("'b' as name", "if(id < 8, id, raise_error('broken')) as amount")

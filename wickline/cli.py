@@ -22,7 +22,9 @@ from wickline.session import build_session
 from wickline.sources import bulk, stores
 from wickline.sources.kafka import KafkaTopic
 from wickline.sources.scratch import work_folder
+from wickline.sources.table import Table
 from wickline.streaming.evaluation import ForecastEvaluator, SnapshotEvaluator
+from wickline.streaming.export import BulkExporter
 from wickline.streaming.ingest import Publisher
 from wickline.streaming.live import LiveSide
 from wickline.streaming.scoring import scorer_for
@@ -49,6 +51,7 @@ _OPTIONS = {
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the newest rows to hold out"},
     "--inputs": {"choices": list(_MODEL_INPUTS), "default": "features", "help": "what the model takes"},
     "--trees": {"type": int, "default": Boosting.trees, "help": "number of boosted trees"},
+    "--purge": {"action": "store_true", "help": "leave out training rows whose labels may reach the test period"},
     "--broker": {"help": "Kafka bootstrap servers"},
     "--topic": {"default": KafkaTopic.name, "help": "Kafka topic"},
     "--every": {"help": "keep running at this interval, such as '10 seconds'; by default catch up and stop"},
@@ -56,6 +59,7 @@ _OPTIONS = {
     "--forward": {"action": "store_true", "help": "judge against the close --horizon candles later"},
     "--minutes": {"type": int, "default": 60, "help": "lookback, from 1 to 1440"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time that counts as now, UTC unless it names a zone"},
+    "--json": {"action": "store_true", "help": "give one JSON body per panel instead of rows"},
     "--index": {"default": bulk.DEFAULT_INDEX, "help": "search index that the bulk files address"},
 }
 
@@ -65,7 +69,9 @@ def _broker(args: argparse.Namespace) -> KafkaTopic | None:
 
 
 def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    """A stream of what is appended to one of the library's tables, or else of all Parquet files that land."""
+    table = Table(spark, folder, schema)
+    return table.stream() if table.exists() else spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:
@@ -83,10 +89,11 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, measure and save a model from CSV histories. With --pages, a missing or empty folder is crawled first."""
     if args.pages:
-        report_dir = args.report_dir or f"{args.history_dir}/_failed_crawls"
-        train.ensure_histories(spark.read.parquet(args.pages), args.history_dir, report_dir)
+        train.ensure_histories(spark.read.parquet(args.pages), args.history_dir, f"{args.model_dir}/failed_crawls")
     inputs, boosting = _MODEL_INPUTS[args.inputs], Boosting(trees=args.trees)
-    train.train_from_folder(spark, args.history_dir, args.model_dir, args.horizon, args.test_share, inputs, boosting)
+    train.train_from_folder(
+        spark, args.history_dir, args.model_dir, args.horizon, args.test_share, inputs, boosting, args.purge
+    )
 
 
 def _import_model(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,13 +149,14 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the dashboard's four panels."""
-    predictions = stores.PREDICTIONS.read(spark, args.predictions)
-    _deliver(dashboard.refresh(predictions, args.minutes, args.as_of), args.out)
+    panels = dashboard.refresh(stores.PREDICTIONS.read(spark, args.predictions), args.minutes, args.as_of)
+    _deliver(dashboard.response_bodies(panels) if args.json else panels, args.out)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the predictions as bulk files for a search index."""
-    bulk.write_bulk_files(stores.PREDICTIONS.read(spark, args.predictions), args.out, args.index)
+    """Write predictions, as they are stored, to bulk files for a search index."""
+    predictions = _watch(spark, args.predictions, schemas.PREDICTIONS)
+    BulkExporter(spark, args.home, args.index).start(predictions, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
 
     add("crawl", _crawl, "--pages --history-dir --report-dir", "--interval")
-    add("train", _train, "--history-dir --model-dir", "--pages --report-dir --horizon --test-share --inputs --trees")
+    add("train", _train, "--history-dir --model-dir", "--pages --horizon --test-share --inputs --trees --purge")
     add("import-model", _import_model, "--data --model-dir", "--inputs")
     add("rollup", _rollup, "--history --out")
     add("refresh", _refresh, "--history --home", "--horizon")
@@ -183,8 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("score", _score, "--model-dir", "--messages --broker --topic --home --console --every")
     add("evaluate", _evaluate, "--predictions --home", "--forward --horizon --every")
     add("live", _live, "--polls --model-dir --home", "--broker --topic --every")
-    add("dashboard", _dashboard, "--predictions", "--minutes --as-of --out")
-    add("export", _export, "--predictions --out", "--index")
+    add("dashboard", _dashboard, "--predictions", "--minutes --as-of --json --out")
+    add("export", _export, "--predictions --home", "--index --every")
     add("query", _query, "name --data", "--out")
     return parser
 

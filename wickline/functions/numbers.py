@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also accept Java literals such as "1d" and "0x1p3".
-_DECIMAL_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A plain cast also accepts Java literals such as "1d" and "0x1p3", which these letters give away.
+_JAVA_LITERAL = "[dDfFxX]"
 # From here on doubles are whole, and Java may print more digits than identify them.
 _HUGE = 1e16
 
@@ -32,12 +32,12 @@ def finite(value: Column) -> Column:
 
 def nan_to_null(value: Column) -> Column:
     """The value, with NaN as null. Infinity stays."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a finite double, else null."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    return F.when(~text.rlike(_JAVA_LITERAL), finite(text.try_cast("double")))
 
 
 def parse_whole(text: Column) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickline.models import small_trees
@@ -21,6 +21,7 @@ from wickline.models.scaler import Scaler
 from wickline.models.training import Boosting, bin_tops
 from wickline.operators.lookups import attach_by_symbol
 from wickline.schemas import FEATURES
+from wickline.session import shuffle_tasks
 from wickline.sources.scratch import materialize
 
 # The rows that one call of the scoring function gets, on average at most.
@@ -30,9 +31,8 @@ ROWS_PER_SHARD = 100_000
 cloudpickle.register_pickle_by_value(small_trees)
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into a fixed number of tasks. Sizing tasks by bytes would bundle these small but costly groups."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def train_per_symbol(rows: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
@@ -60,8 +60,7 @@ def train_per_symbol(rows: DataFrame, boosting: Boosting = Boosting()) -> DataFr
         model = json.dumps({"scaler": unscaled, "settings": settings, "trees": trees})
         return pd.DataFrame({"symbol": key, "model": [model]})
 
-    both = _spread(cells, "symbol").groupBy("symbol").cogroup(_spread(tops, "symbol").groupBy("symbol"))
-    return both.applyInPandas(fit, "symbol string, model string")
+    return _grouped(cells, "symbol").cogroup(_grouped(tops, "symbol")).applyInPandas(fit, "symbol string, model string")
 
 
 def load_symbol_model(models: DataFrame, symbol: str) -> DirectionModel:
@@ -88,6 +87,5 @@ def score_per_symbol(rows: DataFrame, models: DataFrame, rows_per_shard: int = R
         trees = json.loads(model["model"].iloc[0])["trees"]
         return shard[columns].assign(margin=small_trees.margins(trees, shard[features].to_numpy()))
 
-    keys = ("symbol", "_shard")
-    both = _spread(sharded, *keys).groupBy(*keys).cogroup(_spread(copies, *keys).groupBy(*keys))
+    both = _grouped(sharded, "symbol", "_shard").cogroup(_grouped(copies, "symbol", "_shard"))
     return both.applyInPandas(score, f"{rows.schema.toDDL()}, margin double")

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.times import MINUTE_MS, as_utc, bucket_start, instant, interval_ms
+from wickline.functions.numbers import finite
+from wickline.functions.times import MINUTE_MS, as_utc, bucket_start, instant, interval_ms, iso_text
 from wickline.operators.keys import keep_greatest, top_rows, top_rows_by
 from wickline.operators.predictions import lookback
 from wickline.schemas import OHLCV
@@ -137,6 +138,35 @@ def refresh(
     return stack_panels(predictions, latest_board(predictions, board_size), minutes, as_of)
 
 
+def response_bodies(panels: DataFrame) -> DataFrame:
+    """Stacked panels as one JSON `body` per `panel`, ready for a web page to fetch.
+
+    counts maps labels to counts, and timeseries maps them to [epoch ms, count] pairs. top_symbols and latest are
+    lists of records. The panels are top lists of a few thousand rows in all, so one task can gather them.
+    """
+
+    def panel(name: str, item: Column) -> Column:
+        numbered = F.when(F.col("panel") == name, F.struct("row_no", item.alias("item")))
+        return F.sort_array(F.collect_list(numbered))["item"]
+
+    def points_of(label: Column) -> Column:
+        return F.filter("points", lambda point: point["prediction"] == label)["pair"]
+
+    values = [finite(F.col(name)).alias(name) for name in OHLCV]
+    pair = F.array(F.unix_millis("ts"), "row_count").alias("pair")
+    record = F.struct(iso_text(F.col("ts")).alias("@timestamp"), "symbol", "exchange", *values, "prediction")
+    gathered = panels.agg(
+        F.map_from_entries(panel("counts", F.struct("prediction", "row_count"))).alias("counts"),
+        panel("timeseries", F.struct("prediction", pair)).alias("points"),
+        panel("top_symbols", F.struct("symbol", F.col("row_count").alias("count"))).alias("top_symbols"),
+        panel("latest", record).alias("latest"),
+    )
+    labels = F.sort_array(F.array_distinct("points.prediction"))
+    shaped = gathered.withColumn("timeseries", F.map_from_arrays(labels, F.transform(labels, points_of))).drop("points")
+    texts = shaped.select(*[F.to_json(name, {"ignoreNullFields": "false"}).alias(name) for name in shaped.columns])
+    return texts.unpivot([], None, "panel", "body")
+
+
 def all_ranges(
     predictions: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, as_of: datetime | None = None
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import nan_to_null
 from wickline.operators.series import over_series
 from wickline.schemas import FEATURES, OHLCV
 
@@ -21,17 +23,19 @@ def check_horizon(horizon: int) -> None:
         raise ValueError(f"the horizon is at least one candle, not {horizon}")
 
 
-def _rolling(aggregate: Callable[[str], Column], column: str, size: int, window: WindowSpec) -> Column:
-    frame = window.rowsBetween(1 - size, 0)
-    return F.when(F.count(column).over(frame) == size, aggregate(column).over(frame))
+def _rolling(aggregate: Callable[[Column], Column], column: str, size: int, window: WindowSpec) -> Column:
+    """The aggregate of the last `size` values. Spark skips nulls, but as NaN they spoil the frame as they should."""
+    values = F.coalesce(column, F.lit(math.nan))
+    result = aggregate(values).over(window.rowsBetween(1 - size, 0))
+    return F.when(F.row_number().over(window) >= size, nan_to_null(result))
 
 
 def _add_features(candles: DataFrame, window: WindowSpec) -> DataFrame:
     returns = F.try_divide("close", F.lag("close").over(window)) - 1
     return candles.withColumn("returns", returns).withColumns(
         {
-            "ma_5": _rolling(F.avg, "close", 5, window),
-            "ma_20": _rolling(F.avg, "close", 20, window),
+            "ma_5": _rolling(F.sum, "close", 5, window) / 5,
+            "ma_20": _rolling(F.sum, "close", 20, window) / 20,
             "volatility": _rolling(F.stddev_samp, "returns", 10, window),
         }
     )

@@ -13,8 +13,8 @@ from wickline.schemas import OHLCV, OHLCV_FIELDS
 
 MESSAGE_TYPE = f"struct<symbol string, exchange string, `@timestamp` string, timestamp_ms bigint, {OHLCV_FIELDS}>"
 
-# Spark rejects quoted numbers except "NaN" and the spellings of infinity. This finds where those start.
-_QUOTED_NON_FINITE = rf'("(?:{"|".join(OHLCV)})"\s*:\s*")(?=[NI+-])'
+# Spark rejects quoted numbers except "NaN" and the spellings of infinity, so those get a "?" in front.
+_QUOTED_NON_FINITE = rf'"(?:{"|".join(OHLCV)})"\s*:\s*"(?=[NI+-])'
 
 
 def read_polls(polls: DataFrame) -> DataFrame:
@@ -49,13 +49,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     if a number has the wrong type, which nulls only that field; else 'ok'. NaN becomes null and infinity stays.
     The producer's clock comes as text in `ts_iso` and as an instant in `ingest_ts`.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    has_words = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
-    strict = F.when(has_words, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1?")).otherwise(text)
+    text = F.regexp_replace(F.try_validate_utf8(F.col("payload").cast("string")), _QUOTED_NON_FINITE, "$0?")
     parsed = F.col("_parsed")
     message = json_value(parsed)
     clock = message["@timestamp"]
-    return records.withColumn("_parsed", parse_json(strict, MESSAGE_TYPE)).select(
+    return records.withColumn("_parsed", parse_json(text, MESSAGE_TYPE)).select(
         *records.columns,
         F.when(message.isNull(), "unreadable").when(has_fault(parsed), "damaged").otherwise("ok").alias("quality"),
         *[message[name].alias(name) for name in ("symbol", "exchange", "timestamp_ms")],

@@ -43,6 +43,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], **amounts: Colum
             total += summary[name] or 0
         return per_range(starts)
 
+    if amounts and summaries:
+        # One task per range. Hashing the range numbers would give some tasks several and others none.
+        stored = stored.repartitionById(summaries[-1]["_range"] + 1, "_range")
     first_place = per_range({summary["_range"]: summary["_first"] for summary in summaries})
     so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     columns = {"row_no": before_range("row_no") + F.col("_place") - first_place + 1}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.symbols import history_file_name, pair_code, strip_space
 from wickline.functions.times import MINUTE_MS, as_utc, instant
+from wickline.operators.cursors import PAGE_LIMIT
 
 DEFAULT_INTERVAL = "1m"
 
@@ -37,6 +38,18 @@ def expand_watchlists(watchlists: DataFrame) -> DataFrame:
     )
 
 
+def next_requests(watchlists: DataFrame, crawls: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+    """What to ask the exchange next, for each symbol and interval that a crawler is set to fetch.
+
+    `crawls` has a `next_start_ms` per symbol and interval, perhaps several. `start_ms` is the furthest of them, or
+    null for a history that has to be fetched from its beginning.
+    """
+    history = ["symbol", "candle_interval"]
+    wanted = expand_watchlists(watchlists.where(F.col("service") == "crawler")).select(*history, "pair", "file_name")
+    reached = crawls.groupBy(*history).agg(F.max("next_start_ms").alias("start_ms"))
+    return wanted.distinct().join(reached, history, "left").withColumn("page_limit", F.lit(page_limit))
+
+
 def feed_health(
     watchlists: DataFrame, predictions: DataFrame, as_of: datetime | None = None, stale_minutes: int = 15
 ) -> DataFrame:

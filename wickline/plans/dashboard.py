@@ -57,6 +57,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, minutes: int = 60, as_
     return dashboard.refresh(_predictions(spark, data_dir), minutes, as_of)
 
 
+def dashboard_responses(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
+    """One refresh as the four JSON bodies that the dashboard's web page fetches."""
+    return dashboard.response_bodies(dashboard_refresh(spark, data_dir, as_of=as_of))
+
+
 def dashboard_all_ranges(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
     """Label counts and top symbols for each of the four lookbacks that the dashboard offers."""
     return dashboard.all_ranges(_predictions(spark, data_dir), as_of=as_of)
@@ -88,6 +93,6 @@ def prediction_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the predictions as bulk-index files with stable document ids, and read the files back."""
-    folder = f"{work_folder(spark, 'export')}/bulk"
-    write_bulk_files(_predictions(spark, data_dir), folder)
-    return read_bulk_files(spark, folder)
+    outbox = work_folder(spark, "outbox")
+    write_bulk_files(_predictions(spark, data_dir), outbox, "all")
+    return read_bulk_files(spark, outbox)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.jobs.cleaning import decode_archive
 from wickline.jobs.crawl import crawl_to_histories
 from wickline.jobs.publish import publish_polls
 from wickline.operators.klines import KLINE_FIELDS, crawl_outcomes, decode_pages
 from wickline.operators.messages import decode_messages
-from wickline.operators.watchlists import expand_watchlists
+from wickline.operators.watchlists import expand_watchlists, next_requests
 from wickline.schemas import OHLCV
 from wickline.sources import stores
 from wickline.sources.history_csv import HistoryFolder, read_histories, restore_folder
@@ -36,6 +37,12 @@ def crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_outcomes(read_input(spark, data_dir, "kline_pages"))
 
 
+def crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next request for each configured history, going on behind the crawls that haven't failed."""
+    sound = crawl_report(spark, data_dir).where(F.col("outcome") != "failed")
+    return next_requests(read_input(spark, data_dir, "watchlists"), sound)
+
+
 def history_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV history per symbol and interval from the successful crawls, and read the histories back."""
     out = work_folder(spark, "crawl")
@@ -45,7 +52,8 @@ def history_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid CSV histories as one table of candles, whatever their headers and time formats."""
-    return HistoryFolder(spark, restored_history_dir(spark, data_dir)).load().candles
+    histories = HistoryFolder(spark, restored_history_dir(spark, data_dir))
+    return histories.load(work_folder(spark, "skipped-files")).candles
 
 
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +61,19 @@ def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return HistoryFolder(spark, restored_history_dir(spark, data_dir)).audit()
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for the whole history folder: CSV files found and skipped, and rows loaded and dropped."""
+    return (
+        history_file_audit(spark, data_dir)
+        .where(F.col("outcome") != "ignored")
+        .agg(
+            F.count("*").alias("files_found"),
+            F.count_if(F.col("outcome") != "loaded").alias("files_skipped"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_loaded", "rows_dropped")],
+        )
+    )
+
+
 def watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured comma lists as symbols, with their exchange pair codes and history file names."""
     entries = expand_watchlists(read_input(spark, data_dir, "watchlists"))

@@ -72,6 +72,11 @@ SELECT file_name, outcome, if(outcome = 'rejected', missing, NULL) AS missing_co
        coalesce(timed, 0) AS rows_loaded, coalesce(all_lines - timed, 0) AS rows_dropped
 FROM files LEFT JOIN counts USING (file_name)"""
 
+LOAD_SUMMARY = f"""
+SELECT count(*) AS files_found, {count_where("outcome <> 'loaded'")} AS files_skipped,
+       coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded, coalesce(sum(rows_dropped), 0)::BIGINT AS rows_dropped
+FROM ({HISTORY_FILE_AUDIT}) WHERE outcome <> 'ignored'"""
+
 ENTRIES = r"""entries AS (
     SELECT * REPLACE (regexp_replace(entry, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS entry)
     FROM (SELECT list_id, service, candle_interval, unnest(string_split(symbols, ',')) AS entry,
@@ -85,6 +90,13 @@ SELECT list_id, entry_no, service, if(service = 'crawler', upper(entry), entry)
            AS file_name
 FROM entries WHERE entry <> ''"""
 
+CRAWL_REQUESTS = f"""
+SELECT symbol, candle_interval, pair, file_name, max(next_start_ms) FILTER (outcome <> 'failed') AS start_ms,
+       1000 AS page_limit
+FROM (SELECT symbol, pair, file_name, coalesce(candle_interval, '1m') AS candle_interval
+      FROM ({WATCHLIST_SYMBOLS}) JOIN watchlists USING (list_id, service) WHERE service = 'crawler')
+LEFT JOIN ({CRAWL_REPORT}) USING (symbol, candle_interval) GROUP BY ALL"""
+
 CANDLE_PUBLISH = f"""WITH {POLLED}
 SELECT symbol, exchange, {iso_text("polled_at")} AS ts_iso, timestamp_ms, {VALUES} FROM polled"""
 

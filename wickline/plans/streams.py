@@ -15,10 +15,12 @@ from wickline.operators.klines import coverage
 from wickline.plans import CAPTURED_AT, PREVIOUS_RUN_AT
 from wickline.plans.features import stored_model
 from wickline.schemas import CANDLE_KEY, FEATURES, OHLCV
+from wickline.sources.bulk import read_bulk_files
 from wickline.sources.inputs import read_input
 from wickline.sources.scratch import work_folder
 from wickline.streaming.dashboard import LatestBoard, MinuteCounter, WindowCounter, live_panels
 from wickline.streaming.evaluation import ForecastEvaluator, Scoreboard, SnapshotEvaluator
+from wickline.streaming.export import BulkExporter
 from wickline.streaming.ingest import Archiver, FirstArrivals, LiveRollup, PageIngest
 from wickline.streaming.live import LiveSide
 from wickline.streaming.replay import in_deliveries, replay
@@ -140,6 +142,13 @@ def stream_dashboard(spark: SparkSession, data_dir: str, minutes: int = 60, as_o
     return live_panels(counter.counts.read(), latest.board.read(), minutes, as_of)
 
 
+def stream_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export arriving predictions batch by batch as bulk-index files, and read all the files back."""
+    job = BulkExporter(spark, work_folder(spark, "export"))
+    replay_predictions(spark, data_dir, job)
+    return read_bulk_files(spark, job.outbox)
+
+
 def live_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the polls through publishing, scoring and judging as linked streams, and sum up each symbol."""
     live = LiveSide(spark, work_folder(spark, "live"), stored_model(spark, data_dir, "prices"))

@@ -23,7 +23,7 @@ from wickline.plans.common_sql import (
     running_score,
     scored,
 )
-from wickline.plans.dashboard_sql import INGEST_MINUTE, panels
+from wickline.plans.dashboard_sql import INGEST_MINUTE, PREDICTION_BULK_EXPORT, panels
 
 _NAMES_A_CANDLE = "symbol <> '' AND timestamp_ms <> 0"
 _JUDGED = f"{accepted('predictions', 'doc_id')}, {judged('accepted')}"
@@ -92,6 +92,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ingest_ts DESC NULLS LAS
 
 STREAM_DASHBOARD = panels(f"{INGEST_MINUTE} BETWEEN epoch_ms({NOW}) - {60 * MINUTE_MS} AND epoch_ms({NOW})")
 
+STREAM_BULK_EXPORT = PREDICTION_BULK_EXPORT
+
 LIVE_END_TO_END = f"""WITH {POLLED}, {scored("scored", "polled", "prices", PRICES)},
 labelled AS (SELECT *, if(margin > 0, 'UP', 'DOWN') AS prediction FROM scored),
 {accepted("labelled", "poll_id")}, {judged("accepted")}

@@ -25,3 +25,11 @@ def build_session(
     """Get or create a session with the recommended settings; `settings` overrides them."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle.
+
+    Asking for it by number keeps adaptive execution from merging tasks that have few bytes but much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from wickline.functions.numbers import finite
 from wickline.functions.payloads import computed_once, json_object
 from wickline.functions.times import iso_text
 from wickline.schemas import OHLCV, OHLCV_FIELDS
-from wickline.sources.files import list_names
+from wickline.sources.files import OwnFolder, list_names
 from wickline.sources.scratch import small_frame
 
 DEFAULT_INDEX = "candle_predictions"
@@ -28,10 +28,14 @@ def export_id() -> Column:
     return F.sha2(identity, 256)
 
 
-def write_bulk_files(predictions: DataFrame, folder: str, index: str = DEFAULT_INDEX) -> None:
-    """Write an action line and a document line per row to a new folder. Without rows nothing is written."""
-    if predictions.isEmpty():
-        return
+def write_bulk_files(predictions: DataFrame, outbox: str, name: str, index: str = DEFAULT_INDEX) -> bool:
+    """Write an action line and a document line per row to the folder `name` in the outbox, and tell if that was done.
+
+    The folder appears only when it is whole. Nothing is written if it is there already, or if there are no rows.
+    """
+    spark = predictions.sparkSession
+    if name in list_names(spark, outbox) or predictions.isEmpty():
+        return False
     action = json_object(F.struct(F.lit(index).alias("_index"), export_id().alias("_id")).alias("index"))
     document = json_object(
         iso_text(F.col("ingest_ts")).alias("@timestamp"),
@@ -43,14 +47,17 @@ def write_bulk_files(predictions: DataFrame, folder: str, index: str = DEFAULT_I
     )
     # Both lines are one value, so nothing can come between them.
     pairs = predictions.select(F.concat_ws("\n", action, document))
-    pairs.write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(folder)
+    draft = OwnFolder(spark, outbox, "_draft")
+    pairs.write.mode("append").option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(draft.path)
+    draft.publish_as(f"{outbox}/{name}")
+    return True
 
 
-def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exported document with its `export_id`; `ts_iso` is its @timestamp."""
-    if list_names(spark, folder):
+def read_bulk_files(spark: SparkSession, outbox: str) -> DataFrame:
+    """Each document in the outbox with its `export_id`; `ts_iso` is its @timestamp."""
+    if list_names(spark, outbox):
         # JSON escapes the quotes inside texts, so this separator occurs only where an action line starts.
-        pairs = spark.read.text(folder, lineSep=_ACTION_START).where(F.col("value") != "")
+        pairs = spark.read.text(outbox, lineSep=_ACTION_START, recursiveFileLookup=True).where(F.col("value") != "")
     else:
         pairs = small_frame(spark, [], "value string")
     action, document = (F.split_part("value", F.lit("\n"), F.lit(line_no)) for line_no in (1, 2))

@@ -92,6 +92,7 @@ FAILED_CRAWLS = Store(
     ("crawl_id", "symbol", "candle_interval"),
 )
 FAILED_POLLS = Store("poll_id bigint, symbol string, exchange string, polled_at timestamp, fault string", ("poll_id",))
+SKIPPED_FILES = Store("file_name string, outcome string, missing_columns string", ("file_name",))
 BAD_PAGES = Store(f"{schemas.KLINE_PAGES}, fault string", ("page_id",))
 BAD_MESSAGES = Store(f"{schemas.CANDLE_MESSAGES}, quality string")
 BAD_CANDLES = Store(f"{schemas.CANDLE_HISTORY}, copies bigint, verdict string")

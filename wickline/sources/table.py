@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wickline.operators.keys import keep_greatest, without_keys
-from wickline.sources.files import OwnFolder, list_names, make_folder
+from wickline.sources.files import OwnFolder, list_names
 from wickline.sources.scratch import small_frame
 
 # After this many upserts the table is rewritten whole, which keeps reading it cheap.
@@ -79,9 +79,8 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Every micro-batch holds whole commits, so their order is kept."""
-        make_folder(self.spark, self.path)
         stored = StructType([field for field in self.schema if field.name not in self.partition_by])
-        return self.spark.readStream.schema(stored).option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.readStream.schema(stored).parquet(f"{self.path}/commit=*-append-*", recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Add rows, creating the table if it is missing, and return their number. No rows make no commit."""
@@ -94,9 +93,13 @@ class Table:
         marker = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
         written = self._write(self._conform(rows, marker), "upsert", tag)
         if sum(commit.kind == "upsert" for commit in self._current()) > MAX_UPSERTS:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Rewrite the many small files of past commits as one commit. The rows and `stream` are unaffected."""
+        self.replace(self.read().hint("rebalance", *self.partition_by))
+
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         """Make the rows the table's whole content.
 

@@ -70,26 +70,28 @@ class Scorer(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         started = time.monotonic()
-        if batch.rows.isEmpty():
-            return
         labelled = self.label(batch).withColumnRenamed("message_id", "doc_id")
         if self.to_console:
             labelled.show(CONSOLE_ROWS, truncate=False)
             return
-        if self.predictions.has_commit(batch.tag):
-            counts = labelled.agg(*_batch_counts()).first().asDict()
-            written = counts["records"]
-        else:
-            observation = Observation()
-            written = self.predictions.append(
-                with_ingest_date(labelled.observe(observation, *_batch_counts())), batch.tag
-            )
-            counts = observation.get
+        counts = self._store(labelled, batch.tag)
+        if not counts["records"]:
+            log.info("batch %d is empty and was skipped", batch.number)
+            return
         elapsed_ms = round((time.monotonic() - started) * 1_000)
-        entry = {"batch_id": batch.number, **counts, "rows_written": written, "duration_ms": elapsed_ms}
+        entry = {"batch_id": batch.number, **counts, "duration_ms": elapsed_ms}
         schema = self.batch_log.schema
         self.batch_log.append(small_frame(self.spark, [tuple(entry[name] for name in schema.names)], schema), batch.tag)
-        log.info("batch %d wrote %d rows to %s in %d ms", batch.number, written, self.predictions.path, elapsed_ms)
+        log.info("batch %d wrote %d rows in %d ms", batch.number, counts["rows_written"], elapsed_ms)
+
+    def _store(self, labelled: DataFrame, tag: str) -> dict[str, int]:
+        """Append the rows, unless there are none or an earlier attempt has, and return their counts."""
+        if self.predictions.has_commit(tag):
+            counts = labelled.agg(*_batch_counts()).first().asDict()
+            return counts | {"rows_written": counts["records"]}
+        observation = Observation()
+        written = self.predictions.append(with_ingest_date(labelled.observe(observation, *_batch_counts())), tag)
+        return observation.get | {"rows_written": written}
 
 
 class PriceScorer(Scorer):
@@ -98,8 +100,11 @@ class PriceScorer(Scorer):
     inputs = PRICES
     store = stores.PRICE_PREDICTIONS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return label_by_prices(super().prepare(stream), self.model)
+
     def label(self, batch: MicroBatch) -> DataFrame:
-        return label_by_prices(batch.rows, self.model)
+        return batch.rows
 
 
 class FeatureScorer(Scorer):
