@@ -24,6 +24,7 @@ from wickline.sources.inputs import INPUT_SCHEMAS
 NOW_MS = epoch_micros(CAPTURED_AT) // 1_000
 SYMBOLS = ["AB/CD", "AB_CD", "ab/cd", " AB/CD ", "", "星/CD", 'A,"B"/C%41+', "\U0001f600/X", "～/X"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5]
+NOT_NUMBERS = ["1.5", "NaN", "-Infinity", [1]]
 LABELS = ["UP"] * 8 + ["DOWN"] * 8 + ["UNKNOWN", "ERROR", "up", "", "HOLD", None]
 
 BAD_RESPONSES = [
@@ -54,8 +55,8 @@ def _series(rng: random.Random, length: int) -> list[tuple[int, list[float]]]:
         for _ in range(rng.choice([1, 1, 2, 7, 19, 20, 45]) if candles else 30):
             millis -= MINUTE_MS
             opening, close = close, round(close + rng.choice([-1, -0.25, 0, 0.25, 1]) * rng.random(), 3)
-            values = [opening, max(opening, close) + 0.5, min(opening, close) - 0.5, close, rng.randint(0, 9) * 1000.005]
-            candles.append((millis, values))
+            prices = [opening, max(opening, close) + 0.5, min(opening, close) - 0.5, close]
+            candles.append((millis, [*prices, rng.randint(0, 9) * 1000.005]))
         millis -= rng.choice([3, 700, 1_440, 4_000]) * MINUTE_MS
     return candles[:length][::-1]
 
@@ -134,7 +135,7 @@ def _messages(rng: random.Random, market: dict) -> list[tuple]:
             "exchange": exchange,
             "@timestamp": rng.choice([f"{plain}Z"] * 9 + [plain, zoned, "", "soon", None]),
             "timestamp_ms": rng.choice([opened] * 60 + [None, str(opened), opened + 0.5]),
-            **dict(zip(OHLCV, _spoil(rng, values, 0.012, [*ODD_NUMBERS, "1.5", "NaN", "-Infinity", [1]]), strict=True)),
+            **dict(zip(OHLCV, _spoil(rng, values, 0.012, ODD_NUMBERS + NOT_NUMBERS), strict=True)),
             "extra": {"close": "ignored"},
         }
         payload = json.dumps(message, ensure_ascii=offset % 2 == 0, indent=rng.choice([None, 1])).encode()
@@ -160,7 +161,8 @@ def _history_files(market: dict) -> list[tuple]:
         "AB_CD_1m.csv": f"{header}\n{lines}{lines}",
         "times_1m.csv": f"﻿{header}\r\n" + "".join(f"{time},1,2,3,4,5\r\n" for time in times),
         "_hidden a+b%41:*~.csv": f"\n\n{header}\n\n5,1,2\n \n6,n/a,NaN,inf,1d,,7,8\n{header}\n",
-        "星_X_1m.csv": 'note,"symbol",volume,close,low,high,open,open_time\n"a, ""b""","C,D ",1,2,3,4,"5",6\n,,1,2,3,4,5,7',
+        "星_X_1m.csv": 'note,"symbol",volume,close,low,high,open,open_time\n'
+        '"a, ""b""","C,D ",1,2,3,4,"5",6\n,,1,2,3,4,5,7',
         "NOUNDERSCORE.csv": f"{header}\n1,1e3,.5,-2.,+1,0",
         "header_only.csv": header,
         "wrong_case.csv": "timestamp,Open,high,low,close, volume\n1,2,3,4,5,6\n",

@@ -16,6 +16,7 @@ from wickline.operators.klines import bad_pages, coverage
 from wickline.plans import streams, streams_sql
 from wickline.plans.features import stored_model
 from wickline.schemas import CANDLE_KEY, FEATURES, KLINE_POLLS, PRICES
+from wickline.session import shuffle_tasks
 from wickline.sources.inputs import read_input
 from wickline.sources.table import Table
 from wickline.streaming.dashboard import LatestBoard, MinuteCounter, WindowCounter
@@ -61,7 +62,7 @@ CASES = {
     ),
     Scoreboard: ("predictions", with_a_replay, lambda job: job.board.read(), streams_sql.STREAM_ACCURACY),
     MinuteCounter: ("predictions", backwards, lambda job: job.counts.read(), streams_sql.STREAM_DASHBOARD_COUNTS),
-    LatestBoard: ("predictions", backwards, lambda job: job.board.read(), streams_sql.STREAM_LATEST_BOARD),
+    LatestBoard: ("predictions", backwards, lambda job: job.result.read(), streams_sql.STREAM_LATEST_BOARD),
     FeatureScorer: ("candle_messages", in_order, features_of, streams_sql.STREAM_SCORE_FEATURES),
     FirstArrivals: ("candle_messages", with_a_replay, lambda job: job.firsts.read(), streams_sql.STREAM_FIRST_ARRIVALS),
     LiveRollup: ("candle_messages", backwards, lambda job: job.candles.read(), streams_sql.STREAM_CANDLE_ROLLUP),
@@ -217,7 +218,8 @@ def test_closed_windows_are_forgotten(spark, tmp_path):
     minutes = [[1], [60], [61], [2, 55]]
     job = WindowCounter(spark, str(tmp_path))
     replay([predictions(spark, [("A", minute * MINUTE_MS, 1, "UP") for minute in part]) for part in minutes], job)
-    assert_same_rows(job.counts.read(), [(0, "UP", 1), (55 * MINUTE_MS, "UP", 1), (60 * MINUTE_MS, "UP", 2)])
+    assert_same_rows(job.result.read(), [(0, "UP", 1), (55 * MINUTE_MS, "UP", 1), (60 * MINUTE_MS, "UP", 2)])
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == job.state_partitions < shuffle_tasks(spark)
 
 
 def test_the_live_stages_run_side_by_side_and_stop_together(spark, awkward_data, tmp_path):

@@ -71,7 +71,9 @@ def _broker(args: argparse.Namespace) -> KafkaTopic | None:
 def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of what is appended to one of the library's tables, or else of all Parquet files that land."""
     table = Table(spark, folder, schema)
-    return table.stream() if table.exists() else spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    if table.exists():
+        return table.stream()
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:

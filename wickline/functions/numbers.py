@@ -50,7 +50,7 @@ def display_number(value: Column, decimals: int) -> Column:
     """A number as people read it: "1,234.5".
 
     The shortest decimal form is rounded to at most `decimals` places, halves away from zero. Null, NaN, infinity
-    and whatever rounds to zero show as "0".
+    and whatever is rounded to zero show as "0".
     """
     rounded = F.round(value, decimals)
     return (
@@ -69,6 +69,7 @@ def _display_huge(magnitude: Column) -> Column:
 
     exact = magnitude.try_cast("bigint").cast("decimal(20,0)")
     rounded = F.array(*[F.round(exact, places).cast("string") for places in range(-4, 1)])
-    printed = F.transform(F.array(*[F.format_string(f"%.{places}e", magnitude) for places in (14, 15, 16)]), written_out)
-    shortest = F.get(F.filter(F.concat(rounded, printed), lambda text: text.cast("double") == magnitude), 0)
+    printed = F.array(*[F.format_string(f"%.{places}e", magnitude) for places in (14, 15, 16)])
+    candidates = F.concat(rounded, F.transform(printed, written_out))
+    shortest = F.get(F.filter(candidates, lambda text: text.cast("double") == magnitude), 0)
     return F.regexp_replace(shortest, r"\B(?=(\d{3})+$)", ",")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.evaluation import POLL_SIZE, judge_backwards, judge_recent, observations, running_accuracy
+from wickline.schemas import CANDLE_KEY
 from wickline.sources.table import Table
 
 
@@ -21,5 +22,5 @@ def poll_once(predictions: DataFrame, snapshots: Table, size: int = POLL_SIZE) -
 
 def rebuild_snapshots(predictions: DataFrame, table: Table) -> int:
     """Replace a `stores.RUNNING_ACCURACY` table by the accuracy after each judged row, in candle order."""
-    judged = judge_backwards(observations(predictions, "ingest_ts")).select("symbol", "timestamp_ms", "ingest_ts", "hit")
+    judged = judge_backwards(observations(predictions, "ingest_ts")).select(*CANDLE_KEY, "ingest_ts", "hit")
     return table.replace(running_accuracy(judged, ["timestamp_ms", F.desc_nulls_last("ingest_ts"), "symbol"]))

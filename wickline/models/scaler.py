@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import finite
 from wickline.sources.files import load_document, save_document
 
+MAX_INPUTS = 100
+
 
 def moments(features: Sequence[str]) -> Column:
     """The aggregate that `Scaler.from_moments` takes: each feature's mean and population standard deviation."""
@@ -46,9 +48,11 @@ class Scaler:
     @classmethod
     def from_table(cls, scalers: DataFrame, model_name: str) -> Scaler:
         """A model's scaler from a table with one row per model and input."""
-        inputs = sorted(scalers.where(F.col("model_name") == model_name).collect(), key=lambda row: row.input_no)
+        inputs = scalers.where(F.col("model_name") == model_name).orderBy("input_no").take(MAX_INPUTS + 1)
         if not inputs:
             raise LookupError(f"there is no scaler for model {model_name!r}")
+        if len(inputs) > MAX_INPUTS:
+            raise ValueError(f"model {model_name!r} has more than {MAX_INPUTS} inputs")
         return cls(*(tuple(row[name] for row in inputs) for name in ("feature", "center", "spread")))
 
     @classmethod

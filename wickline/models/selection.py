@@ -20,12 +20,16 @@ from wickline.sources.scratch import small_frame
 # One fit is a long chain of small jobs that leaves most executors idle, so several run side by side.
 CONCURRENT_FITS = 4
 
-_FOLDS = "fold int, train_rows bigint, test_rows bigint, test_start_ms bigint, momentum_accuracy double, accuracy double"
+_FOLDS = (
+    "fold int, train_rows bigint, test_rows bigint, test_start_ms bigint, momentum_accuracy double, accuracy double"
+)
 _CANDIDATES = (
     "max_depth int, trees int, fit_rows bigint, validation_rows bigint, test_rows bigint, "
     "validation_accuracy double, chosen boolean, test_accuracy double"
 )
-_CURVE = "round_no int, train_rows bigint, validation_rows bigint, train_loss double, validation_loss double, best boolean"
+_CURVE = (
+    "round_no int, train_rows bigint, validation_rows bigint, train_loss double, validation_loss double, best boolean"
+)
 
 Setting = TypeVar("Setting")
 Outcome = TypeVar("Outcome")

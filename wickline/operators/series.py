@@ -1,8 +1,9 @@
 """Ordered work on each symbol's series without giving any task a whole symbol.
 
 One symbol may hold a third of all rows, so `Window.partitionBy("symbol")` won't do. These operators work on one
-symbol and day at a time. What crosses midnight is settled on a few rows per day, so the part that is handled per
-symbol grows with the calendar, not with the number of rows. Results are exact whatever the gaps.
+symbol and day at a time, which for unique minutes is at most 1,440 rows. What crosses midnight is settled on a few
+rows per day, so the part that is handled per symbol grows with the calendar, not with the number of rows: the
+features of twenty years need under 300,000 rows. Results are exact whatever the gaps.
 
 All take rows with a non-null `symbol` and `timestamp_ms`.
 """

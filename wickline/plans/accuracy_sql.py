@@ -16,7 +16,8 @@ WHERE recency_no <= 200"""
 
 EVALUATOR_POLL = f"""WITH recent AS ({RECENT_PREDICTIONS}),
 paired AS (
-    SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY candle_no) AS prev_close, {hit("prev_close", "close")} AS hit
+    SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY candle_no) AS prev_close,
+           {hit("prev_close", "close")} AS hit
     FROM recent WHERE {USABLE})
 SELECT doc_id, symbol, timestamp_ms, close, prediction, prev_close, hit, {running_score("ORDER BY candle_no")}
 FROM paired WHERE prev_close IS NOT NULL"""

@@ -29,7 +29,7 @@ def bucket(millis: str, width_ms: int) -> str:
 
 
 def epoch_millis(moment: str) -> str:
-    """An instant in milliseconds, rounded down. `epoch_ms` rounds to the nearest."""
+    """An instant in milliseconds, rounded down. `epoch_ms` gives the nearest."""
     return f"({bucket(f'epoch_us({moment})', 1000)} // 1000)"
 
 

@@ -20,7 +20,9 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "predictions")
 
 
-def prediction_counts(spark: SparkSession, data_dir: str, minutes: int = 15, as_of: datetime = CAPTURED_AT) -> DataFrame:
+def prediction_counts(
+    spark: SparkSession, data_dir: str, minutes: int = 15, as_of: datetime = CAPTURED_AT
+) -> DataFrame:
     """The five most frequent labels of the last 15 minutes."""
     return dashboard.label_counts(_predictions(spark, data_dir), minutes, as_of)
 
@@ -52,7 +54,9 @@ def latest_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_board(_predictions(spark, data_dir))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, minutes: int = 60, as_of: datetime = CAPTURED_AT) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, minutes: int = 60, as_of: datetime = CAPTURED_AT
+) -> DataFrame:
     """Label counts, their time series, top symbols and the latest rows, from one state of the store."""
     return dashboard.refresh(_predictions(spark, data_dir), minutes, as_of)
 

@@ -13,7 +13,8 @@ def _within(minutes: int) -> str:
 
 
 def _most_frequent(column: str, size: int, condition: str) -> str:
-    return f"""SELECT {column}, count(*) AS row_count, row_number() OVER (ORDER BY count(*) DESC, {column})::INT AS row_no
+    return f"""SELECT {column}, count(*) AS row_count,
+           row_number() OVER (ORDER BY count(*) DESC, {column})::INT AS row_no
     FROM predictions WHERE {column} IS NOT NULL AND {condition} GROUP BY {column} QUALIFY row_no <= {size}"""
 
 
@@ -63,7 +64,8 @@ grid AS (
     SELECT bucket_ms, unnest((SELECT list(DISTINCT prediction) FROM series)) AS prediction
     FROM (SELECT DISTINCT bucket_ms FROM series))
 SELECT bucket_ms, prediction, coalesce(row_count, 0) AS row_count,
-       dense_rank() OVER (ORDER BY bucket_ms)::INT AS bucket_no, dense_rank() OVER (ORDER BY prediction)::INT AS label_no
+       dense_rank() OVER (ORDER BY bucket_ms)::INT AS bucket_no,
+       dense_rank() OVER (ORDER BY prediction)::INT AS label_no
 FROM grid LEFT JOIN series USING (bucket_ms, prediction)"""
 
 TOP_SYMBOLS = _most_frequent("symbol", 10, _within(60))

@@ -50,7 +50,8 @@ SELECT symbol, timestamp_ms, place::INT AS row_no, {VALUES},
 FROM unread WHERE place <= 1000"""
 
 PAGED_BACKFILL = f"""WITH {_UNREAD},
-sizes AS (SELECT symbol, count(place) AS size FROM candles LEFT JOIN unread USING (symbol, timestamp_ms) GROUP BY symbol),
+sizes AS (
+    SELECT symbol, count(place) AS size FROM candles LEFT JOIN unread USING (symbol, timestamp_ms) GROUP BY symbol),
 requests AS (SELECT symbol, unnest(generate_series(1, size // 1000 + 1)) AS page_no FROM sizes),
 contents AS (
     SELECT symbol, (place - 1) // 1000 + 1 AS page_no, count(*) AS size, min(timestamp_ms) AS first_ms,
@@ -87,7 +88,8 @@ SELECT * FROM hourly JOIN kinds USING (symbol, bucket_ms)"""
 _LIVE = f"""live AS (
     SELECT symbol, timestamp_ms, {VALUES} FROM predictions
     WHERE symbol IS NOT NULL AND timestamp_ms > 0 AND {_ALL_FINITE}
-    QUALIFY row_number() OVER (PARTITION BY symbol, timestamp_ms ORDER BY ingest_ts DESC NULLS LAST, doc_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, timestamp_ms ORDER BY ingest_ts DESC NULLS LAST, doc_id DESC) = 1)"""
 
 SERVING_VIEW = f"""WITH {candles()}, {_LIVE},
 blended AS (

@@ -124,14 +124,14 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live label counts per five minutes, which may leave out rows that are ten minutes late or more."""
     job = WindowCounter(spark, work_folder(spark, "window-counts"))
     replay_predictions(spark, data_dir, job)
-    return job.counts.read()
+    return job.result.read()
 
 
 def stream_latest_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every symbol's newest prediction and row count."""
     job = LatestBoard(spark, work_folder(spark, "latest-board"))
     replay_predictions(spark, data_dir, job)
-    return job.board.read()
+    return job.result.read()
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, minutes: int = 60, as_of: datetime = CAPTURED_AT) -> DataFrame:
@@ -139,7 +139,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str, minutes: int = 60, as_o
     out = work_folder(spark, "live-dashboard")
     counter, latest = MinuteCounter(spark, f"{out}/counts"), LatestBoard(spark, f"{out}/latest")
     replay_predictions(spark, data_dir, counter, latest)
-    return live_panels(counter.counts.read(), latest.board.read(), minutes, as_of)
+    return live_panels(counter.counts.read(), latest.result.read(), minutes, as_of)
 
 
 def stream_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,10 @@ from wickline.functions.times import MINUTE_MS, bucket_start, interval_ms
 from wickline.operators.dashboard import BOARD_COLUMNS, count_by, stack_panels
 from wickline.operators.keys import top_rows
 from wickline.sources import stores
-from wickline.sources.table import Table
-from wickline.streaming.runtime import MicroBatch, StreamJob
+from wickline.streaming.runtime import AggregatingJob, MicroBatch, StreamJob
 from wickline.streaming.state import merge_into
 
 
-def _upsert_updates(table: Table, batch: MicroBatch) -> None:
-    """Store the changed rows of a streaming aggregation. Spark saves its state only if the batch is read through."""
-    if table.has_commit(batch.tag):
-        batch.rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(batch.rows, batch.tag)
-
-
 class MinuteCounter(StreamJob):
     """Keeps `counts` of predictions per minute, symbol and label. Every row counts, however late."""
 
@@ -42,16 +33,13 @@ class MinuteCounter(StreamJob):
         return count_by(rows, *self.counts.keys)
 
 
-class WindowCounter(StreamJob):
-    """Keeps `counts` of labels per time window, with bounded state: rows later than `lateness` may be dropped."""
-
-    output_mode = "update"
+class WindowCounter(AggregatingJob):
+    """Counts labels per time window, with bounded state: rows later than `lateness` may be dropped."""
 
     def __init__(self, spark: SparkSession, home: str, interval: str = "5m", lateness: str = "10m"):
-        super().__init__(spark, home)
+        super().__init__(spark, home, stores.WINDOW_COUNTS, state_partitions=4)
         self.width_ms = interval_ms(interval)
         self.lateness_ms = interval_ms(lateness)
-        self.counts = self.table("counts", stores.WINDOW_COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         labelled = stream.where("ingest_ts is not null and prediction is not null").select("ingest_ts", "prediction")
@@ -59,18 +47,12 @@ class WindowCounter(StreamJob):
         counts = count_by(watched, F.window("ingest_ts", f"{self.width_ms} milliseconds"), "prediction")
         return counts.select(F.unix_millis("window.start").alias("bucket_ms"), "prediction", "row_count")
 
-    def process(self, batch: MicroBatch) -> None:
-        _upsert_updates(self.counts, batch)
-
-
-class LatestBoard(StreamJob):
-    """Keeps `board` at every symbol's newest prediction and row count. The state is one row per symbol."""
 
-    output_mode = "update"
+class LatestBoard(AggregatingJob):
+    """Keeps every symbol's newest prediction and row count. The state is one row per symbol."""
 
     def __init__(self, spark: SparkSession, home: str):
-        super().__init__(spark, home)
-        self.board = self.table("board", stores.LATEST_BOARD)
+        super().__init__(spark, home, stores.LATEST_BOARD, state_partitions=spark.sparkContext.defaultParallelism)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("doc_id", *BOARD_COLUMNS), F.struct("ingest_ts", "doc_id"))
@@ -81,9 +63,6 @@ class LatestBoard(StreamJob):
             .select("symbol", "row_count", "newest.*")
         )
 
-    def process(self, batch: MicroBatch) -> None:
-        _upsert_updates(self.board, batch)
-
 
 def live_panels(
     counts: DataFrame, board: DataFrame, minutes: int = 60, as_of: datetime | None = None, board_size: int = 100

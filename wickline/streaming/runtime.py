@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wickline.session import shuffle_tasks
 from wickline.sources.scratch import scratch_scope
 from wickline.sources.stores import Store
 from wickline.sources.table import Table
@@ -30,8 +31,6 @@ class StreamJob:
     tag, so a batch that is replayed after a crash completes the missing writes and repeats none.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home
@@ -55,7 +54,7 @@ class StreamJob:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs at an interval such as "10 seconds", or else stops when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.sink(self.prepare(stream)).outputMode(self.output_mode).trigger(**trigger)
+        writer = self.sink(self.prepare(stream)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.home}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -67,3 +66,39 @@ class StreamJob:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.process(MicroBatch(rows, number, f"{query_id.split('-')[0]}_{number}"))
+
+
+class AggregatingJob(StreamJob):
+    """A job whose `prepare` is a streaming aggregation. The rows that each batch changes are upserted into `result`.
+
+    Spark opens and commits a state store per shuffle partition in every batch. Aggregated state is small, so it
+    gets at most `state_partitions` of them, however wide the session's shuffles are.
+    """
+
+    _starting = threading.Lock()
+
+    def __init__(self, spark: SparkSession, home: str, store: Store, state_partitions: int):
+        super().__init__(spark, home)
+        self.result = self.table("result", store)
+        self.state_partitions = state_partitions
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return super().sink(prepared).outputMode("update")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts, which is the only way to give it one of its own.
+        session = stream.sparkSession
+        with self._starting:
+            width = shuffle_tasks(session)
+            session.conf.set("spark.sql.shuffle.partitions", min(width, self.state_partitions))
+            try:
+                return super().start(stream, every)
+            finally:
+                session.conf.set("spark.sql.shuffle.partitions", width)
+
+    def process(self, batch: MicroBatch) -> None:
+        if self.result.has_commit(batch.tag):
+            # Spark saves the aggregation's state only if the replayed batch is read through.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            self.result.upsert(batch.rows, batch.tag)
