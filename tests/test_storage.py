@@ -11,14 +11,14 @@ from tests.comparing import assert_same_rows
 from wickline.sources import table as table_module
 from wickline.sources.files import list_names, load_document, save_document
 from wickline.sources.scratch import materialize, scratch_scope, shared_root, small_frame
-from wickline.sources.table import Table
+from wickline.sources.table import Store
 
 SCHEMA = "name string, amount bigint"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, keys=["name"])
+    return Store(SCHEMA, ("name",)).at(spark, str(tmp_path / "a table"))
 
 
 @pytest.fixture
@@ -56,14 +56,23 @@ def test_upserts_insert_update_and_delete(table, frame):
     assert_same_rows(table.read(), [("a", 1), ("b", None), ("c", 4), (None, 2)])
 
 
-def test_many_upserts_are_folded_and_the_last_can_still_be_replayed(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 2)
-    for amount in range(6):
+def test_many_upserts_are_merged_without_rewriting_the_old_rows(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UPSERTS", 4)
+    table.replace(frame(("a", 0), ("gone", 0), ("untouched", 0)))
+    table.upsert(frame(("gone", 0)), deleted=F.lit(True))
+    for amount in range(1, 9):
         table.upsert(frame(("a", amount), (f"only {amount}", 0)), f"batch_{amount}")
-    assert all("-replace-" in name for name in table.read().inputFiles())
-    assert table.read().count() == 7
-    assert table.upsert(frame(("a", 99)), "batch_5") == 0
-    assert_same_rows(table.read(before="batch_5").where("name = 'a'"), [("a", 4)])
+
+    assert sorted({Path(name).parent.name[-15:] for name in table.read().inputFiles()}) == [
+        "-upsert-batch_7",
+        "-upsert-batch_8",
+        "000001-replace-",
+        "000006-upsert2-",
+        "000010-upsert7-",
+    ]
+    assert_same_rows(table.read(), [("a", 8), ("untouched", 0), *[(f"only {amount}", 0) for amount in range(1, 9)]])
+    assert table.upsert(frame(("a", 99)), "batch_8") == 0
+    assert_same_rows(table.read(before="batch_8").where("name = 'a'"), [("a", 7)])
 
 
 def test_compaction_is_invisible_to_readers_and_to_the_stream(spark, table, frame, tmp_path):
@@ -86,7 +95,7 @@ def test_a_failed_write_leaves_the_earlier_content(spark, table, frame):
 
 
 def test_replacing_keeps_the_previous_version_and_never_removes_what_others_wrote(spark, table, frame):
-    Table(spark, table.path, SCHEMA).replace(frame(("earlier run", 0)))
+    Store(SCHEMA).at(spark, table.path).replace(frame(("earlier run", 0)))
     Path(table.path, "notes.txt").write_text("not ours")
     for amount in range(1, 5):
         previous = table.read()

@@ -18,7 +18,7 @@ from wickline.plans.features import stored_model
 from wickline.schemas import CANDLE_KEY, FEATURES, KLINE_POLLS, PRICES
 from wickline.session import shuffle_tasks
 from wickline.sources.inputs import read_input
-from wickline.sources.table import Table
+from wickline.sources.table import Store, Table
 from wickline.streaming.dashboard import LatestBoard, MinuteCounter, WindowCounter
 from wickline.streaming.evaluation import ForecastEvaluator, Scoreboard, SnapshotEvaluator
 from wickline.streaming.ingest import Archiver, FirstArrivals, LiveRollup, PageIngest, Publisher
@@ -223,7 +223,7 @@ def test_closed_windows_are_forgotten(spark, tmp_path):
 
 
 def test_the_live_stages_run_side_by_side_and_stop_together(spark, awkward_data, tmp_path):
-    inbox = Table(spark, str(tmp_path / "polls"), KLINE_POLLS)
+    inbox = Store(KLINE_POLLS).at(spark, str(tmp_path / "polls"))
     live = LiveSide(spark, str(tmp_path / "live"), stored_model(spark, awkward_data, "prices"))
     with live.running(inbox.stream(), every="200 milliseconds") as queries:
         for delivery in in_deliveries(read_input(spark, awkward_data, "kline_polls"), "poll_id", 3):

@@ -22,7 +22,7 @@ from wickline.session import build_session
 from wickline.sources import bulk, stores
 from wickline.sources.kafka import KafkaTopic
 from wickline.sources.scratch import work_folder
-from wickline.sources.table import Table
+from wickline.sources.table import Store
 from wickline.streaming.evaluation import ForecastEvaluator, SnapshotEvaluator
 from wickline.streaming.export import BulkExporter
 from wickline.streaming.ingest import Publisher
@@ -43,7 +43,7 @@ _OPTIONS = {
     "--predictions": {"help": "prediction table"},
     "--history-dir": {"help": "folder of CSV histories"},
     "--model-dir": {"help": "folder of the saved model"},
-    "--report-dir": {"help": "table in which failed crawls are listed"},
+    "--report-dir": {"help": "where the input that had to be left out is listed"},
     "--home": {"help": "folder for the job's checkpoint and tables"},
     "--out": {"help": "where to write the result"},
     "--interval": {"help": "only this candle interval, such as 1m"},
@@ -70,7 +70,7 @@ def _broker(args: argparse.Namespace) -> KafkaTopic | None:
 
 def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of what is appended to one of the library's tables, or else of all Parquet files that land."""
-    table = Table(spark, folder, schema)
+    table = Store(schema).at(spark, folder)
     if table.exists():
         return table.stream()
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
@@ -90,11 +90,12 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, measure and save a model from CSV histories. With --pages, a missing or empty folder is crawled first."""
+    report_dir = args.report_dir or f"{args.model_dir}/reports"
     if args.pages:
-        train.ensure_histories(spark.read.parquet(args.pages), args.history_dir, f"{args.model_dir}/failed_crawls")
+        train.ensure_histories(spark.read.parquet(args.pages), args.history_dir, report_dir)
     inputs, boosting = _MODEL_INPUTS[args.inputs], Boosting(trees=args.trees)
     train.train_from_folder(
-        spark, args.history_dir, args.model_dir, args.horizon, args.test_share, inputs, boosting, args.purge
+        spark, args.history_dir, args.model_dir, args.horizon, args.test_share, inputs, boosting, args.purge, report_dir
     )
 
 
@@ -184,8 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in takes.split():
             command.add_argument(option, **_OPTIONS[option])
 
+    model_settings = "--horizon --test-share --inputs --trees --purge"
     add("crawl", _crawl, "--pages --history-dir --report-dir", "--interval")
-    add("train", _train, "--history-dir --model-dir", "--pages --horizon --test-share --inputs --trees --purge")
+    add("train", _train, "--history-dir --model-dir", f"--pages --report-dir {model_settings}")
     add("import-model", _import_model, "--data --model-dir", "--inputs")
     add("rollup", _rollup, "--history --out")
     add("refresh", _refresh, "--history --home", "--horizon")

@@ -22,6 +22,6 @@ def publish_polls(
     polled = materialize(read_polls(polls).distinct())
     report_rejects(polled.where("fault is not null"), failures, "failed polls", tag)
     in_order = polled.repartitionByRange("symbol", "poll_id").sortWithinPartitions("symbol", "poll_id")
-    if broker and not (tag and topic.has_commit(tag)):
+    if broker and not topic.has_commit(tag):
         broker.send(encode_messages(polled))
     return topic.append(encode_messages(in_order), tag)

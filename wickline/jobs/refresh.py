@@ -77,7 +77,8 @@ def refresh_rollup(
     nearby = near_times("open_time", touched, "bucket_ms", width, lambda ms: F.timestamp_millis(F.lit(ms)))
     versions = candle_versions(increment.history.where(nearby)).select("*", bucket)
     affected = versions.join(touched, rollup.keys, "left_semi").drop("bucket_ms")
-    known = rollup.read().select(*rollup.keys, F.lit("updated").alias("change_kind"))
+    stored = rollup.read().where(near_times("bucket_ms", touched, "bucket_ms"))
+    known = stored.select(*rollup.keys, F.lit("updated").alias("change_kind"))
     rollup.upsert(roll_up(newest_versions(affected), interval))
     increment.finish()
     return touched.join(known, rollup.keys, "left").fillna({"change_kind": "inserted"})

@@ -1,48 +1,24 @@
-"""The tables that the jobs keep: their columns, keys and partitions."""
-
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+"""The tables that the jobs keep: their columns, keys and layout."""
 
 from wickline import schemas
 from wickline.schemas import CANDLE_KEY, FEATURE_FIELDS, OHLCV_FIELDS
-from wickline.sources.table import Table
-
-
-@dataclass(frozen=True)
-class Store:
-    """The layout of a kind of table."""
-
-    schema: str
-    keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-
-    def at(self, spark: SparkSession, path: str) -> Table:
-        """The table of this kind at a path. It is created by its first write."""
-        return Table(spark, path, self.schema, self.keys, self.partition_by)
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows at a path, which holds either a table of this kind or plain Parquet files from elsewhere."""
-        table = self.at(spark, path)
-        return table.read() if table.exists() else spark.read.parquet(path)
-
+from wickline.sources.table import Store
 
 _ROLLUP = f"symbol string, bucket_ms bigint, {OHLCV_FIELDS}, candles bigint"
 _OBSERVATION = "doc_id bigint, symbol string, timestamp_ms bigint, close double, prediction string"
 _SCORE = "total bigint, correct bigint, accuracy double"
 
 # Candles
-CANDLES = Store(schemas.CANDLE, CANDLE_KEY)
+CANDLES = Store(schemas.CANDLE, CANDLE_KEY, time="timestamp_ms")
 CLEAN_HISTORY = Store(schemas.CANDLE_HISTORY)
 CRAWLED_CANDLES = Store(
     f"{schemas.CANDLE}, candle_interval string, page_id bigint, kline_no int",
     ("symbol", "candle_interval", "timestamp_ms"),
+    time="timestamp_ms",
 )
 CURSORS = Store("symbol string, next_start_ms bigint", ("symbol",))
 INTERVAL_CURSORS = Store("symbol string, candle_interval string, next_start_ms bigint", ("symbol", "candle_interval"))
-ROLLUP = Store(_ROLLUP, ("symbol", "bucket_ms"))
+ROLLUP = Store(_ROLLUP, ("symbol", "bucket_ms"), time="bucket_ms")
 ROLLUPS = Store(f"{_ROLLUP}, candle_interval string, year int", partition_by=("candle_interval", "year"))
 TRAINING_ROWS = Store(f"{schemas.CANDLE}, {FEATURE_FIELDS}, future_close double, target int", CANDLE_KEY)
 
@@ -52,8 +28,10 @@ MESSAGE_ARCHIVE = (
     "message_id bigint, topic_partition int, topic_offset bigint, broker_ts timestamp, quality string, "
     f"{schemas.CANDLE}, exchange string, ingest_ts timestamp, run_no int"
 )
-FIRST_ARRIVALS = Store(f"symbol string, timestamp_ms bigint, message_id bigint, exchange string, {OHLCV_FIELDS}")
-SAMPLES = Store(f"{schemas.CANDLE}, message_id bigint", CANDLE_KEY)
+FIRST_ARRIVALS = Store(
+    f"symbol string, timestamp_ms bigint, message_id bigint, exchange string, {OHLCV_FIELDS}", time="timestamp_ms"
+)
+SAMPLES = Store(f"{schemas.CANDLE}, message_id bigint", CANDLE_KEY, time="timestamp_ms")
 RECENT_CLOSES = Store("message_id bigint, symbol string, timestamp_ms bigint, close double")
 
 # Predictions. The scorers add columns of their own, which a reader of PREDICTIONS doesn't see.
@@ -77,7 +55,9 @@ SCOREBOARD = Store(f"scope string, symbol string, {_SCORE}", ("scope", "symbol")
 
 # Dashboard
 MINUTE_COUNTS = Store(
-    "bucket_ms bigint, symbol string, prediction string, row_count bigint", ("bucket_ms", "symbol", "prediction")
+    "bucket_ms bigint, symbol string, prediction string, row_count bigint",
+    ("bucket_ms", "symbol", "prediction"),
+    time="bucket_ms",
 )
 WINDOW_COUNTS = Store("bucket_ms bigint, prediction string, row_count bigint", ("bucket_ms", "prediction"))
 LATEST_BOARD = Store(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -19,10 +20,10 @@ from wickline.operators.keys import keep_greatest, without_keys
 from wickline.sources.files import OwnFolder, list_names
 from wickline.sources.scratch import small_frame
 
-# After this many upserts the table is rewritten whole, which keeps reading it cheap.
-MAX_UPSERTS = 100
+# Beyond this many upserts the newer ones are merged, which keeps reading the table cheap.
+MAX_UPSERTS = 30
 
-_COMMIT = re.compile(r"commit=(\d{10})-(append|upsert|replace)-(\w*)")
+_COMMIT = re.compile(r"commit=(\d{10})-(append|replace|upsert)(\d*)-(\w*)")
 _DELETED = "_deleted"
 
 
@@ -31,25 +32,51 @@ class _Commit(NamedTuple):
     number: int
     kind: str
     tag: str
+    # The commit supersedes the earlier ones from this number on.
+    first: int
+
+    @classmethod
+    def named(cls, match: re.Match) -> _Commit:
+        number, kind, merged_from, tag = match.groups()
+        return cls(match[0], int(number), kind, tag, 0 if kind == "replace" else int(merged_from or number))
+
+
+@dataclass(frozen=True)
+class Store:
+    """The layout of a kind of table. Files are sorted by `time`, so that a filter on it skips most of each."""
+
+    schema: str
+    keys: tuple[str, ...] = ()
+    time: str | None = None
+    partition_by: tuple[str, ...] = ()
+
+    def at(self, spark: SparkSession, path: str) -> Table:
+        """The table of this kind at a path. It is created by its first write."""
+        return Table(spark, path, self)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows at a path, which holds either a table of this kind or plain Parquet files from elsewhere."""
+        table = self.at(spark, path)
+        return table.read() if table.exists() else spark.read.parquet(path)
 
 
 class Table:
-    """A folder of Parquet commits with a fixed schema.
+    """A folder of Parquet commits. Between replacements it is either appended to or upserted, not both.
 
     A write may carry a `tag`, such as the id of a micro-batch. Writing under a tag that is already there does
     nothing, and `before=tag` reads the table as that write found it. A job that uses both can be repeated from
     any point of failure, however many tables it changes.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, store: Store):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-        self._written: dict[int, OwnFolder] = {}
+        self.schema = StructType.fromDDL(store.schema)
+        self.keys = list(store.keys)
+        self.time = store.time
+        self.partition_by = list(store.partition_by)
+        # The commits that this object wrote, apart from appends, which a stream may have yet to read.
+        self._removable: dict[int, OwnFolder] = {}
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been written."""
@@ -57,21 +84,19 @@ class Table:
 
     def has_commit(self, tag: str) -> bool:
         """Whether a write with this tag has succeeded."""
-        return any(commit.tag == tag for commit in self._commits())
+        return bool(tag) and any(commit.tag == tag for commit in self._commits())
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows; none if the table is missing. Later writes don't change the returned DataFrame."""
         commits = self._current(before)
-        rows = self._scan([commit for commit in commits if commit.kind != "upsert"]).select(self.schema.names)
         upserts = [commit for commit in commits if commit.kind == "upsert"]
         if not upserts:
-            return rows
-        newest = changes = self._scan(upserts, StructField(_DELETED, BooleanType()))
-        if len(upserts) > 1:
-            numbered = changes.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
-            newest = keep_greatest(numbered, self.keys, ["commit"])
-        changed = newest.where(~F.col(_DELETED)).select(self.schema.names)
-        return changed if upserts == commits else without_keys(rows, changes, self.keys).unionByName(changed)
+            return self._scan(commits).select(self.schema.names)
+        changed = self._newest(upserts).where(~F.col(_DELETED)).select(self.schema.names)
+        if upserts == commits:
+            return changed
+        base = self._scan([commit for commit in commits if commit.kind != "upsert"]).select(self.schema.names)
+        return without_keys(base, self._scan(upserts), self.keys).unionByName(changed)
 
     def last_write(self, before: str | None = None) -> DataFrame:
         """The rows of the newest commit alone."""
@@ -86,43 +111,45 @@ class Table:
         """Add rows, creating the table if it is missing, and return their number. No rows make no commit."""
         return self._write(self._conform(rows), "append", tag)
 
+    def replace(self, rows: DataFrame, tag: str = "") -> int:
+        """Make the rows the table's whole content, and return their number."""
+        return self._write(self._conform(rows), "replace", tag)
+
     def upsert(self, rows: DataFrame, tag: str = "", deleted: Column | None = None) -> int:
         """Insert or replace rows by key, or delete those where `deleted` holds. Only these rows are written."""
         if not self.keys:
             raise ValueError(f"{self.path} has no key to upsert by")
         marker = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
-        written = self._write(self._conform(rows, marker), "upsert", tag)
-        if sum(commit.kind == "upsert" for commit in self._current()) > MAX_UPSERTS:
-            self.compact()
-        return written
+        if not self.has_commit(tag):
+            self._merge_upserts()
+        return self._write(self._conform(rows, marker), "upsert", tag)
 
     def compact(self) -> None:
         """Rewrite the many small files of past commits as one commit. The rows and `stream` are unaffected."""
         self.replace(self.read().hint("rebalance", *self.partition_by))
 
-    def replace(self, rows: DataFrame, tag: str = "") -> int:
-        """Make the rows the table's whole content.
-
-        The content they replace stays on disk for its readers. Still older commits are removed if this object
-        wrote them.
-        """
-        replaced = self._current()
-        repeated = bool(tag) and self.has_commit(tag)
-        written = self._write(self._conform(rows), "replace", tag)
-        if replaced and not repeated:
-            for number in [number for number in self._written if number < replaced[0].number]:
-                self._written.pop(number).remove()
-        return written
+    def _merge_upserts(self) -> None:
+        """An older upsert is taken along only if the newer ones cover as many commits, so it is seldom rewritten."""
+        upserts = [commit for commit in self._current() if commit.kind == "upsert"]
+        if len(upserts) < MAX_UPSERTS:
+            return
+        *older, oldest, newest = upserts
+        while older and older[-1].number - older[-1].first <= newest.number - oldest.first:
+            oldest = older.pop()
+        merged = self._newest(upserts[len(older) :])
+        self._write(self._conform(merged, F.col(_DELETED)), f"upsert{oldest.first}", "")
 
     def _commits(self, before: str | None = None) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self.path)))
-        commits = (_Commit(match[0], int(match[1]), match[2], match[3]) for match in matches)
+        commits = map(_Commit.named, filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self.path))))
         return list(takewhile(lambda commit: not before or commit.tag != before, commits))
 
     def _current(self, before: str | None = None) -> list[_Commit]:
-        commits = self._commits(before)
-        start = max((place for place, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        current: list[_Commit] = []
+        for commit in self._commits(before):
+            while current and current[-1].number >= commit.first:
+                current.pop()
+            current.append(commit)
+        return current
 
     def _scan(self, commits: Sequence[_Commit], *extra: StructField) -> DataFrame:
         schema = StructType([*self.schema, *extra])
@@ -131,25 +158,37 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
 
+    def _newest(self, upserts: Sequence[_Commit]) -> DataFrame:
+        changes = self._scan(upserts, StructField(_DELETED, BooleanType()))
+        if len(upserts) == 1:
+            return changes
+        numbered = changes.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
+        return keep_greatest(numbered, self.keys, ["commit"])
+
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         casts = [f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in self.schema]
-        return rows.select(*map(F.expr, casts), *extra)
+        typed = rows.select(*map(F.expr, casts), *extra)
+        return typed.sortWithinPartitions(self.time) if self.time else typed
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> int:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-        commits = self._commits()
-        if tag and any(commit.tag == tag for commit in commits):
+        if self.has_commit(tag):
             return 0
+        in_use = {commit.number for commit in self._current()}
         draft = OwnFolder(self.spark, self.path, "_draft")
         size = Observation()
         counted = rows.observe(size, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*self.partition_by).parquet(draft.path)
-        written = size.get["rows"]
-        if written or kind == "replace":
-            number = commits[-1].number + 1 if commits else 1
-            draft.publish_as(f"{self.path}/commit={number:010d}-{kind}-{tag}")
-            self._written[number] = draft
-        else:
+        if not size.get["rows"] and kind != "replace":
             draft.remove()
-        return written
+            return 0
+        number = max(in_use, default=0) + 1
+        draft.publish_as(f"{self.path}/commit={number:010d}-{kind}-{tag}")
+        if kind not in ("append", "upsert"):
+            # What this commit supersedes stays for its readers. What was superseded before has had its time.
+            for superseded in self._removable.keys() - in_use:
+                self._removable.pop(superseded).remove()
+        if kind != "append":
+            self._removable[number] = draft
+        return size.get["rows"]

@@ -27,7 +27,7 @@ class MinuteCounter(StreamJob):
         return stream.where("ingest_ts is not null").select(minute, "symbol", "prediction")
 
     def process(self, batch: MicroBatch) -> None:
-        merge_into(self.counts, self._count(batch.rows), self._count, batch.tag, time="bucket_ms")
+        merge_into(self.counts, self._count(batch.rows), self._count, batch.tag)
 
     def _count(self, rows: DataFrame) -> DataFrame:
         return count_by(rows, *self.counts.keys)

@@ -141,7 +141,7 @@ class PageIngest(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         self.quarantine.upsert(bad_pages(batch.rows), batch.tag)
-        merge_into(self.candles, crawled_candles(batch.rows, OHLCV), last_fetched, batch.tag, time="timestamp_ms")
+        merge_into(self.candles, crawled_candles(batch.rows, OHLCV), last_fetched, batch.tag)
         if self.candles.has_commit(batch.tag):
             reached = cursors_after(self.candles.last_write(), "candle_interval")
             cursors = self.cursors.read(before=batch.tag).unionByName(reached).groupBy(*self.cursors.keys)

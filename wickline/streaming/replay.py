@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.sources.scratch import work_folder
-from wickline.sources.table import Table
+from wickline.sources.table import Store
 
 
 class Resumable(Protocol):
@@ -34,7 +34,7 @@ def in_deliveries(archive: DataFrame, arrival: str, deliveries: int = 2) -> list
 def replay(deliveries: Sequence[DataFrame], *jobs: Resumable) -> None:
     """Land the deliveries in a watched folder one by one, and after each let the jobs resume and catch up."""
     spark = deliveries[0].sparkSession
-    inbox = Table(spark, work_folder(spark, "inbox"), deliveries[0].schema.toDDL())
+    inbox = Store(deliveries[0].schema.toDDL()).at(spark, work_folder(spark, "inbox"))
     for delivery in deliveries:
         inbox.append(delivery)
         for job in jobs:

@@ -34,25 +34,30 @@ class SeriesMemory:
         self.arrival = arrival
 
     def extend(self, rows: DataFrame, tag: str) -> DataFrame:
-        """The remembered rows followed by the batch's accepted ones, which have `is_new`. The memory moves on."""
-        new = rows.select(*self.table.schema.names, F.lit(True).alias("is_new"), F.col(self.arrival).alias("_turn"))
-        old = self.table.read(before=tag).withColumns({"is_new": F.lit(False), "_turn": F.lit(_BEFORE_ANY_ARRIVAL)})
+        """For the batch's symbols, the remembered rows followed by the accepted ones, which have `is_new`.
+
+        The memory moves on. The rows of other symbols are carried over as they are.
+        """
+        remembered = self.table.read(before=tag)
+        new = rows.select(*remembered.columns, F.lit(True).alias("is_new"), F.col(self.arrival).alias("_turn"))
+        old = remembered.join(rows.select("symbol").distinct(), "symbol", "left_semi").withColumns(
+            {"is_new": F.lit(False), "_turn": F.lit(_BEFORE_ANY_ARRIVAL)}
+        )
         series = materialize(advancing(new.unionByName(old), "_turn").drop("_turn"))
-        self.table.replace(last_rows(series, self.depth), tag)
+        idle = remembered.join(series.select("symbol").distinct(), "symbol", "left_anti")
+        self.table.replace(last_rows(series.drop("is_new"), self.depth).unionByName(idle), tag)
         return series
 
 
-def merge_into(
-    table: Table, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str, time: str | None = None
-) -> int:
+def merge_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> int:
     """Upsert a batch's partial result, one row per key, after combining it with the stored rows of the same keys.
 
-    `combine` reduces rows to one per key. With a `time` column, only the batch's days of the table are read.
+    `combine` reduces rows to one per key. If the table has a `time`, only the batch's days are read.
     """
     if not table.exists(before=tag):
         return table.upsert(partial, tag)
     partial = materialize(partial)
     stored = table.read(before=tag).select(partial.columns)
-    if time:
-        stored = stored.where(near_times(time, partial, time))
+    if table.time:
+        stored = stored.where(near_times(table.time, partial, table.time))
     return table.upsert(combine(with_keys(stored, partial, table.keys).unionByName(partial)), tag)
