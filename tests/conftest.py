@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",

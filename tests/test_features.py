@@ -8,7 +8,7 @@ from wickline.functions.times import DAY_MS, MINUTE_MS
 from wickline.jobs.train import standardize
 from wickline.models.scaler import Scaler
 from wickline.operators.features import label_balance, training_rows, with_features
-from wickline.operators.splits import mark_purged, split_by_time, split_each_symbol
+from wickline.operators.splits import mark_purged, numbered_split, split_by_time, split_each_symbol
 from wickline.schemas import FEATURES
 
 RISING = [100.0 + step for step in range(30)]
@@ -60,10 +60,19 @@ def test_the_test_rows_are_a_fifth_rounded_up(spark, size, train_rows):
     assert (split.train_rows, split.test_rows) == (train_rows, size - train_rows)
 
 
-def test_the_cut_may_fall_within_a_time_and_each_symbols_last_training_rows_are_purged(spark):
-    rows = mark_purged(split_by_time(candles(spark, B=RISING[:7], A=RISING[:7]))).orderBy("row_no").collect()
+@pytest.mark.parametrize("split", [split_by_time, numbered_split])
+def test_the_cut_may_fall_within_a_time_and_each_symbols_last_training_rows_are_purged(spark, split):
+    rows = mark_purged(split(candles(spark, B=RISING[:7], A=RISING[:7]))).orderBy("timestamp_ms", "symbol").collect()
     assert "".join(row.symbol for row in rows if row.subset == "test") == "BAB"
-    assert [row.row_no for row in rows if row.purged] == list(range(2, 12))
+    assert [place for place, row in enumerate(rows, 1) if row.purged] == list(range(2, 12))
+
+
+@pytest.mark.parametrize("time", ["id % 50000 div 3", "if(id % 3 = 0, 150000, id)"])
+def test_the_cut_is_exact_without_a_sort_even_if_a_third_of_the_rows_share_its_time(spark, time):
+    rows = spark.range(240_001).selectExpr("string(id) as symbol", f"{time} as timestamp_ms")
+    quick, numbered = split_by_time(rows, 0.3), numbered_split(rows, 0.3)
+    assert quick.train.count() == quick.train_rows == 168_000
+    assert quick.rows.exceptAll(numbered.rows.drop("row_no")).isEmpty()
 
 
 def test_each_symbol_can_be_split_alone(spark):
@@ -74,7 +83,7 @@ def test_each_symbol_can_be_split_alone(spark):
 
 def test_scaling_uses_the_population_deviation_of_the_training_rows(spark, tmp_path):
     split = split_by_time(candles(spark, A=[1.0, 2.0, 3.0, 1000.0]))
-    rows = standardize(split, str(tmp_path), ["close", "volume"]).orderBy("row_no").collect()
+    rows = standardize(split, str(tmp_path), ["close", "volume"]).orderBy("timestamp_ms").collect()
     assert [row.close_z for row in rows[:3]] == pytest.approx([-1.224745, 0, 1.224745])
     assert {row.volume_z for row in rows} == {0}
     saved = Scaler.load(spark, str(tmp_path))

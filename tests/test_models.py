@@ -72,7 +72,7 @@ def test_test_rows_and_row_order_never_influence_the_model(spark, noisy):
 
 @pytest.mark.parametrize("lot_budget", [200, 1_000_000])
 def test_the_sql_form_on_all_rows_has_the_losses_that_mllib_has_on_the_lots(noisy, lot_budget):
-    repeated = noisy.train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("row_no") % 7 + 1)))
+    repeated = noisy.train.withColumn("copy", F.expr("explode(sequence(0, timestamp_ms % 7))"))
     model, train_losses, test_losses = TrainingSet(repeated, lot_budget=lot_budget).fit_with_losses(QUICK, noisy.test)
     assert mean_loss(model, repeated) == pytest.approx(train_losses[-1])
     assert [mean_loss(model.first_trees(count), noisy.test) for count in (1, 2, 3)] == pytest.approx(test_losses)

@@ -71,6 +71,14 @@ class Scaler:
         """Store the scaler in place of the folder's earlier one."""
         save_document(spark, folder, self.to_document())
 
+    def rounded(self, digits: int = 9) -> Scaler:
+        """The scaler without its last digits, which depend on the order in which the rows were added up."""
+
+        def shortened(values: Sequence[float]) -> tuple[float, ...]:
+            return tuple(float(f"{value:.{digits}g}") for value in values)
+
+        return Scaler(self.features, shortened(self.centers), shortened(self.spreads))
+
     def scale(self, inputs: Sequence[str] | None = None) -> list[Column]:
         """The scaled features, or other columns scaled in their place."""
         parameters = zip(inputs or self.features, self.centers, self.spreads, strict=True)

@@ -14,7 +14,7 @@ from pyspark.util import inheritable_thread_target
 from wickline.models.diagnostics import is_correct, momentum_accuracy, share
 from wickline.models.ensemble import DirectionModel
 from wickline.models.training import Boosting, TrainingSet, train
-from wickline.operators.splits import Split, in_time_order
+from wickline.operators.splits import Split, Timeline
 from wickline.sources.scratch import small_frame
 
 # One fit is a long chain of small jobs that leaves most executors idle, so several run side by side.
@@ -49,15 +49,15 @@ def accuracy(model: DirectionModel, rows: DataFrame) -> float | None:
 def walk_forward(rows: DataFrame, folds: int = 4, boosting: Boosting = Boosting()) -> DataFrame:
     """Cut the rows into `folds` + 1 periods, and test on each but the first after training on those before it."""
     spark = rows.sparkSession
-    numbered, size = in_time_order(rows)
-    rows_before = [-(-period * size // (folds + 1)) for period in range(folds + 2)]
+    timeline = Timeline.of(rows)
+    rows_before = [-(-period * timeline.size // (folds + 1)) for period in range(folds + 2)]
+    is_before = _side_by_side(spark, timeline.first, rows_before)
 
     def run_fold(fold: int) -> tuple:
-        start, end = rows_before[fold], rows_before[fold + 1]
-        model = train(numbered.where(F.col("row_no") <= start), boosting=boosting)
-        tested = model.score(numbered.where(F.col("row_no").between(start + 1, end)))
+        model = train(timeline.rows.where(is_before[fold]), boosting=boosting)
+        tested = model.score(timeline.rows.where(is_before[fold + 1] & ~is_before[fold]))
         measured = tested.agg(F.min("timestamp_ms"), momentum_accuracy(), share(is_correct())).first()
-        return fold, start, end - start, *measured
+        return fold, rows_before[fold], rows_before[fold + 1] - rows_before[fold], *measured
 
     possible = [fold for fold in range(1, folds + 1) if 0 < rows_before[fold] < rows_before[fold + 1]]
     return small_frame(spark, _side_by_side(spark, run_fold, possible), _FOLDS)
@@ -75,7 +75,7 @@ def tune(
     Ties go to the lower depth, then to fewer trees. A shorter ensemble is the start of a longer one, so each depth
     is fitted once.
     """
-    spark = split.numbered.sparkSession
+    spark = split.spark
     inner = split.for_validation()
     if not inner.train_rows:
         return small_frame(spark, [], _CANDIDATES)
@@ -116,7 +116,7 @@ def stop_early(split: Split, model_dir: str, patience: int = 10, boosting: Boost
     MLlib has no patience setting and can't resume. With a fixed seed a longer ensemble starts with the trees of a
     shorter one, so a short one is tried first and the full one is grown only if the loss is still improving.
     """
-    spark = split.numbered.sparkSession
+    spark = split.spark
     if not split.train_rows:
         return small_frame(spark, [], _CURVE)
     training = TrainingSet(split.train)

@@ -12,7 +12,7 @@ from wickline.models import diagnostics
 from wickline.models.ensemble import DirectionModel
 from wickline.models.scaler import Scaler
 from wickline.operators import features
-from wickline.operators.splits import Split, mark_purged, split_by_time
+from wickline.operators.splits import Split, mark_purged, numbered_split, split_by_time
 from wickline.plans import PREVIOUS_RUN_AT
 from wickline.plans.history import stored_candles
 from wickline.schemas import CANDLE_KEY, FEATURES, PRICES
@@ -59,7 +59,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table in time order as train and test rows, marking labels that may reach across the cut."""
-    return mark_purged(split_history(spark, data_dir))
+    return mark_purged(numbered_split(training_table(spark, data_dir).select(*CANDLE_KEY, "target")))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
