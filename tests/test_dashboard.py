@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.awkward_market import moment
 from tests.building import predictions
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, records, run_sql
 from wickline.functions.times import MINUTE_MS
 from wickline.operators import dashboard
+from wickline.plans import dashboard_sql
+from wickline.plans.dashboard import dashboard_responses
 
 NOW = moment(15 * MINUTE_MS)
 
@@ -81,3 +83,11 @@ def test_response_bodies(store):
         "latest": [newest | {"open": 30, "high": 30, "low": None, "close": 30, "volume": 1}],
     }
     assert bodies(store.limit(0)) == {"counts": {}, "timeseries": {}, "top_symbols": [], "latest": []}
+
+
+def test_the_bodies_of_captured_data_agree_with_the_panels(spark, medium_data):
+    bodies = {row.panel: json.loads(row.body) for row in dashboard_responses(spark, medium_data).collect()}
+    series = records(run_sql(medium_data, dashboard_sql.SERIES_BY_LABEL))
+    ranked = f"SELECT symbol, row_count AS count FROM ({dashboard_sql.TOP_SYMBOLS}) ORDER BY row_no"
+    assert bodies["timeseries"] == {row["prediction"]: [[*point.values()] for point in row["points"]] for row in series}
+    assert bodies["top_symbols"] == records(run_sql(medium_data, ranked))

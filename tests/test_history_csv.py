@@ -3,12 +3,16 @@
 import logging
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.building import kline, pages
 from tests.comparing import assert_same_rows
 from wickline.jobs.crawl import crawl_to_histories
+from wickline.operators.klines import crawled_candles
 from wickline.sources import stores
-from wickline.sources.history_csv import HistoryFolder, NoValidHistoryError, read_histories
+from wickline.sources.history_csv import HistoryLoader, NoValidHistoryError
+from wickline.sources.history_folder import Listing, read_histories, write_histories
 
 HEADER = "timestamp,open,high,low,close,volume"
 FULL_HEADER = (
@@ -27,7 +31,7 @@ def folder(tmp_path):
 def test_plain_files_load_by_their_own_headers(spark, folder, tmp_path, caplog):
     files = {
         "AAA_XYZ_1m.csv": f"{FULL_HEADER}\n1970-01-01 00:01:00,1,2,3,4,5,,,,,,0,AAA/XYZ\n",
-        "Ø B+%_XYZ_1m.csv": f"{HEADER}\n60000,1,2,3,4,5\n",
+        "Ø [B]+%_XYZ_1m.csv": f"{HEADER}\n60000,1,2,3,4,5\n",
         "CCC_XYZ_1m.csv": "close,volume,timestamp,low,high,open\n4,5,60000,3,2,1\n4,5,soon,3,2,1\n",
         "BAD_1m.csv": "timestamp,open,high,low,close\n60000,1,2,3,4\n",
         "HEADER_1m.csv": HEADER,
@@ -40,9 +44,9 @@ def test_plain_files_load_by_their_own_headers(spark, folder, tmp_path, caplog):
     (folder / "old" / "DDD_XYZ_1m.csv").write_text(files["notes.txt"])
 
     with caplog.at_level(logging.INFO, "wickline"):
-        loaded = HistoryFolder(spark, str(folder)).load(str(tmp_path / "report"))
+        loaded = HistoryLoader(spark, str(folder)).load(str(tmp_path / "report"))
 
-    expected = [(symbol, 60_000, 1.0, 2.0, 3.0, 4.0, 5.0) for symbol in ("AAA/XYZ", "Ø B+%", "CCC")]
+    expected = [(symbol, 60_000, 1.0, 2.0, 3.0, 4.0, 5.0) for symbol in ("AAA/XYZ", "Ø [B]+%", "CCC")]
     assert_same_rows(loaded.candles.drop("file_name"), expected)
     assert (loaded.rows_loaded, loaded.files_found, loaded.files_skipped) == (3, 6, 2)
     skipped = [("BAD_1m.csv", "rejected", "volume"), ("NOTHING_1m.csv", "unreadable", None)]
@@ -56,7 +60,7 @@ def test_a_file_split_across_tasks_has_one_header(spark, folder):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = [f"4,5,{time},3,2,1" if time % 50 else HEADER for time in range(1, 1001)]
     (folder / "AAA_1m.csv").write_text("\n".join(["close,volume,timestamp,low,high,open", *lines]))
-    histories = HistoryFolder(session, str(folder))
+    histories = HistoryLoader(session, str(folder))
     assert_same_rows(histories.audit(), [("AAA_1m.csv", "loaded", None, 980, 20)])
     assert_same_rows(histories.candles().select("open", "close").distinct(), [(1.0, 4.0)])
 
@@ -65,15 +69,15 @@ def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_p
     (folder / "notes.txt").write_text(HEADER)
     for path in (folder, folder / "missing"):
         with pytest.raises(FileNotFoundError):
-            HistoryFolder(spark, str(path)).load(str(tmp_path / "report"))
+            HistoryLoader(spark, str(path)).load(str(tmp_path / "report"))
     (folder / "BAD_1m.csv").write_text("time,price\n1,2\n")
     with pytest.raises(NoValidHistoryError):
-        HistoryFolder(spark, str(folder)).load(str(tmp_path / "report"))
+        HistoryLoader(spark, str(folder)).load(str(tmp_path / "report"))
 
 
 def test_a_history_is_named_after_symbol_and_interval_and_has_a_header(spark, folder, tmp_path):
     crawl_to_histories(pages(spark, [(1, "AAA/XYZ", [kline(1760970000000)])]), str(folder), str(tmp_path / "report"))
-    (part,) = folder.glob("file_name=AAA_XYZ_1m.csv/*.csv")
+    (part,) = folder.glob("*/file_name=AAA_XYZ_1m.csv/*.csv")
     assert part.read_text().splitlines() == [
         FULL_HEADER,
         "2025-10-20 14:20:00.000,100.0,102.0,99.0,101.0,5.0,2025-10-20 14:20:59.999,505.0,7,2.0,202.0,0,AAA/XYZ",
@@ -82,7 +86,8 @@ def test_a_history_is_named_after_symbol_and_interval_and_has_a_header(spark, fo
 
 def test_a_crawl_overwrites_only_its_own_history_and_a_failed_one_is_reported(spark, folder, tmp_path):
     report = str(tmp_path / "report")
-    (folder / "HAND_1m.csv").write_text(f"{HEADER}\n0,1,2,3,4,5\n")
+    for name in ("HAND_1m.csv", "C_1m.csv"):
+        (folder / name).write_text(f"{HEADER}\n0,1,2,3,4,5\n")
     first = [(crawl_id, symbol, [kline(0, 1), kline(60_000, 1)]) for crawl_id, symbol in enumerate(["A/B", "A_B", "C"])]
     second = [(7, "A/B", [kline(0, 2)]), (8, "C", [kline(0, 2)]), (8, "C", None)]
     crawl_to_histories(pages(spark, first), str(folder), report)
@@ -90,9 +95,18 @@ def test_a_crawl_overwrites_only_its_own_history_and_a_failed_one_is_reported(sp
 
     crawled = [("A/B", 2.0), ("A_B", 1.0), ("A_B", 1.0), ("C", 1.0), ("C", 1.0)]
     assert_same_rows(read_histories(spark, str(folder)).select("symbol", "close"), crawled)
-    assert_same_rows(HistoryFolder(spark, str(folder)).candles().select("symbol", "close"), [*crawled, ("HAND", 4.0)])
+    assert_same_rows(HistoryLoader(spark, str(folder)).candles().select("symbol", "close"), [*crawled, ("HAND", 4.0)])
     assert_same_rows(stores.FAILED_CRAWLS.read(spark, report), [(8, "C", "1m", 1, "status 502")])
 
     crawl_to_histories(pages(spark, second), str(folder), report)
     assert_same_rows(read_histories(spark, str(folder)).select("symbol", "close"), crawled)
     assert stores.FAILED_CRAWLS.read(spark, report).count() == 1
+    assert (folder / "C_1m.csv").exists()
+
+
+def test_a_write_that_fails_leaves_no_history(spark, folder):
+    candles = crawled_candles(pages(spark, [(1, "A", [kline(0)]), (2, "B", [kline(0)])]))
+    failing = F.expr("if(symbol = 'A', '', raise_error('broken'))")
+    with pytest.raises(PySparkException, match="broken"):
+        write_histories(candles.withColumn("ignore", failing), str(folder))
+    assert Listing.of(spark, str(folder)).names == {}

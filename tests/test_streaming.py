@@ -137,6 +137,13 @@ def test_the_batch_log_accounts_for_every_record_once(crashed_jobs):
     assert {label: sum(entry[f"{label.lower()}_count"] for entry in log) for label in labels} == labels
 
 
+def test_the_batch_log_of_captured_data_adds_up_to_its_labels(spark, small_data):
+    log = records(streams.stream_batch_log(spark, small_data))
+    labels = Counter(run_sql(small_data, streams_sql.STREAM_SCORE)["prediction"].to_pylist())
+    assert {label: sum(entry[f"{label.lower()}_count"] for entry in log) for label in labels} == labels
+    assert sum(entry["rows_written"] for entry in log) == labels.total()
+
+
 def test_price_labels(spark, tmp_path, caplog):
     # Broken messages made up for this test.
     changes = [{"close": 10}, {"volume": None}, {"low": math.nan, "high": math.inf}, {"low": -math.inf}, {"open": "1"}]

@@ -54,6 +54,14 @@ def _tree_sql(tree: Tree, node_no: int = 0) -> str:
     return f"if(_z{input_no}<{value!r}D,{_tree_sql(tree, 2 * node_no + 1)},{_tree_sql(tree, 2 * node_no + 2)})"
 
 
+def _sum_sql(trees: Sequence[Tree]) -> str:
+    """Summed in halves, as Catalyst handles a shallow expression much faster than a long chain."""
+    if len(trees) == 1:
+        return _tree_sql(trees[0])
+    half = len(trees) // 2
+    return f"({_sum_sql(trees[:half])}+{_sum_sql(trees[half:])})"
+
+
 @dataclass(frozen=True)
 class DirectionModel:
     """The margin of a row is the sum of the leaves that its scaled inputs reach. Above 0 means a rise."""
@@ -123,10 +131,11 @@ class DirectionModel:
 
     def score(self, rows: DataFrame, inputs: Sequence[str] | None = None, output: str = "margin") -> DataFrame:
         """Add the margin, null if an input is. `inputs` names columns to use instead of the model's features."""
-        scaled = {f"_z{input_no}": value for input_no, value in enumerate(self.scaler.scale(inputs))}
+        # With inputs that are never null, the generated code needs no check for that at every node.
+        scaled = {f"_z{place}": F.coalesce(value, F.lit(0.0)) for place, value in enumerate(self.scaler.scale(inputs))}
         # The lambda also keeps this projection out of whole-stage code generation, which would put all trees into
         # one method too long for the JVM. Ordinary code generation splits them into methods that it compiles.
-        is_whole = f"forall(array({','.join(scaled)}), z -> z is not null)"
-        margin = F.expr(f"if({is_whole}, {'+'.join(map(_tree_sql, self.trees))}, double(null))")
+        is_whole = F.forall(F.array(*(inputs or self.features)), F.isnotnull)
+        margin = F.when(is_whole, F.expr(_sum_sql(self.trees)))
         scored = rows.withColumns(scaled).select(*rows.columns, margin.alias(output))
         return scored.withColumn(output, computed_once(F.col(output)))

@@ -13,7 +13,8 @@ from wickline.operators.messages import decode_messages
 from wickline.operators.watchlists import expand_watchlists, next_requests
 from wickline.schemas import OHLCV
 from wickline.sources import stores
-from wickline.sources.history_csv import HistoryFolder, read_histories, restore_folder
+from wickline.sources.history_csv import HistoryLoader
+from wickline.sources.history_folder import read_histories, restore_folder
 from wickline.sources.inputs import read_input
 from wickline.sources.kafka import KafkaTopic
 from wickline.sources.scratch import work_folder
@@ -52,13 +53,13 @@ def history_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid CSV histories as one table of candles, whatever their headers and time formats."""
-    histories = HistoryFolder(spark, restored_history_dir(spark, data_dir))
+    histories = HistoryLoader(spark, restored_history_dir(spark, data_dir))
     return histories.load(work_folder(spark, "skipped-files")).candles
 
 
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the history folder: whether it loads, which columns it lacks, and the rows it gives."""
-    return HistoryFolder(spark, restored_history_dir(spark, data_dir)).audit()
+    return HistoryLoader(spark, restored_history_dir(spark, data_dir)).audit()
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
