@@ -22,7 +22,7 @@ from wickline.schemas import FEATURES, OHLCV, PRICES
 from wickline.sources.inputs import INPUT_SCHEMAS
 
 NOW_MS = epoch_micros(CAPTURED_AT) // 1_000
-SYMBOLS = ["AB/CD", "AB_CD", "ab/cd", " AB/CD ", "", "星/CD", 'A,"B"/C%41+', "\U0001f600/X", "～/X"]
+SYMBOLS = ["AB/CD", "AB_CD", "ab/cd", " AB/CD ", "", "星/CD", 'A,"B"/C%41+', "\U0001f600/X", "～" * 40 + "/X"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5]
 NOT_NUMBERS = ["1.5", "NaN", "-Infinity", [1]]
 LABELS = ["UP"] * 8 + ["DOWN"] * 8 + ["UNKNOWN", "ERROR", "up", "", "HOLD", None]
@@ -164,6 +164,7 @@ def _history_files(market: dict) -> list[tuple]:
         "星_X_1m.csv": 'note,"symbol",volume,close,low,high,open,open_time\n'
         '"a, ""b""","C,D ",1,2,3,4,"5",6\n,,1,2,3,4,5,7',
         "NOUNDERSCORE.csv": f"{header}\n1,1e3,.5,-2.,+1,0",
+        f"{'星' * 80}_1m.csv": f"{header}\n1,2,3,4,5,6",
         "header_only.csv": header,
         "wrong_case.csv": "timestamp,Open,high,low,close, volume\n1,2,3,4,5,6\n",
         "late_header.csv": f"1,2,3,4,5,6\n{header}\n1,2,3,4,5,6\n",

@@ -38,7 +38,8 @@ def test_numbers_are_plain_finite_decimals(spark):
 
 def test_whole_numbers_may_be_written_as_decimals(spark):
     valid = {"12": 12, "-12": -12, "12.0": 12, "1.75128414E12": 1751284140000, str(2**63 - 1): 2**63 - 1}
-    assert_maps(spark, parse_whole, "string", valid | dict.fromkeys(["12.5", str(2**63), "1e400", "", "x", None]))
+    invalid = dict.fromkeys(["12.5", str(2**63), "1e400", "1e-999999999", "", "x", None])
+    assert_maps(spark, parse_whole, "string", valid | invalid)
 
 
 def test_display_examples(spark):

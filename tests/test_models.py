@@ -89,6 +89,13 @@ def test_a_single_row_can_be_trained_on_but_none_cannot(clear):
         train(clear.train.limit(0))
 
 
+def test_values_whose_statistics_overflow_do_not_stop_training(clear):
+    rows = clear.train.withColumn("ma_5", F.when(F.col("ma_5") > 0.9, 1e308).otherwise(F.col("ma_5")))
+    assert selection.accuracy(train(rows, boosting=QUICK), clear.test) == 1
+    own = load_symbol_model(train_per_symbol(rows.withColumn("ma_20", F.lit(math.inf))), "A")
+    assert selection.accuracy(own, clear.test) == 1
+
+
 def test_a_stored_model_needs_both_scaler_and_trees(spark, awkward_data):
     scalers, nodes = (read_input(spark, awkward_data, name) for name in ("model_scalers", "model_nodes"))
     with pytest.raises(LookupError, match="no scaler"):

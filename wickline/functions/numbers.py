@@ -42,7 +42,8 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """Text of a whole number, such as "12", "12.0" or "1.2e1", as a bigint, else null."""
-    exact = text.try_cast("decimal(38,19)")
+    # Even `try_cast` fails or stalls on an exponent in the millions.
+    exact = F.when(~text.rlike(r"[eE][+-]?\p{Nd}{4}"), text).try_cast("decimal(38,19)")
     return F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint")).when(exact % 1 == 0, exact.try_cast("bigint"))
 
 

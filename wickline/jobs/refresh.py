@@ -19,7 +19,11 @@ from wickline.sources.table import Table
 
 
 class _Increment:
-    """The history rows that a table hasn't seen yet, by `loaded_at`. How far it has got is saved inside it."""
+    """The history rows that a table hasn't seen yet, by `loaded_at`. How far it has got is saved inside it.
+
+    A row must be visible before any with a later `loaded_at`. Where loads overlap, pass a `loaded_before` by which
+    all have finished.
+    """
 
     def __init__(self, history: DataFrame, table: Table, loaded_before: datetime | None):
         self._spark, self._folder = table.spark, f"{table.path}/_progress"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -35,10 +36,11 @@ class Scaler:
 
     @classmethod
     def from_moments(cls, features: Sequence[str], measured: Sequence[Row]) -> Scaler:
-        """The scaler for a result of `moments`."""
+        """The scaler for a result of `moments`. A feature whose statistics overflow stays unscaled."""
         if any(mean is None for mean, _ in measured):
             raise ValueError("there are no rows to fit on")
-        return cls(tuple(features), tuple(mean for mean, _ in measured), tuple(spread or 1.0 for _, spread in measured))
+        usable = [(mean, spread or 1.0) if math.isfinite(mean + spread) else (0.0, 1.0) for mean, spread in measured]
+        return cls(tuple(features), *zip(*usable, strict=True))
 
     @classmethod
     def from_document(cls, document: dict) -> Scaler:

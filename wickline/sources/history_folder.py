@@ -31,6 +31,9 @@ _FORMAT = {**QUOTING, "header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.
 _COLUMNS = f"{schemas.KLINE}, ignore string, symbol string"
 _CRAWL = r"crawl=\d{10}"
 _IN_PARTS = "file_name="
+# File systems allow 255 bytes. A restored folder lists the full form of any shortened names in a table.
+_MAX_NAME_LENGTH = 200
+_LONG_NAMES = "_long_names"
 
 
 def _escape(text: Column) -> Column:
@@ -38,6 +41,11 @@ def _escape(text: Column) -> Column:
     return F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
+def _shorten(escaped: Column) -> Column:
+    short = F.concat(F.substring(escaped, 1, _MAX_NAME_LENGTH - 64), F.sha2(escaped, 256))
+    return F.when(F.length(escaped) > _MAX_NAME_LENGTH, short).otherwise(escaped)
+
+
 def _file_name(entry: str) -> str:
     return unquote_plus(entry.removeprefix(_IN_PARTS).replace("~", "%")) if entry.startswith(_IN_PARTS) else entry
 
@@ -64,6 +72,8 @@ class Listing:
         crawled = {f"{crawl}/{entry}": _file_name(entry) for entry, crawl in dict(written).items()}
         replaced = {*crawls, *crawled.values()}
         names = crawled | {entry: _file_name(entry) for entry in top if _file_name(entry) not in replaced}
+        if list_names(spark, f"{folder}/{_LONG_NAMES}"):
+            names |= dict(spark.read.parquet(f"{folder}/{_LONG_NAMES}/table").collect())
         return cls(folder, names, len(names) < len(top) - len(crawls) + len(written))
 
     def paths(self, entries: list[str]) -> list[str]:
@@ -89,7 +99,7 @@ def write_histories(candles: DataFrame, folder: str) -> int:
     symbol, interval = (F.regexp_replace(_escape(F.col(name)), "_", "~5F") for name in ("symbol", "candle_interval"))
     draft = OwnFolder(spark, folder, "_draft")
     (
-        candles.withColumn("file_name", history_file_name(F.regexp_replace(symbol, "~2F", "/"), interval))
+        candles.withColumn("file_name", history_file_name(_shorten(F.regexp_replace(symbol, "~2F", "/")), interval))
         .repartitionByRange(shuffle_tasks(spark), "file_name", "open_time")
         .sortWithinPartitions("file_name", "open_time")
         .select(*KLINE_FIELDS, "symbol", "file_name")
@@ -124,5 +134,10 @@ def read_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_folder(files: DataFrame, folder: str) -> None:
     """Turn an archive table of `file_name` and `content` back into a history folder, which must be new."""
-    named = files.select(_escape(F.col("file_name")).alias("file_name"), "content")
+    escaped = _escape(F.col("file_name"))
+    named = files.select(_shorten(escaped).alias("file_name"), "content")
     named.repartition(shuffle_tasks(files.sparkSession), "file_name").write.partitionBy("file_name").text(folder)
+    too_long = files.where(F.length(escaped) > _MAX_NAME_LENGTH)
+    if not too_long.isEmpty():
+        entry = F.concat(F.lit(_IN_PARTS), _shorten(escaped)).alias("entry")
+        too_long.select(entry, "file_name").write.parquet(f"{folder}/{_LONG_NAMES}/table")

@@ -16,6 +16,7 @@ from wickline.operators.predictions import with_ingest_date
 from wickline.schemas import DOWN, ERROR, FEATURES, PRICES, UNKNOWN, UP
 from wickline.sources import stores
 from wickline.sources.scratch import materialize, small_frame
+from wickline.sources.table import Store
 from wickline.streaming.runtime import MicroBatch, StreamJob
 from wickline.streaming.state import SeriesMemory
 
@@ -46,7 +47,7 @@ class Scorer(StreamJob):
     """
 
     inputs: tuple[str, ...]
-    store: stores.Store
+    store: Store
 
     def __init__(self, spark: SparkSession, home: str, model: DirectionModel, to_console: bool = False):
         super().__init__(spark, home)
