@@ -78,6 +78,16 @@ class OwnFolder:
         file_system.deleteOnExit(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _document_versions(spark: SparkSession, folder: str) -> list[int]:
     return [int(match[1]) for match in map(_DOCUMENT.fullmatch, list_names(spark, folder)) if match]
 
@@ -89,12 +99,7 @@ def save_document(spark: SparkSession, folder: str, document: dict) -> int:
     """
     version = max(_document_versions(spark, folder), default=0) + 1
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft, json.dumps(document).encode())
     _rename(spark, draft, f"{folder}/version-{version:010d}.json")
     return version
 

@@ -51,14 +51,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into shared Parquet files and read them from there.
 
     This cuts the lineage, and tells Spark their true size, by which it decides whether a join may broadcast them.
     """
     spark = rows.sparkSession
     path = f"{work_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
