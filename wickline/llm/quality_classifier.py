@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wickline.llm.arrays import GOLDEN, offsets_of, portions, segment_sums, softmax
+from wickline.llm.arrays import GOLDEN, offsets_of, owners, portions, run_offsets, segment_sums, softmax
 from wickline.llm.sampling import SampleBound, binary_labels, fit_on_sample
 from wickline.llm.tasks import Columns, with_computed
 from wickline.llm.text import Words, code_points, gram_hashes, is_space
@@ -42,22 +42,32 @@ class Subwords:
 
     def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of n-gram, the table rows of all its occurrences and their offsets by text."""
-        shift = 64 - self.table_bits
+        for hashes, counts in chain(self._word_grams(texts), self._char_grams(texts)):
+            yield (hashes >> (64 - self.table_bits)).view(np.int64), offsets_of(counts)
+
+    def _word_grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """N-grams that only repeat one word say the same about a text whichever word it is, so they hash alike."""
         words = Words.of(texts)
         hashes = words.hashes()
+        run = owners(np.diff(run_offsets(hashes)))
         for width in self.word_grams:
             first, counts = words.windows(width)
-            yield (gram_hashes(hashes, width)[first] >> shift).view(np.int64), offsets_of(counts)
+            stutters = (width > 1) & (run[first] == run[first + width - 1])
+            yield np.where(stutters, GOLDEN, gram_hashes(hashes, width)[first]), counts
 
+    def _char_grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """An n-gram may start and end with a space, which marks the edge of its word, but has none inside."""
         codes, offsets = code_points(texts, " ", " ")
-        gaps = is_space(codes)
-        codes = np.where(gaps, ord(" "), codes).astype(np.uint64)
-        grams, in_word = codes * GOLDEN, ~gaps
+        visible = ~is_space(codes)
+        codes = np.where(visible, codes, ord(" ")).astype(np.uint64)
+        grams, in_word = codes * GOLDEN, visible.copy()
         for width in range(1, max(self.char_grams, default=0) + 1):
             if width in self.char_grams:
-                yield (grams[in_word] >> shift).view(np.int64), offsets_of(segment_sums(in_word, offsets))
-            # An n-gram may start and end with a gap, which marks the word's edge, but has none inside.
-            in_word[:-width] = in_word[:-1] | ~gaps[1:] if width == 1 else in_word[:-width] & ~gaps[width - 1 : -1]
+                yield grams[in_word], segment_sums(in_word, offsets)
+            if width == 1:
+                in_word[:-1] |= visible[1:]
+            else:
+                in_word[:-width] &= visible[width - 1 : -1]
             in_word[-width:] = False
             grams[:-width] += codes[width:]
             grams *= GOLDEN

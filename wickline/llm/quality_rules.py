@@ -52,7 +52,7 @@ RULES = (
         "word_chars > 3.5 * n_words and word_chars < 8 * n_words",
         "word_chars < 3 * n_words or word_chars > 10 * n_words",
     ),
-    Rule("duplicate_lines", "n_lines > 2 and n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("duplicate_lines", "n_lines > 2 and n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.5 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.15 * n_words", "n_repeat_words > 0.5 * n_words"),
     Rule("vocabulary", "n_distinct_words > 5 * sqrt(n_words)", "n_distinct_words < 3 * sqrt(n_words)"),
     Rule("stutter", "n_stutters < 0.05 * n_words", "n_stutters > 0.2 * n_words"),

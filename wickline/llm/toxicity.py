@@ -80,9 +80,9 @@ class WordGrams:
 class Ftrl:
     """A coordinate's rate is `alpha` / (`beta` + the root of its squared gradients so far)."""
 
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 0.5
-    l1: float = 1.0
+    l1: float = 2.0
     l2: float = 0.1
     passes: int = 3
     least_updates: int = 6_000
