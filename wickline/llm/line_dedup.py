@@ -122,7 +122,8 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of those of the distinct lines that are within the bound of an earlier one."""
     spread = lines.repartition(shuffle_tasks(lines.sparkSession), *_PLACE)
     returns = "doc_id long, line_no int, variant long, deletions byte, closed byte"
-    variants = materialize(sharing(map_portions(spread, partial(_variants, max_edits), returns), "variant"))
+    emitted = map_portions(spread, partial(_variants, max_edits), returns)
+    variants = materialize(sharing(emitted, "variant").drop("size"))
     place = F.struct(*_PLACE)
     earliest = F.array(*(F.min(F.when(F.col("closed") <= most, place)) for most in range(max_edits + 1)))
     # Holes are common to both lines, so the edits are a line's own deletions and the gaps that its partner closed.
