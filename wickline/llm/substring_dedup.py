@@ -102,7 +102,8 @@ class _WindowBatch:
         self.word_hashes = self.words.hashes()
         self.first_word, counts = self.words.windows(width)
         self.hashes = gram_hashes(self.word_hashes, width)[self.first_word]
-        self.doc_id = np.repeat(doc_ids, counts)
+        self.text_no = owners(counts)
+        self.doc_id = doc_ids[self.text_no]
         self.position = self.first_word + np.repeat(positions - self.words.offsets[:-1], counts)
 
     def minimisers(self, width: int) -> np.ndarray:
@@ -133,7 +134,7 @@ class _WindowBatch:
 
     def runs(self, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first window and the length of each run of consecutive windows with equal labels."""
-        offsets = run_offsets(self.first_word - np.arange(len(self.first_word)), *labels)
+        offsets = run_offsets(self.text_no, *labels)
         return offsets[:-1], np.diff(offsets)
 
     def strings(self, first: np.ndarray, n_windows: np.ndarray, copied: np.ndarray) -> _Strings:
