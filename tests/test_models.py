@@ -78,6 +78,12 @@ def test_the_sql_form_on_all_rows_has_the_losses_that_mllib_has_on_the_lots(nois
     assert train_losses[-1] < train_losses[0] < math.log(2)
 
 
+def test_only_the_depth_limits_how_far_a_tree_grows(noisy):
+    rows = TrainingSet(noisy.train)
+    shallow, deep = (len(rows.fit(Boosting(trees=1, max_depth=depth)).trees[0]) // 2 + 1 for depth in (4, 6))
+    assert 10 < shallow <= 16 < deep
+
+
 def test_a_shorter_ensemble_is_the_start_of_a_longer_one(noisy):
     rows = TrainingSet(noisy.train)
     assert rows.fit(Boosting(trees=2)).trees == rows.fit(QUICK).trees[:2]

@@ -79,7 +79,7 @@ def tune(
     inner = split.for_validation()
     if not inner.train_rows:
         return small_frame(spark, [], _CANDIDATES)
-    fit_set = TrainingSet(inner.train)
+    fit_set = TrainingSet(inner.train, lot_budget=boosting.lot_budget)
 
     def try_depth(depth: int) -> dict[tuple[int, int], tuple[DirectionModel, float]]:
         longest = fit_set.fit(replace(boosting, max_depth=depth, trees=max(tree_counts)))
@@ -119,7 +119,7 @@ def stop_early(split: Split, model_dir: str, patience: int = 10, boosting: Boost
     spark = split.spark
     if not split.train_rows:
         return small_frame(spark, [], _CURVE)
-    training = TrainingSet(split.train)
+    training = TrainingSet(split.train, lot_budget=boosting.lot_budget)
     for size in sorted({min(3 * patience, boosting.trees), boosting.trees}):
         model, train_losses, validation_losses = training.fit_with_losses(replace(boosting, trees=size), split.test)
         best = best_step(validation_losses, patience)
