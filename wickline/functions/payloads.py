@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_END_MARKER = secrets.randbits(62)
 
 
 def computed_once(value: Column) -> Column:
@@ -21,15 +24,15 @@ def parse_json(text: Column, data_type: str) -> Column:
     """Parse text that should be exactly one JSON value; see `json_value` and `has_fault` for the outcome.
 
     `from_json` stops after the first value and so accepts trailing junk. Enclosing the text in an array, ahead of
-    an end marker, makes it read everything.
+    an end marker that the text can't know and so can't forge, shows that it has read everything.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return computed_once(F.from_json(enclosed, f"items array<{data_type}>, fault string", _STRICT))
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',null],"end":{_END_MARKER}}}'))
+    return computed_once(F.from_json(enclosed, f"items array<{data_type}>, end bigint, fault string", _STRICT))
 
 
 def json_value(parsed: Column) -> Column:
     """The value that `parse_json` found, with mistyped object fields as null; null if there is none."""
-    return F.when(F.array_size(parsed["items"]) == 2, F.get(parsed["items"], 0))
+    return F.when((F.array_size(parsed["items"]) == 2) & (parsed["end"] == _END_MARKER), F.get(parsed["items"], 0))
 
 
 def has_fault(parsed: Column) -> Column:
