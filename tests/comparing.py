@@ -70,3 +70,9 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) ->
 
     assert columns(got) == columns(wanted), (columns(got), columns(wanted))
     assert_same_rows(got, wanted)
+
+
+def scans(rows: DataFrame) -> list[str]:
+    """The description of each file scan in the physical plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [node for node in plan.split("\n\n") if "ReadSchema" in node]

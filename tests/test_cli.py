@@ -1,6 +1,7 @@
 """The commands, chained as an operator would run them."""
 
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -59,6 +60,30 @@ def test_the_dashboard_also_reads_plain_parquet(spark, small_data, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(small_data, dashboard_sql.DASHBOARD_REFRESH))
 
 
+def test_a_long_dashboard_prints_every_panel_at_the_sizes_asked_for(spark, medium_data, capsys):
+    command = f"dashboard --predictions {medium_data}/predictions.parquet --as-of 2025-06-30T12:00 --minutes 1440"
+    run(f"{command} --bucket 2s --top 3 --latest 2")
+    printed = Counter(line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line)
+    assert printed["timeseries"] > 500 and (printed["top_symbols"], printed["latest"]) == (3, 2)
+    for option in ("--bucket 0m", "--top 0", "--latest 0"):
+        with pytest.raises(ValueError):
+            run(f"{command} {option}")
+
+
+def test_promoting_backtesting_and_exporting_accuracy(spark, small_data, tmp_path):
+    (tmp_path / "messages").mkdir()
+    shutil.copy(f"{small_data}/candle_messages.parquet", tmp_path / "messages")
+    model = f"--model-dir {tmp_path}/model"
+    run(f"import-model --data {small_data} {model}")
+    run(f"backtest --history {small_data}/candle_history.parquet {model} --out {tmp_path}/backtest")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/backtest"), run_sql(small_data, features_sql.SIGNAL_BACKTEST))
+    run(f"promote {model} --registry {tmp_path}/registry")
+    run(f"score --registry {tmp_path}/registry --messages {tmp_path}/messages --plain --home {tmp_path} --retain 5")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/predictions").select("model_version").distinct(), [(1,)])
+    run(f"export-accuracy --predictions {tmp_path}/predictions --out {tmp_path}/outbox")
+    assert not read_bulk_files(spark, f"{tmp_path}/outbox").isEmpty()
+
+
 def test_queries_run_by_name(spark, small_data, tmp_path):
     run(f"query dashboard.top_symbols --data {small_data} --out {tmp_path}/out")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(small_data, dashboard_sql.TOP_SYMBOLS))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.building import kline, pages
 from tests.comparing import assert_same_rows
-from wickline.jobs.crawl import crawl_to_histories
+from wickline.jobs.crawl import crawl_symbols, crawl_to_histories
 from wickline.operators.klines import crawled_candles
-from wickline.sources import stores
+from wickline.sources import history_folder, stores
 from wickline.sources.history_csv import HistoryLoader, NoValidHistoryError
-from wickline.sources.history_folder import Listing, read_histories, write_histories
+from wickline.sources.history_folder import read_histories, write_histories
 
 HEADER = "timestamp,open,high,low,close,volume"
 FULL_HEADER = (
@@ -36,6 +36,7 @@ def test_plain_files_load_by_their_own_headers(spark, folder, tmp_path, caplog):
         "BAD_1m.csv": "timestamp,open,high,low,close\n60000,1,2,3,4\n",
         "HEADER_1m.csv": HEADER,
         "NOTHING_1m.csv": "",
+        "_B_1m.csv": f"{HEADER}\n60000,1,2,3,4,5\n",
         "notes.txt": f"{HEADER}\n60000,1,2,3,4,5\n",
     }
     for name, content in files.items():
@@ -48,11 +49,12 @@ def test_plain_files_load_by_their_own_headers(spark, folder, tmp_path, caplog):
 
     expected = [(symbol, 60_000, 1.0, 2.0, 3.0, 4.0, 5.0) for symbol in ("AAA/XYZ", "Ø [B]+%", "CCC")]
     assert_same_rows(loaded.candles.drop("file_name"), expected)
-    assert (loaded.rows_loaded, loaded.files_found, loaded.files_skipped) == (3, 6, 2)
+    assert (loaded.rows_loaded, loaded.files_found, loaded.files_skipped) == (3, 7, 3)
     skipped = [("BAD_1m.csv", "rejected", "volume"), ("NOTHING_1m.csv", "unreadable", None)]
+    skipped.append(("_B_1m.csv", "hidden", None))
     assert_same_rows(stores.SKIPPED_FILES.read(spark, str(tmp_path / "report")), skipped)
     assert "BAD_1m.csv" in caplog.text and "NOTHING_1m.csv" in caplog.text
-    assert "loaded 3 rows from 6 CSV files" in caplog.text
+    assert "loaded 3 rows from 7 CSV files" in caplog.text
 
 
 def test_a_file_split_across_tasks_has_one_header(spark, folder):
@@ -65,6 +67,17 @@ def test_a_file_split_across_tasks_has_one_header(spark, folder):
     assert_same_rows(histories.candles().select("open", "close").distinct(), [(1.0, 4.0)])
 
 
+def test_lines_are_not_shuffled_and_a_symbol_cut_by_a_line_break_is_null(spark, folder, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    (folder / "A_1m.csv").write_text(f'{HEADER},symbol\n1,1,2,3,4,5,"A\nB"\n2,1,2,3,4,5,"A,""B"""\n')
+    histories = HistoryLoader(session, str(folder))
+    assert_same_rows(histories.candles().select("timestamp_ms", "symbol"), [(1, None), (2, 'A,"B"')])
+    assert_same_rows(histories.audit(), [("A_1m.csv", "loaded", None, 2, 1)])
+    histories.candles().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_path):
     (folder / "notes.txt").write_text(HEADER)
     for path in (folder, folder / "missing"):
@@ -77,8 +90,7 @@ def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_p
 
 def test_a_history_is_named_after_symbol_and_interval_and_has_a_header(spark, folder, tmp_path):
     crawl_to_histories(pages(spark, [(1, "AAA/XYZ", [kline(1760970000000)])]), str(folder), str(tmp_path / "report"))
-    (part,) = folder.glob("*/file_name=AAA_XYZ_1m.csv/*.csv")
-    assert part.read_text().splitlines() == [
+    assert (folder / "AAA_XYZ_1m.csv").read_text().splitlines() == [
         FULL_HEADER,
         "2025-10-20 14:20:00.000,100.0,102.0,99.0,101.0,5.0,2025-10-20 14:20:59.999,505.0,7,2.0,202.0,0,AAA/XYZ",
     ]
@@ -101,7 +113,36 @@ def test_a_crawl_overwrites_only_its_own_history_and_a_failed_one_is_reported(sp
     crawl_to_histories(pages(spark, second), str(folder), report)
     assert_same_rows(read_histories(spark, str(folder)).select("symbol", "close"), crawled)
     assert stores.FAILED_CRAWLS.read(spark, report).count() == 1
-    assert (folder / "C_1m.csv").exists()
+    plainly_read = spark.read.csv(str(folder), header=True, recursiveFileLookup=True)
+    assert plainly_read.count() == len(crawled) + 1
+    assert (folder / "HAND_1m.csv").read_text() == f"{HEADER}\n0,1,2,3,4,5\n"
+
+
+def test_a_long_history_has_continuations_that_a_shorter_one_leaves_empty(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_folder, "ROWS_PER_FILE", 2)
+    for days, lines in ((7, [3, 3, 3, 2]), (3, [3, 2, 1, 1])):
+        crawled = pages(spark, [(1, "/A.B", [kline(day * 86_400_000, days) for day in range(days)])])
+        assert crawl_to_histories(crawled, str(folder), str(tmp_path / "report")) == 1
+        files = [folder / f"~_A~2EB_1m{part}.csv" for part in ("", ".2", ".3", ".4")]
+        assert [len(file.read_text().splitlines()) for file in files] == lines
+        read_back = read_histories(spark, str(folder)).select("symbol", "candle_interval", "close")
+        assert_same_rows(read_back, [("/A.B", "1m", float(days))] * days)
+
+
+def test_a_crawl_of_listed_symbols_writes_no_other_history(spark, folder, tmp_path):
+    responses = [(1, "A/B", [kline(0, 1), kline(60_000, 2)]), (2, "A_B", [kline(0)]), (3, "C", None), (4, "D", [])]
+    report = crawl_symbols(pages(spark, responses), " a/b,c,,D,e,A/B", None, str(folder), str(tmp_path / "report"))
+    nothing = (0, None, None, None)
+    assert_same_rows(
+        report.drop("candle_interval"),
+        [
+            ("A/B", "saved", 1, 0, 2, 0, 60_000, 2.0),
+            ("C", "failed", 1, 1, *nothing),
+            ("D", "saved", 1, 0, *nothing),
+            ("E", "missing", 0, 0, *nothing),
+        ],
+    )
+    assert [file.name for file in folder.glob("*.csv")] == ["A_B_1m.csv"]
 
 
 def test_a_write_that_fails_leaves_no_history(spark, folder):
@@ -109,4 +150,4 @@ def test_a_write_that_fails_leaves_no_history(spark, folder):
     failing = F.expr("if(symbol = 'A', '', raise_error('broken'))")
     with pytest.raises(PySparkException, match="broken"):
         write_histories(candles.withColumn("ignore", failing), str(folder))
-    assert Listing.of(spark, str(folder)).names == {}
+    assert list(folder.iterdir()) == []

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from wickline.functions.times import DAY_MS
 from wickline.operators.keys import MAX_TOP_ROWS, keep_greatest, keep_least, top_rows, with_keys, without_keys
-from wickline.operators.lookups import MAX_TIME_SPANS, attach_by_symbol, near_times
+from wickline.operators.lookups import (
+    MAX_NAMED_SYMBOLS,
+    MAX_TIME_SPANS,
+    attach_by_symbol,
+    spans_from,
+    spans_near,
+    within,
+)
 from wickline.operators.ordering import number_rows
 from wickline.operators.series import advancing, last_rows, over_series, running_sums
 from wickline.sources.scratch import small_frame
@@ -95,14 +102,26 @@ def test_a_lookup_gives_the_same_rows_whether_or_not_it_is_broadcast(spark, rows
     assert_same_rows(attach_by_symbol(rows, lookup, max_broadcast_bytes), expected)
 
 
-def test_near_times_passes_the_wanted_stretches_or_else_everything(spark, rows):
+def test_spans_pass_the_wanted_stretches_and_still_prune_when_there_are_very_many(spark, rows):
     def passed(*times):
-        wanted = small_frame(spark, [(time,) for time in times], "start_ms bigint")
-        return rows.where(near_times("timestamp_ms", wanted, "start_ms", DAY_MS))
+        spans = spans_near(small_frame(spark, [(time,) for time in times], "start_ms bigint"), "start_ms", DAY_MS)
+        assert len(spans) <= MAX_TIME_SPANS
+        assert all(any(span.first <= time <= span.last for span in spans) for time in times if time is not None)
+        return rows.where(within(spans, "timestamp_ms"))
 
     assert_same_rows(passed(DAY_MS, None, 30 * DAY_MS), [row for row in ROWS if row[1] // DAY_MS in (1, 30)])
     assert_same_rows(passed(), [])
-    assert_same_rows(passed(*[day * DAY_MS for day in range(100, 101 + MAX_TIME_SPANS)]), ROWS)
+    for days in (200, 5_000):
+        far_off = [-(2**63), 2**63 - 1, *((100_000 + 2 * day) * DAY_MS for day in range(days))]
+        assert_same_rows(passed(DAY_MS, *far_off), [row for row in ROWS if row[1] // DAY_MS == 1 or row[1] in far_off])
+
+
+def test_a_few_new_or_stale_symbols_do_not_lower_the_bound_of_all_others(spark):
+    starts = [("new", None), ("stale", 5), *((f"S{n}", DAY_MS + n) for n in range(2 * MAX_NAMED_SYMBOLS))]
+    spans = spans_from(small_frame(spark, starts, "symbol string, start_ms bigint"), "start_ms")
+    unread = [(symbol, start or 0) for symbol, start in starts]
+    history = small_frame(spark, [*unread, *((symbol, 4) for symbol, _ in starts[1:])], "symbol string, ms bigint")
+    assert_same_rows(history.where(within(spans, "ms")), unread)
 
 
 def test_a_kept_row_is_whole_and_not_filled_from_other_versions(spark):

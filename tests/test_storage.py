@@ -1,5 +1,6 @@
 """Tables, documents and scratch folders."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, scans
+from wickline.functions.times import DAY_MS
+from wickline.operators.lookups import Span
 from wickline.sources import table as table_module
-from wickline.sources.files import list_names, load_document, save_document
+from wickline.sources.files import OwnFolder, list_names, load_document, save_document
 from wickline.sources.scratch import materialize, scratch_scope, shared_root, small_frame
 from wickline.sources.table import Store
 
@@ -57,35 +60,61 @@ def test_upserts_insert_update_and_delete(table, frame):
 
 
 def test_many_upserts_are_merged_without_rewriting_the_old_rows(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 4)
-    table.replace(frame(("a", 0), ("gone", 0), ("untouched", 0)))
+    monkeypatch.setattr(table_module, "MAX_COMMITS", 4)
+    untouched = [(f"untouched {number}", 0) for number in range(100)]
+    table.replace(frame(("a", 0), ("gone", 0), *untouched))
     table.upsert(frame(("gone", 0)), deleted=F.lit(True))
     for amount in range(1, 9):
         table.upsert(frame(("a", amount), (f"only {amount}", 0)), f"batch_{amount}")
 
-    assert sorted({Path(name).parent.name[-15:] for name in table.read().inputFiles()}) == [
-        "-upsert-batch_7",
-        "-upsert-batch_8",
-        "000001-replace-",
-        "000006-upsert2-",
-        "000010-upsert7-",
-    ]
-    assert_same_rows(table.read(), [("a", 8), ("untouched", 0), *[(f"only {amount}", 0) for amount in range(1, 9)]])
+    folders = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert len(folders) <= 4 and "commit=0000000001-replace" in folders
+    assert_same_rows(table.read(), [("a", 8), *untouched, *[(f"only {amount}", 0) for amount in range(1, 9)]])
     assert table.upsert(frame(("a", 99)), "batch_8") == 0
     assert_same_rows(table.read(before="batch_8").where("name = 'a'"), [("a", 7)])
+    assert_same_rows(table.look_up(frame(("a", 0), ("gone", 0)), before="batch_8"), [("a", 7)])
 
 
-def test_compaction_is_invisible_to_readers_and_to_the_stream(spark, table, frame, tmp_path):
-    table.append(frame(("a", 1)))
-    table.append(frame(("b", 2)))
-    table.compact()
-    table.append(frame(("c", 3)))
+def test_merging_is_invisible_to_readers_and_to_the_stream(spark, table, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_COMMITS", 2)
+    for row in [("a", 1), ("b", 2), ("c", 3)]:
+        table.append(frame(row))
+    assert any("merged" in name for name in table.read().inputFiles())
     writer = table.stream().writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     for rows in (table.read(), spark.read.parquet(str(tmp_path / "copy"))):
         assert_same_rows(rows, [("a", 1), ("b", 2), ("c", 3)])
 
 
+def test_nothing_that_a_batch_lists_grows_with_the_batches_before_it(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_COMMITS", 4)
+    table.retain = 2
+    for batch in range(24):
+        table.append(frame(("a", batch)), f"batch_{batch}")
+    assert len(list_names(spark, table.path)) <= 8 and len(list_names(spark, f"{table.path}/_head")) <= 8
+    assert_same_rows(table.read(), [("a", batch) for batch in range(24)])
+
+
+def test_a_write_that_stops_just_before_its_rename_did_not_happen(table, frame, monkeypatch):
+    table.append(frame(("a", 1)), "first")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(OwnFolder, "publish_as", lambda *_: 1 / 0)
+        table.append(frame(("b", 2)), "second")
+    assert_same_rows(table.read(), [("a", 1)])
+    assert table.append(frame(("b", 2)), "second") == 1
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_a_span_of_time_prunes_every_branch_of_an_upserted_table(spark, frame, tmp_path):
+    table = Store(SCHEMA, ("name", "amount"), time="amount").at(spark, str(tmp_path))
+    table.replace(frame(("a", -DAY_MS - 1), ("a", -1), ("a", DAY_MS), ("a", 9 * DAY_MS)))
+    table.upsert(frame(("b", -DAY_MS), ("a", DAY_MS), ("b", 9 * DAY_MS)), deleted=F.col("name") == "a")
+    rows = table.read(during=[Span(-DAY_MS, 2 * DAY_MS)])
+    assert_same_rows(rows, [("a", -1), ("b", -DAY_MS)])
+    pruned = r"PartitionFilters: .*<= 2\).*\nPushedFilters: .*GreaterThanOrEqual\(amount"
+    assert [bool(re.search(pruned, scan)) for scan in scans(rows)] == [True] * 3
+
+
 def test_a_failed_write_leaves_the_earlier_content(spark, table, frame):
     table.replace(frame(("a", 1)))
     failing = spark.range(0, 9, 1, 3).selectExpr("'b' as name", "if(id < 8, id, raise_error('broken')) as amount")
@@ -101,8 +130,8 @@ def test_replacing_keeps_the_previous_version_and_never_removes_what_others_wrot
         previous = table.read()
         table.replace(previous.withColumn("amount", F.lit(amount)))
         assert_same_rows(previous, [("earlier run", amount - 1)])
-    kept = [f"commit=000000000{number}-replace-" for number in (1, 4, 5)]
-    assert list_names(spark, table.path) == [*kept, "notes.txt"]
+    kept = [f"commit=000000000{number}-replace" for number in (1, 4, 5)]
+    assert list_names(spark, table.path) == ["_head", *kept, "notes.txt"]
 
 
 def test_documents_keep_their_versions(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Stream jobs give the same tables however their input is batched, and whenever they crash."""
 
+import json
 import logging
 import math
 from collections import Counter
@@ -9,22 +10,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward_market import moment
 from tests.building import predictions, threshold_model, topic_records
 from tests.comparing import assert_matches_sql, assert_same_rows, records, run_sql
 from wickline.functions.times import MINUTE_MS, epoch_micros
+from wickline.jobs.accuracy import rebuild_snapshots
+from wickline.models.registry import ModelRegistry
 from wickline.operators.klines import bad_pages, coverage
 from wickline.plans import streams, streams_sql
 from wickline.plans.features import stored_model
 from wickline.schemas import CANDLE_KEY, FEATURES, KLINE_POLLS, PRICES
 from wickline.session import shuffle_tasks
+from wickline.sources import stores
 from wickline.sources.inputs import read_input
+from wickline.sources.kafka import from_kafka_records
+from wickline.sources.scratch import small_frame
 from wickline.sources.table import Store, Table
 from wickline.streaming.dashboard import LatestBoard, MinuteCounter, WindowCounter
-from wickline.streaming.evaluation import ForecastEvaluator, Scoreboard, SnapshotEvaluator
+from wickline.streaming.evaluation import CorrectingEvaluator, ForecastEvaluator, Scoreboard, SnapshotEvaluator
 from wickline.streaming.ingest import Archiver, FirstArrivals, LiveRollup, PageIngest, Publisher
 from wickline.streaming.live import LiveSide
 from wickline.streaming.replay import in_deliveries, replay
-from wickline.streaming.scoring import FeatureScorer, PriceScorer
+from wickline.streaming.scoring import FeatureScorer, PriceScorer, ServingScorer
 
 PRICE_MODEL = threshold_model(PRICES, "close", 10.0)
 MESSAGE = {"symbol": "A", "timestamp_ms": 1, "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1}
@@ -54,6 +61,14 @@ CASES = {
         lambda job: job.snapshots.read().drop("written_at"),
         streams_sql.STREAM_EVALUATE,
     ),
+    CorrectingEvaluator: (
+        "predictions",
+        with_a_replay,
+        lambda job: job.snapshots().select(
+            *CANDLE_KEY, "doc_id", "prev_close", "hit", "late", "total", "correct", "accuracy"
+        ),
+        streams_sql.STREAM_LATE_CORRECTIONS,
+    ),
     ForecastEvaluator: (
         "predictions",
         with_a_replay,
@@ -206,6 +221,70 @@ def test_polls_repeated_in_a_later_batch_are_published_once(spark, awkward_data,
     assert_same_rows(handled, polls.select("poll_id").distinct())
 
 
+def test_a_poll_that_lands_after_a_later_one_is_reported(spark, awkward_data, tmp_path):
+    polls = read_input(spark, awkward_data, "kline_polls")
+    publisher = Publisher(spark, str(tmp_path))
+    replay([polls.where("poll_id > 300"), polls.where("poll_id <= 400")], publisher)
+    assert_same_rows(
+        publisher.failures.read().where("poll_id <= 300").select("poll_id"),
+        polls.where("poll_id <= 300").select("poll_id").distinct(),
+    )
+    assert publisher.failures.read().where("fault = 'landed late'").agg(F.max("poll_id")).first()[0] <= 300
+
+
+def test_a_batch_of_one_symbol_writes_only_that_symbols_state(spark, tmp_path):
+    rows = predictions(spark, [*((f"S{number}", 1, 1, "UP") for number in range(200)), ("S7", 2, 2, "UP")])
+    job = SnapshotEvaluator(spark, str(tmp_path))
+    replay([rows.where("timestamp_ms = 1"), rows.where("timestamp_ms = 2 or symbol = 'S8'")], job)
+    assert [row.symbol for row in job.memory.table.last_write().collect()] == ["S7"]
+    assert job.memory.table.read().count() == 200
+
+
+def test_candles_in_order_on_partitions_with_unequal_offsets_are_all_accepted(spark, tmp_path):
+    messages = [json.dumps(MESSAGE | {"timestamp_ms": 1 + step, "close": 1 + step}).encode() for step in range(22)]
+    sent = [(step % 2, step // 2 + 5_000 * (step % 2), moment(step), message) for step, message in enumerate(messages)]
+    topic = small_frame(spark, sent, "partition int, offset bigint, timestamp timestamp, value binary")
+    scorer = FeatureScorer(spark, str(tmp_path / "score"), threshold_model(FEATURES, "returns", 0.0))
+    replay([from_kafka_records(topic)], scorer)
+    evaluator = SnapshotEvaluator(spark, str(tmp_path / "evaluate"))
+    evaluator.catch_up(scorer.predictions.stream())
+    assert_same_rows(scorer.predictions.read().groupBy("prediction").count(), [("UNKNOWN", 19), ("UP", 3)])
+    assert_same_rows(evaluator.snapshots.read().select("timestamp_ms", "total"), [(n + 1, n) for n in range(1, 22)])
+
+
+def test_a_late_prediction_retracts_exactly_the_snapshots_behind_it(spark, tmp_path):
+    arrivals = [("A", 1, 1), ("B", 1, 1), ("A", 2, 2), ("A", 5, 3), ("B", 6, 2), ("C", 9, 1), ("A", 4, 9), ("B", 7, 3)]
+    rows = predictions(spark, [(*arrival, "UP") for arrival in arrivals])
+    job, rebuilt = CorrectingEvaluator(spark, str(tmp_path / "job")), stores.RUNNING_ACCURACY.at(spark, str(tmp_path))
+    ends = iter([5, 6, 8])
+
+    class ComparingAfterEachBatch:
+        def catch_up(self, stream):
+            job.catch_up(stream)
+            rebuild_snapshots(rows.where(F.col("doc_id") <= next(ends)), rebuilt)
+            assert_same_rows(job.snapshots().select(rebuilt.schema.names), rebuilt.read())
+
+    replay([rows.where(f"doc_id {condition}") for condition in ("<= 5", "= 6", "> 6")], ComparingAfterEachBatch())
+    assert_same_rows(job.retractions.read(), [(2, "A", 5, 2.0, True, 2, 2, 1.0), (2, "B", 6, 1.0, True, 3, 3, 1.0)])
+    assert_same_rows(job.snapshots().where("late").select(*CANDLE_KEY), [("A", 4)])
+
+
+def test_a_promotion_between_a_crash_and_its_replay_relabels_nothing(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.add("strict", PRICE_MODEL, serve=True)
+
+    def restart():
+        if any(path.endswith("predictions") for path in runner.crashed_after) and registry.serving_version() == 1:
+            registry.add("lenient", threshold_model(PRICES, "close", 0.0), serve=True)
+        return ServingScorer(spark, str(tmp_path / "job"), registry)
+
+    runner, topic = Crashing(restart), topic_records(spark, [MESSAGE] * 3)
+    replay([topic.where(F.col("message_id") == number) for number in range(3)], runner)
+    stored = restart().predictions.read().select("doc_id", "model_version", "prediction")
+    assert_same_rows(stored, [(0, 1, "DOWN"), (1, 1, "DOWN"), (2, 2, "UP")])
+    assert_same_rows(restart().batch_log.read().select("batch_id", "up_count"), [(0, 0), (1, 0), (2, 1)])
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_window_counts_lose_only_late_rows(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -221,7 +300,8 @@ def test_window_counts_lose_only_late_rows(spark, request, data):
     assert least <= counts <= most
 
 
-def test_closed_windows_are_forgotten(spark, tmp_path):
+def test_closed_windows_are_forgotten_and_the_callers_settings_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
     minutes = [[1], [60], [61], [2, 55]]
     job = WindowCounter(spark, str(tmp_path))
     replay([predictions(spark, [("A", minute * MINUTE_MS, 1, "UP") for minute in part]) for part in minutes], job)

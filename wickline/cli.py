@@ -11,25 +11,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
-from wickline.jobs import crawl, refresh, train
+from wickline.jobs import accuracy, crawl, refresh, train
 from wickline.models.ensemble import DirectionModel
+from wickline.models.registry import ModelRegistry
 from wickline.models.training import Boosting
 from wickline.operators import dashboard
+from wickline.operators.candles import current_candles
 from wickline.operators.features import HORIZON
 from wickline.operators.splits import TEST_SHARE
 from wickline.plans.features import stored_model
 from wickline.session import build_session
 from wickline.sources import bulk, stores
 from wickline.sources.kafka import KafkaTopic
-from wickline.sources.scratch import work_folder
+from wickline.sources.scratch import materialize, work_folder
 from wickline.sources.table import Store
-from wickline.streaming.evaluation import ForecastEvaluator, SnapshotEvaluator
+from wickline.streaming.evaluation import CorrectingEvaluator, ForecastEvaluator, SnapshotEvaluator
 from wickline.streaming.export import BulkExporter
 from wickline.streaming.ingest import Publisher
 from wickline.streaming.live import LiveSide
-from wickline.streaming.scoring import scorer_for
-
-SHOWN_ROWS = 500
+from wickline.streaming.scoring import ServingScorer, scorer_for
 
 _MODEL_INPUTS = {"features": schemas.FEATURES, "prices": schemas.PRICES}
 
@@ -41,26 +41,37 @@ _OPTIONS = {
     "--polls": {"help": "folder in which Parquet files of polled responses land"},
     "--messages": {"help": "topic folder to read instead of a broker"},
     "--predictions": {"help": "prediction table"},
+    "--plain": {"action": "store_true", "help": "the input is a folder of plain Parquet files, not one of our tables"},
     "--history-dir": {"help": "folder of CSV histories"},
     "--model-dir": {"help": "folder of the saved model"},
+    "--registry": {"help": "folder of a model registry, whose promotions a running scorer follows"},
+    "--name": {"default": "direction", "help": "the model's name in the registry"},
     "--report-dir": {"help": "where the input that had to be left out is listed"},
     "--home": {"help": "folder for the job's checkpoint and tables"},
     "--out": {"help": "where to write the result"},
+    "--rows": {"type": int, "default": 500, "help": "how many rows to print; --out always gets all"},
+    "--symbols": {"help": "only these symbols, as a comma list; the interval is then 1m unless given"},
     "--interval": {"help": "only this candle interval, such as 1m"},
     "--horizon": {"type": int, "default": HORIZON, "help": "how many candles ahead a prediction looks"},
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the newest rows to hold out"},
     "--inputs": {"choices": list(_MODEL_INPUTS), "default": "features", "help": "what the model takes"},
     "--trees": {"type": int, "default": Boosting.trees, "help": "number of boosted trees"},
+    "--lot-budget": {"type": int, "default": Boosting.lot_budget, "help": "training rows beyond which like ones merge"},
     "--purge": {"action": "store_true", "help": "leave out training rows whose labels may reach the test period"},
     "--broker": {"help": "Kafka bootstrap servers"},
     "--topic": {"default": KafkaTopic.name, "help": "Kafka topic"},
     "--every": {"help": "keep running at this interval, such as '10 seconds'; by default catch up and stop"},
+    "--retain": {"type": int, "help": "keep only so many batches for the streams that read this one; by default all"},
     "--console": {"action": "store_true", "help": "print each batch instead of storing it"},
     "--forward": {"action": "store_true", "help": "judge against the close --horizon candles later"},
+    "--correct-late": {"action": "store_true", "help": "judge late predictions too, and correct the later snapshots"},
+    "--bucket": {"default": "1m", "help": "width of the time series' buckets"},
+    "--top": {"type": int, "default": dashboard.TOP_SYMBOLS, "help": "number of top symbols"},
+    "--latest": {"type": int, "default": 100, "help": "number of symbols whose latest row is shown"},
     "--minutes": {"type": int, "default": 60, "help": "lookback, from 1 to 1440"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time that counts as now, UTC unless it names a zone"},
     "--json": {"action": "store_true", "help": "give one JSON body per panel instead of rows"},
-    "--index": {"default": bulk.DEFAULT_INDEX, "help": "search index that the bulk files address"},
+    "--index": {"help": "search index that the bulk files address"},
 }
 
 
@@ -68,24 +79,35 @@ def _broker(args: argparse.Namespace) -> KafkaTopic | None:
     return KafkaTopic(args.broker, args.topic) if args.broker else None
 
 
-def _watch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A stream of what is appended to one of the library's tables, or else of all Parquet files that land."""
-    table = Store(schema).at(spark, folder)
-    if table.exists():
-        return table.stream()
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def _watch(spark: SparkSession, folder: str, schema: str, plain: bool) -> DataFrame:
+    """A stream of all Parquet files that land in a `plain` folder, or else of what is appended to a table."""
+    if plain:
+        return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return Store(schema).at(spark, folder).stream()
+
+
+def _watch_predictions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _watch(spark, args.predictions, f"{schemas.PREDICTIONS}, arrived_ms bigint", args.plain)
 
 
-def _deliver(result: DataFrame, out: str | None) -> None:
+def _deliver(result: DataFrame, out: str | None, rows: int | None = None) -> None:
+    """Write the result, or else print it: all of it, unless `rows` says how much."""
     if out:
         result.write.parquet(out)
+    elif rows is None:
+        stored = materialize(result)
+        stored.show(stored.count(), truncate=False)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        result.show(rows, truncate=False)
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a CSV history per symbol and interval from landed exchange responses."""
-    crawl.crawl_to_histories(spark.read.parquet(args.pages), args.history_dir, args.report_dir, args.interval)
+    """Write a CSV history per symbol and interval from landed responses. With --symbols, tell what became of each."""
+    pages = spark.read.parquet(args.pages)
+    if args.symbols is None:
+        crawl.crawl_to_histories(pages, args.history_dir, args.report_dir, args.interval)
+    else:
+        _deliver(crawl.crawl_symbols(pages, args.symbols, args.interval, args.history_dir, args.report_dir), args.out)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +115,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     report_dir = args.report_dir or f"{args.model_dir}/reports"
     if args.pages:
         train.ensure_histories(spark.read.parquet(args.pages), args.history_dir, report_dir)
-    inputs, boosting = _MODEL_INPUTS[args.inputs], Boosting(trees=args.trees)
+    inputs, boosting = _MODEL_INPUTS[args.inputs], Boosting(trees=args.trees, lot_budget=args.lot_budget)
     train.train_from_folder(
         spark, args.history_dir, args.model_dir, args.horizon, args.test_share, inputs, boosting, args.purge, report_dir
     )
@@ -104,6 +126,17 @@ def _import_model(spark: SparkSession, args: argparse.Namespace) -> None:
     stored_model(spark, args.data, args.inputs).save(spark, args.model_dir)
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a saved model to a registry and let it serve."""
+    ModelRegistry(spark, args.registry).add(args.name, DirectionModel.load(spark, args.model_dir), serve=True)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work out what following a saved feature model's labels would have earned and risked."""
+    candles = current_candles(spark.read.parquet(args.history))
+    _deliver(train.backtest_model(candles, DirectionModel.load(spark, args.model_dir)), args.out, args.rows)
+
+
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the table of hourly and daily candles."""
     refresh.rebuild_rollups(spark.read.parquet(args.history), stores.ROLLUPS.at(spark, args.out))
@@ -118,31 +151,41 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish landing polls as JSON messages to the topic folder, and to a broker if one is given."""
-    polls = _watch(spark, args.polls, schemas.KLINE_POLLS)
-    Publisher(spark, args.home, _broker(args)).start(polls, args.every).awaitTermination()
+    polls = _watch(spark, args.polls, schemas.KLINE_POLLS, plain=True)
+    Publisher(spark, args.home, _broker(args)).retaining(args.retain).start(polls, args.every).awaitTermination()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Label the topic's messages with the saved model. Without --home they are printed."""
+    """Label the topic's messages with a saved model or a registry's serving one. Without --home they are printed."""
     broker = _broker(args)
     if bool(broker) == bool(args.messages):
         raise SystemExit("give either --broker or --messages")
-    model = DirectionModel.load(spark, args.model_dir)
-    scorer = scorer_for(spark, args.home or work_folder(spark, "console"), model, args.console or not args.home)
-    records = broker.stream(spark) if broker else _watch(spark, args.messages, schemas.CANDLE_MESSAGES)
-    scorer.start(records, args.every).awaitTermination()
+    if bool(args.model_dir) == bool(args.registry):
+        raise SystemExit("give either --model-dir or --registry")
+    home, to_console = args.home or work_folder(spark, "console"), args.console or not args.home
+    if args.registry:
+        scorer = ServingScorer(spark, home, ModelRegistry(spark, args.registry), to_console)
+    else:
+        scorer = scorer_for(spark, home, DirectionModel.load(spark, args.model_dir), to_console)
+    records = broker.stream(spark) if broker else _watch(spark, args.messages, schemas.CANDLE_MESSAGES, args.plain)
+    scorer.retaining(args.retain).start(records, args.every).awaitTermination()
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge predictions as they are stored."""
-    job = ForecastEvaluator(spark, args.home, args.horizon) if args.forward else SnapshotEvaluator(spark, args.home)
-    job.start(_watch(spark, args.predictions, schemas.PREDICTIONS), args.every).awaitTermination()
+    if args.forward and args.correct_late:
+        raise SystemExit("--forward and --correct-late exclude each other")
+    if args.forward:
+        job = ForecastEvaluator(spark, args.home, args.horizon)
+    else:
+        job = (CorrectingEvaluator if args.correct_late else SnapshotEvaluator)(spark, args.home)
+    job.retaining(args.retain).start(_watch_predictions(spark, args), args.every).awaitTermination()
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish, score and judge as linked streams. If one stage fails, all stop."""
-    live = LiveSide(spark, args.home, DirectionModel.load(spark, args.model_dir), _broker(args))
-    polls = _watch(spark, args.polls, schemas.KLINE_POLLS)
+    live = LiveSide(spark, args.home, DirectionModel.load(spark, args.model_dir), _broker(args)).retaining(args.retain)
+    polls = _watch(spark, args.polls, schemas.KLINE_POLLS, plain=True)
     if args.every:
         with live.running(polls, args.every):
             spark.streams.awaitAnyTermination()
@@ -152,14 +195,21 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the dashboard's four panels."""
-    panels = dashboard.refresh(stores.PREDICTIONS.read(spark, args.predictions), args.minutes, args.as_of)
+    predictions = stores.PREDICTIONS.read(spark, args.predictions)
+    panels = dashboard.refresh(predictions, args.minutes, args.as_of, args.latest, args.bucket, args.top)
     _deliver(dashboard.response_bodies(panels) if args.json else panels, args.out)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write predictions, as they are stored, to bulk files for a search index."""
-    predictions = _watch(spark, args.predictions, schemas.PREDICTIONS)
-    BulkExporter(spark, args.home, args.index).start(predictions, args.every).awaitTermination()
+    exporter = BulkExporter(spark, args.home, args.index or bulk.DEFAULT_INDEX)
+    exporter.start(_watch_predictions(spark, args), args.every).awaitTermination()
+
+
+def _export_accuracy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge the stored predictions, and write the accuracy snapshots to bulk files for a search index."""
+    predictions = stores.PREDICTIONS.read(spark, args.predictions)
+    accuracy.export_snapshots(predictions, args.out, args.index or bulk.STATISTICS_INDEX, args.as_of)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,7 +219,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         query = getattr(importlib.import_module(f"wickline.plans.{module}"), function)
     except (ModuleNotFoundError, AttributeError):
         raise SystemExit(f"there is no query {args.name!r} in wickline.plans") from None
-    _deliver(query(spark, args.data), args.out)
+    _deliver(query(spark, args.data), args.out, args.rows)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -185,19 +235,23 @@ def build_parser() -> argparse.ArgumentParser:
         for option in takes.split():
             command.add_argument(option, **_OPTIONS[option])
 
-    model_settings = "--horizon --test-share --inputs --trees --purge"
-    add("crawl", _crawl, "--pages --history-dir --report-dir", "--interval")
+    model_settings = "--horizon --test-share --inputs --trees --lot-budget --purge"
+    running = "--every --retain"
+    add("crawl", _crawl, "--pages --history-dir --report-dir", "--symbols --interval --out")
     add("train", _train, "--history-dir --model-dir", f"--pages --report-dir {model_settings}")
     add("import-model", _import_model, "--data --model-dir", "--inputs")
+    add("promote", _promote, "--model-dir --registry", "--name")
+    add("backtest", _backtest, "--history --model-dir", "--out --rows")
     add("rollup", _rollup, "--history --out")
     add("refresh", _refresh, "--history --home", "--horizon")
-    add("publish", _publish, "--polls --home", "--broker --topic --every")
-    add("score", _score, "--model-dir", "--messages --broker --topic --home --console --every")
-    add("evaluate", _evaluate, "--predictions --home", "--forward --horizon --every")
-    add("live", _live, "--polls --model-dir --home", "--broker --topic --every")
-    add("dashboard", _dashboard, "--predictions", "--minutes --as-of --json --out")
-    add("export", _export, "--predictions --home", "--index --every")
-    add("query", _query, "name --data", "--out")
+    add("publish", _publish, "--polls --home", f"--broker --topic {running}")
+    add("score", _score, "", f"--model-dir --registry --messages --plain --broker --topic --home --console {running}")
+    add("evaluate", _evaluate, "--predictions --home", f"--plain --forward --horizon --correct-late {running}")
+    add("live", _live, "--polls --model-dir --home", f"--broker --topic {running}")
+    add("dashboard", _dashboard, "--predictions", "--minutes --as-of --bucket --top --latest --json --out")
+    add("export", _export, "--predictions --home", "--plain --index --every")
+    add("export-accuracy", _export_accuracy, "--predictions --out", "--index --as-of")
+    add("query", _query, "name --data", "--out --rows")
     return parser
 
 

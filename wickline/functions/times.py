@@ -60,6 +60,11 @@ def millis_to_timestamp(millis: Column) -> Column:
     return F.timestamp_millis(F.when(millis.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), millis))
 
 
+def nearest_instant(millis: int) -> Column:
+    """Epoch milliseconds as a timestamp literal, or the nearest that a timestamp can hold."""
+    return F.timestamp_millis(F.lit(max(-_MAX_TIMESTAMP_MS, min(millis, _MAX_TIMESTAMP_MS))))
+
+
 def utc_date(moment: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.evaluation import POLL_SIZE, judge_backwards, judge_recent, observations, running_accuracy
+from wickline.functions.times import as_utc
+from wickline.operators.evaluation import (
+    POLL_SIZE,
+    candle_order,
+    judge_backwards,
+    judge_recent,
+    observations,
+    running_accuracy,
+)
 from wickline.schemas import CANDLE_KEY
+from wickline.sources.bulk import STATISTICS_INDEX, write_statistics
 from wickline.sources.table import Table
 
 
@@ -20,7 +31,22 @@ def poll_once(predictions: DataFrame, snapshots: Table, size: int = POLL_SIZE) -
     return append_snapshots(judge_recent(predictions, size), snapshots)
 
 
+def _all_snapshots(predictions: DataFrame) -> DataFrame:
+    judged = judge_backwards(observations(predictions, "ingest_ts")).select(*CANDLE_KEY, "ingest_ts", "hit")
+    return running_accuracy(judged, candle_order())
+
+
 def rebuild_snapshots(predictions: DataFrame, table: Table) -> int:
     """Replace a `stores.RUNNING_ACCURACY` table by the accuracy after each judged row, in candle order."""
-    judged = judge_backwards(observations(predictions, "ingest_ts")).select(*CANDLE_KEY, "ingest_ts", "hit")
-    return table.replace(running_accuracy(judged, ["timestamp_ms", F.desc_nulls_last("ingest_ts"), "symbol"]))
+    return table.replace(_all_snapshots(predictions))
+
+
+def export_snapshots(
+    predictions: DataFrame, outbox: str, index: str = STATISTICS_INDEX, now: datetime | None = None
+) -> bool:
+    """Write the accuracy after each judged row as bulk files, in a folder of the outbox that is named after `now`.
+
+    `now` stamps the documents, and is the time of writing unless given. Returns whether anything was written.
+    """
+    now = as_utc(now)
+    return write_statistics(_all_snapshots(predictions), outbox, f"{now:%Y%m%dT%H%M%S%f}", now, index)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from wickline.operators.candles import candle_versions, newest_versions
 from wickline.operators.cursors import PAGE_LIMIT, cursors_after, first_page, furthest_cursors, page_log, unread
+from wickline.operators.lookups import spans_from
+from wickline.sources import stores
+from wickline.sources.increment import Increment
 from wickline.sources.scratch import materialize
 from wickline.sources.table import Table
 
@@ -15,14 +18,24 @@ def advance_cursors(cursors: Table, reached: DataFrame) -> None:
     cursors.replace(furthest_cursors(cursors.read(), reached))
 
 
-def _unread_candles(history: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Candles that were read before are dropped ahead of the shuffle that picks the newest versions."""
-    return newest_versions(unread(candle_versions(history), cursors))
+def _starts(history: DataFrame, cursors: Table) -> DataFrame:
+    """Every symbol of the history with its cursor, or null. New symbols are sought only in newly loaded rows."""
+    symbols = stores.SYMBOLS.at(cursors.spark, f"{cursors.path}/_symbols/table")
+    increment = Increment(history, symbols)
+    if not increment.is_empty:
+        symbols.append(candle_versions(increment.new).select("symbol").distinct().subtract(symbols.read()))
+        increment.finish()
+    return materialize(symbols.read().join(cursors.read(), "symbol", "left"))
+
+
+def _unread_candles(history: DataFrame, starts: DataFrame) -> DataFrame:
+    """The scan skips most of what was read before, and the rest is dropped ahead of the shuffle."""
+    return newest_versions(unread(candle_versions(history, spans_from(starts, "next_start_ms")), starts))
 
 
 def read_next_page(history: DataFrame, cursors: Table, page_limit: int = PAGE_LIMIT) -> DataFrame:
     """Each symbol's next page of candles. The cursors are moved behind it."""
-    page = materialize(first_page(_unread_candles(history, cursors.read()), page_limit))
+    page = materialize(first_page(_unread_candles(history, _starts(history, cursors)), page_limit))
     advance_cursors(cursors, page)
     return page
 
@@ -34,10 +47,8 @@ def catch_up(history: DataFrame, cursors: Table, target: Table, page_limit: int
     """
     if target.exists():
         advance_cursors(cursors, cursors_after(target.last_write()))
-    saved = cursors.read()
-    symbols = candle_versions(history).select("symbol").distinct()
-    starts = materialize(symbols.join(saved, "symbol", "left"))
-    copied = target.append(_unread_candles(history, saved))
+    starts = _starts(history, cursors)
+    copied = target.append(_unread_candles(history, starts))
     candles = target.last_write() if copied else target.last_write().limit(0)
     advance_cursors(cursors, cursors_after(candles))
     return page_log(candles, starts, page_limit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.operators.messages import encode_messages, read_polls
 from wickline.sources.kafka import KafkaTopic
@@ -11,15 +12,34 @@ from wickline.sources.scratch import materialize
 from wickline.sources.table import Table
 
 
+def _set_aside_late(polled: DataFrame, last_published: int, topic: Table, tag: str) -> DataFrame:
+    """Of the polls up to the last published one, drop the repeats and give the others a `fault`."""
+    is_late = F.col("poll_id") <= last_published
+    oldest = polled.where(is_late).agg(F.min("poll_id")).first()[0]
+    if oldest is None:
+        return polled
+    published = topic.read(before=tag).where(F.col("message_id") >= oldest).selectExpr("message_id as poll_id")
+    unpublished = polled.join(published, "poll_id", "anti")
+    return materialize(unpublished.withColumn("fault", F.coalesce("fault", F.when(is_late, "landed late"))))
+
+
 def publish_polls(
-    polls: DataFrame, topic: Table, failures: Table, broker: KafkaTopic | None = None, tag: str = ""
+    polls: DataFrame,
+    topic: Table,
+    failures: Table,
+    broker: KafkaTopic | None = None,
+    tag: str = "",
+    last_published: int | None = None,
 ) -> int:
     """Publish a message per successful poll to a `stores.TOPIC` folder and any broker, and return their number.
 
     Failed polls go to a `stores.FAILED_POLLS` table. The topic's files are sorted by symbol and poll, so each
-    symbol's messages are in poll order even where they fill several files.
+    symbol's messages are in poll order even where they fill several files. To keep that order, a poll that isn't
+    behind `last_published` counts as failed, unless it is in the topic already.
     """
     polled = materialize(read_polls(polls).distinct())
+    if last_published is not None:
+        polled = _set_aside_late(polled, last_published, topic, tag)
     report_rejects(polled.where("fault is not null"), failures, "failed polls", tag)
     in_order = polled.repartitionByRange("symbol", "poll_id").sortWithinPartitions("symbol", "poll_id")
     if broker and not topic.has_commit(tag):

@@ -7,43 +7,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.times import bucket_start, epoch_micros, interval_ms, utc_date
+from wickline.functions.times import DAY_MS, bucket_start, interval_ms, utc_date
 from wickline.operators.candles import candle_versions, current_candles, hourly_and_daily, newest_versions, roll_up
 from wickline.operators.features import HORIZON, WARM_UP, training_rows
 from wickline.operators.keys import top_rows_by
-from wickline.operators.lookups import attach_by_symbol, near_times
+from wickline.operators.lookups import attach_by_symbol, spans_from, spans_near
 from wickline.schemas import CANDLE_KEY
-from wickline.sources.files import load_document, save_document
+from wickline.sources.increment import Increment
 from wickline.sources.scratch import materialize
 from wickline.sources.table import Table
 
 
-class _Increment:
-    """The history rows that a table hasn't seen yet, by `loaded_at`. How far it has got is saved inside it.
-
-    A row must be visible before any with a later `loaded_at`. Where loads overlap, pass a `loaded_before` by which
-    all have finished.
-    """
-
-    def __init__(self, history: DataFrame, table: Table, loaded_before: datetime | None):
-        self._spark, self._folder = table.spark, f"{table.path}/_progress"
-        start = (load_document(self._spark, self._folder) or {}).get("loaded_before_us")
-        if loaded_before is None:
-            self._end = history.agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0] or 0
-        else:
-            self._end = epoch_micros(loaded_before)
-        self.is_first = start is None
-        self.is_empty = not self.is_first and self._end <= start
-        self.history = history.where(F.col("loaded_at") < F.timestamp_micros(F.lit(self._end)))
-        self.new = self.history
-        if not self.is_first:
-            self.new = self.history.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(start)))
-
-    def finish(self) -> None:
-        """Called after the table is written. A run that stops in between only does the same work again."""
-        save_document(self._spark, self._folder, {"loaded_before_us": self._end})
-
-
 def _no_changes(table: Table) -> DataFrame:
     return _all_inserted(table).limit(0)
 
@@ -67,7 +41,7 @@ def refresh_rollup(
     Returns their keys with a `change_kind` of inserted or updated. Rows loaded from `loaded_before` on are left
     for a later run.
     """
-    increment = _Increment(history, rollup, loaded_before)
+    increment = Increment(history, rollup, loaded_before)
     if increment.is_empty:
         return _no_changes(rollup)
     if increment.is_first:
@@ -78,34 +52,42 @@ def refresh_rollup(
     width = interval_ms(interval)
     bucket = bucket_start(F.col("timestamp_ms"), width).alias("bucket_ms")
     touched = materialize(candle_versions(increment.new).select("symbol", bucket).distinct())
-    nearby = near_times("open_time", touched, "bucket_ms", width, lambda ms: F.timestamp_millis(F.lit(ms)))
-    versions = candle_versions(increment.history.where(nearby)).select("*", bucket)
+    nearby = spans_near(touched, "bucket_ms", width)
+    versions = candle_versions(increment.history, nearby).select("*", bucket)
     affected = versions.join(touched, rollup.keys, "left_semi").drop("bucket_ms")
-    stored = rollup.read().where(near_times("bucket_ms", touched, "bucket_ms"))
+    stored = rollup.read(during=nearby)
     known = stored.select(*rollup.keys, F.lit("updated").alias("change_kind"))
     rollup.upsert(roll_up(newest_versions(affected), interval))
     increment.finish()
     return touched.join(known, rollup.keys, "left").fillna({"change_kind": "inserted"})
 
 
-def _rebuild_bounds(new: DataFrame, stored: DataFrame, horizon: int) -> DataFrame:
+def _rebuild_bounds(new: DataFrame, table: Table, horizon: int) -> DataFrame:
     """For each symbol with new rows, the time from which its training rows may change, and from which to read.
 
     A new candle changes features after it, and the labels of the `horizon` complete rows before it. Those rows in
     turn need `WARM_UP` earlier candles. Stored rows are candles, so counting back through them gives safe bounds.
-    Both are null where that reaches the start of the series.
+    Both are null where that reaches the start of the series. One day back is nearly always enough; only the symbols
+    for which it isn't are looked up further.
     """
-    earliest = materialize(candle_versions(new).groupBy("symbol").agg(F.min("timestamp_ms").alias("changed_from")))
-    before = attach_by_symbol(stored.select(*CANDLE_KEY), earliest).where("timestamp_ms < changed_from")
-    recent = top_rows_by(before, ["symbol"], [F.desc("timestamp_ms")], horizon + WARM_UP, "age")
 
     def time_at(age: int) -> Column:
         return F.max(F.when(F.col("age") == age, F.col("timestamp_ms")))
 
-    bounds = recent.groupBy("symbol").agg(
-        time_at(horizon).alias("rebuild_from"), time_at(horizon + WARM_UP).alias("read_from")
-    )
-    return materialize(earliest.join(bounds, "symbol", "left"))
+    def count_back(changed: DataFrame, since: str) -> DataFrame:
+        reach = changed.selectExpr("symbol", "changed_from", f"{since} as since")
+        stored = table.read(during=spans_from(reach, "since")).select(*CANDLE_KEY)
+        in_reach = "timestamp_ms < changed_from and (since is null or timestamp_ms >= since)"
+        before = attach_by_symbol(stored, reach).where(in_reach)
+        recent = top_rows_by(before, ["symbol"], [F.desc("timestamp_ms")], horizon + WARM_UP, "age")
+        bounds = recent.groupBy("symbol").agg(
+            time_at(horizon).alias("rebuild_from"), time_at(horizon + WARM_UP).alias("read_from")
+        )
+        return materialize(reach.drop("since").join(bounds, "symbol", "left"))
+
+    earliest = materialize(candle_versions(new).groupBy("symbol").agg(F.min("timestamp_ms").alias("changed_from")))
+    near = count_back(earliest, f"changed_from - {DAY_MS}")
+    return near.where("read_from is not null").union(count_back(near.where("read_from is null"), "bigint(null)"))
 
 
 def refresh_training_rows(
@@ -116,7 +98,7 @@ def refresh_training_rows(
     Returns the keys written, with a `change_kind` of inserted, deleted, relabelled, or retained where other values
     changed but not the target. Rows loaded from `loaded_before` on are left for a later run.
     """
-    increment = _Increment(history, table, loaded_before)
+    increment = Increment(history, table, loaded_before)
     if increment.is_empty:
         return _no_changes(table)
     if increment.is_first:
@@ -124,8 +106,9 @@ def refresh_training_rows(
         increment.finish()
         return _all_inserted(table)
 
-    stored = table.read()
-    bounds = _rebuild_bounds(increment.new, stored, horizon)
+    bounds = _rebuild_bounds(increment.new, table, horizon)
+    stored = table.read(during=spans_from(bounds, "rebuild_from"))
+    versions = candle_versions(increment.history, spans_from(bounds, "read_from"))
     values = [name for name in stored.columns if name not in CANDLE_KEY]
 
     def tail(rows: DataFrame, start: str) -> DataFrame:
@@ -135,7 +118,7 @@ def refresh_training_rows(
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return tail(rows, "rebuild_from").select(*CANDLE_KEY, F.struct(*values).alias(name))
 
-    rebuilt = training_rows(newest_versions(tail(candle_versions(increment.history), "read_from")), horizon)
+    rebuilt = training_rows(newest_versions(tail(versions, "read_from")), horizon)
     old, new = F.col("old"), F.col("new")
     kind = (
         F.when(old.isNull(), "inserted")

@@ -19,15 +19,25 @@ class ModelRegistry:
         """Save a new version of the named model, and then let it serve if asked."""
         version = model.save(self.spark, f"{self.folder}/models/{name}")
         if serve:
-            save_document(self.spark, f"{self.folder}/serving", {"name": name, "version": version})
+            promotion = (load_document(self.spark, f"{self.folder}/serving") or {}).get("promotion", 0) + 1
+            record = {"name": name, "version": version, "promotion": promotion}
+            save_document(self.spark, f"{self.folder}/serving", record)
 
     def serving_name(self) -> str | None:
         """The name of the model that serves, if any does."""
         return (load_document(self.spark, f"{self.folder}/serving") or {}).get("name")
 
-    def serving(self) -> DirectionModel:
-        """The model that serves."""
-        record = load_document(self.spark, f"{self.folder}/serving")
+    def serving_version(self) -> int:
+        """The number of the latest promotion, counted from 1 across all names."""
+        return self._record()["promotion"]
+
+    def serving(self, version: int | None = None) -> DirectionModel:
+        """The model that serves, or the one that served as an earlier version."""
+        record = self._record(version)
+        return DirectionModel.load(self.spark, f"{self.folder}/models/{record['name']}", record["version"])
+
+    def _record(self, version: int | None = None) -> dict:
+        record = load_document(self.spark, f"{self.folder}/serving", version)
         if record is None:
             raise FileNotFoundError(f"no model serves in {self.folder}")
-        return DirectionModel.load(self.spark, f"{self.folder}/models/{record['name']}", record["version"])
+        return record

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_finite, finite
-from wickline.functions.times import MINUTE_MS, bucket_start, interval_ms
+from wickline.functions.times import MINUTE_MS, bucket_start, interval_ms, nearest_instant
 from wickline.operators.cursors import PAGE_LIMIT
 from wickline.operators.keys import keep_greatest
+from wickline.operators.lookups import ALL_TIME, Span, within
 from wickline.operators.series import over_series
 from wickline.schemas import CANDLE_KEY, OHLCV, PRICES
 
 
-def candle_versions(history: DataFrame) -> DataFrame:
+def candle_versions(history: DataFrame, during: Sequence[Span] = ALL_TIME) -> DataFrame:
     """The history's rows that have a key, as `symbol`, `timestamp_ms`, `row_id` and finite-or-null values."""
-    return history.where("symbol is not null and open_time is not null").select(
+    keyed = history.where("symbol is not null and open_time is not null")
+    return keyed.where(within(during, "open_time", nearest_instant)).select(
         "symbol",
         F.unix_millis("open_time").alias("timestamp_ms"),
         "row_id",

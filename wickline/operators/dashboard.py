@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.times import MINUTE_MS, as_utc, bucket_start, instant, interval_ms, iso_text
-from wickline.operators.keys import keep_greatest, top_rows, top_rows_by
+from wickline.operators.keys import check_top_size, keep_greatest, top_rows, top_rows_by
 from wickline.operators.predictions import lookback
 from wickline.schemas import OHLCV
 
@@ -33,6 +32,13 @@ def _check_lookback(minutes: int) -> None:
         raise ValueError(f"the lookback must be from 1 to {MAX_LOOKBACK} minutes, not {minutes}")
 
 
+def _bucket_width(minutes: int, interval: str) -> int:
+    width = interval_ms(interval)
+    if minutes * MINUTE_MS // width + 2 > MAX_BUCKETS:
+        raise ValueError(f"{minutes} minutes hold more than {MAX_BUCKETS} buckets of {interval}")
+    return width
+
+
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of predictions per group, as `row_count`."""
     count = F.sum("row_count") if "row_count" in rows.columns else F.count("*")
@@ -61,9 +67,7 @@ def label_series(
     predictions: DataFrame, minutes: int = 60, interval: str = "1m", as_of: datetime | None = None
 ) -> DataFrame:
     """The counts of each time bucket's five most frequent labels. A series has at most `MAX_BUCKETS` buckets."""
-    width = interval_ms(interval)
-    if minutes * MINUTE_MS // width + 2 > MAX_BUCKETS:
-        raise ValueError(f"{minutes} minutes hold more than {MAX_BUCKETS} buckets of {interval}")
+    width = _bucket_width(minutes, interval)
     labelled = lookback(predictions, minutes, as_of).where("prediction is not null")
     counts = count_by(labelled, bucket_start(F.unix_millis("ingest_ts"), width).alias("bucket_ms"), "prediction")
     return top_rows_by(counts, ["bucket_ms"], [F.desc("row_count"), "prediction"], TOP_LABELS).drop("row_no")
@@ -114,28 +118,52 @@ def latest_board(predictions: DataFrame, size: int = 50) -> DataFrame:
     return ranked.select("symbol", "row_no", "row_count", *BOARD_COLUMNS)
 
 
-def stack_panels(counted: DataFrame, board: DataFrame, minutes: int = 60, as_of: datetime | None = None) -> DataFrame:
-    """The three counting panels over `counted` and a ready board in one table, keyed by `panel` and `row_no`."""
+def stack_panels(
+    counted: DataFrame,
+    board: DataFrame,
+    minutes: int = 60,
+    as_of: datetime | None = None,
+    interval: str = "1m",
+    top_size: int = TOP_SYMBOLS,
+) -> DataFrame:
+    """The three counting panels over `counted` and a ready board in one table, keyed by `panel` and `row_no`.
+
+    Each row of the lookback is read once and counted for all three panels in one aggregation.
+    """
     _check_lookback(minutes)
-    now = as_utc(as_of)
-    series = label_series(counted, minutes, "1m", now).withColumn("ts", F.timestamp_millis("bucket_ms"))
-    panels = {
-        "counts": label_counts(counted, minutes, now),
-        "timeseries": top_rows(series, ["ts", "prediction"], (minutes + 1) * TOP_LABELS),
-        "top_symbols": top_symbols(counted, minutes, TOP_SYMBOLS, now),
-        "latest": board.withColumnRenamed("ingest_ts", "ts").drop("row_count"),
-    }
-    named = [rows.withColumn("panel", F.lit(name)) for name, rows in panels.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named).select(
+    check_top_size(top_size)
+    bucket = F.timestamp_millis(bucket_start(F.unix_millis("ingest_ts"), _bucket_width(minutes, interval)))
+    entries = F.expr(
+        "stack(3, 'counts', null, prediction, 'timeseries', bucket, prediction, 'top_symbols', null, symbol)"
+    ).alias("panel", "ts", "label")
+    stacked = lookback(counted, minutes, as_of).withColumn("bucket", bucket).select("*", entries)
+    counts = count_by(stacked.where("label is not null"), "panel", "ts", "label")
+    is_symbol = F.col("panel") == "top_symbols"
+    ranked = top_rows_by(counts, ["panel", "ts"], [F.desc("row_count"), "label"], max(top_size, TOP_LABELS))
+    top = ranked.where(F.col("row_no") <= F.when(is_symbol, top_size).otherwise(TOP_LABELS))
+    order = Window.partitionBy("panel").orderBy("ts", F.when(F.col("ts").isNull(), F.col("row_no")), "label")
+    names = {"symbol": F.when(is_symbol, F.col("label")), "prediction": F.when(~is_symbol, F.col("label"))}
+    counting = top.withColumns({"row_no": F.row_number().over(order), **names})
+    latest = board.withColumnRenamed("ingest_ts", "ts").drop("row_count").withColumn("panel", F.lit("latest"))
+    return counting.unionByName(latest, allowMissingColumns=True).select(
         "panel", F.col("row_no").cast("bigint"), "symbol", "prediction", "ts", "row_count", "exchange", *OHLCV
     )
 
 
 def refresh(
-    predictions: DataFrame, minutes: int = 60, as_of: datetime | None = None, board_size: int = 100
+    predictions: DataFrame,
+    minutes: int = 60,
+    as_of: datetime | None = None,
+    board_size: int = 100,
+    interval: str = "1m",
+    top_size: int = TOP_SYMBOLS,
 ) -> DataFrame:
-    """All four panels as one query, so that they show the same state of the store and the same now."""
-    return stack_panels(predictions, latest_board(predictions, board_size), minutes, as_of)
+    """All four panels as one query, so that they show the same state of the store and the same now.
+
+    `interval` is the width of the time series' buckets. `top_size` and `board_size` are the lengths of the list of
+    top symbols and of the list of latest rows.
+    """
+    return stack_panels(predictions, latest_board(predictions, board_size), minutes, as_of, interval, top_size)
 
 
 def response_bodies(panels: DataFrame) -> DataFrame:

@@ -68,6 +68,11 @@ def judge_forwards(observed: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return paired.withColumn("hit", is_hit(F.col("close"), F.col("future_close")))
 
 
+def candle_order() -> list[Column]:
+    """The order in which the accuracy over the whole store runs."""
+    return [F.asc("timestamp_ms"), F.desc_nulls_last("ingest_ts"), F.asc("symbol")]
+
+
 def running_accuracy(judged: DataFrame, order: Sequence[Column | str], total: int = 0, correct: int = 0) -> DataFrame:
     """Add `total`, `correct` and `accuracy` as they run across all symbols, going on from the given counts."""
     numbered = number_rows(judged, order, correct=F.col("hit").cast("int")).rows
@@ -151,8 +156,8 @@ def settled_accuracy(predictions: DataFrame, candles: DataFrame, minutes: int =
 def recent_predictions(predictions: DataFrame, size: int = POLL_SIZE) -> DataFrame:
     """The `size` newest rows by wall clock, numbered by `recency_no` and, in candle order, by `candle_no`."""
     newest = top_rows(predictions, [F.desc_nulls_last("ingest_ts"), F.desc("doc_id")], size, "recency_no")
-    candle_order = Window.orderBy(F.coalesce("timestamp_ms", F.lit(0)), "recency_no")
-    return newest.withColumn("candle_no", F.row_number().over(candle_order))
+    by_candle = Window.orderBy(F.coalesce("timestamp_ms", F.lit(0)), "recency_no")
+    return newest.withColumn("candle_no", F.row_number().over(by_candle))
 
 
 def judge_recent(predictions: DataFrame, size: int = POLL_SIZE) -> DataFrame:

@@ -50,10 +50,15 @@ def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], size: int, number: str = "row_no") -> DataFrame:
-    """The first `size` rows in an order, numbered from 1. Each task passes on only its own first `size`."""
+def check_top_size(size: int) -> None:
+    """Refuse a top list that is empty or too long."""
     if not 1 <= size <= MAX_TOP_ROWS:
         raise ValueError(f"the size of a top list must be from 1 to {MAX_TOP_ROWS}, not {size}")
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], size: int, number: str = "row_no") -> DataFrame:
+    """The first `size` rows in an order, numbered from 1. Each task passes on only its own first `size`."""
+    check_top_size(size)
     return rows.orderBy(*order).limit(size).withColumn(number, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -3,17 +3,43 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.times import day_number
+from wickline.functions.times import DAY_MS
 from wickline.operators.series import DAY, SYMBOL_DAY, with_day
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# A pushed filter has at most so many ranges, and names at most so many symbols. More are merged into wider ranges.
 MAX_TIME_SPANS = 64
+MAX_NAMED_SYMBOLS = 255
+
+_MAX_PERIODS = 4_096
+
+
+class Span(NamedTuple):
+    """A range of epoch milliseconds, both ends included, for some symbols. None leaves a part unrestricted."""
+
+    first: int | None = None
+    last: int | None = None
+    symbols: tuple[str, ...] | None = None
+
+    def in_days(self) -> Span:
+        """The `day_number`s that it touches, for all symbols."""
+        return Span(*(ms and (ms // DAY_MS if ms > 0 else -(-ms // DAY_MS)) for ms in (self.first, self.last)))
+
+
+ALL_TIME = (Span(),)
+
+
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure the rows, and tell whether they may be broadcast."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
 def attach_by_symbol(rows: DataFrame, lookup: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -22,25 +48,50 @@ def attach_by_symbol(rows: DataFrame, lookup: DataFrame, max_broadcast_bytes: in
     The lookup is measured and broadcast if it is small. A larger one is copied to each day on which its symbol has
     rows and joined by symbol and day, so a dominant symbol is still spread over many tasks.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if is_small(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), "symbol", "left")
     daily = with_day(rows).select(*SYMBOL_DAY).distinct().join(lookup, "symbol")
     return with_day(rows).join(daily, SYMBOL_DAY, "left").drop(DAY)
 
 
-def near_times(
-    column: str, wanted: DataFrame, wanted_column: str, width_ms: int = 1, bound: Callable[[int], Column] = F.lit
-) -> Column:
-    """A filter on `column` that passes at least the `width_ms` after each time in `wanted_column`.
+def within(spans: Sequence[Span], column: str, bound: Callable[[int], Column] = F.lit) -> Column:
+    """A filter of literal ranges, by which a Parquet scan skips the rest of a long table ahead of an exact join.
+
+    `bound` turns milliseconds into the column's type.
+    """
+
+    def condition(span: Span) -> Column:
+        parts = [F.col("symbol").isin(*span.symbols)] if span.symbols else []
+        parts += [F.col(column) >= bound(span.first)] if span.first is not None else []
+        parts += [F.col(column) <= bound(span.last)] if span.last is not None else []
+        return reduce(operator.and_, parts, F.lit(True))
+
+    return reduce(operator.or_, map(condition, spans), F.lit(False))
+
+
+def spans_near(wanted: DataFrame, column: str, width_ms: int = 1) -> list[Span]:
+    """Spans that cover the `width_ms` from each time in the column: one per day, or fewer, split at the widest gaps."""
+    times, period_ms = wanted.select(F.col(column).alias("ms")).where("ms is not null"), DAY_MS
+    while True:
+        periods = times.groupBy(F.expr(f"ms div {period_ms}")).agg(F.min("ms"), F.max("ms")).take(_MAX_PERIODS + 1)
+        if len(periods) <= _MAX_PERIODS:
+            break
+        period_ms *= 256
+    ranges = [(low, min(high + width_ms - 1, 2**63 - 1)) for _, low, high in sorted(periods)]
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    cuts = sorted({0, *by_gap[: MAX_TIME_SPANS - 1], len(ranges)})
+    return [Span(ranges[start][0], ranges[stop - 1][1]) for start, stop in pairwise(cuts)]
+
+
+def spans_from(starts: DataFrame, column: str) -> list[Span]:
+    """Spans that cover each `symbol` from its time in the column on, or wholly if that is null.
 
-    It consists of literal ranges, one per wanted day, which Parquet scans use to skip the rest of a long table
-    ahead of an exact join. With too many days it passes everything. `bound` turns milliseconds into the column's
-    type.
+    The symbols that reach furthest back are named, in groups of doubling size, so that a few new or stale ones don't
+    make a scan read everybody's past. All others share one bound.
     """
-    times = wanted.select(F.col(wanted_column).alias("ms")).where("ms is not null")
-    spans = times.groupBy(day_number(F.col("ms"))).agg(F.min("ms"), F.max("ms")).take(MAX_TIME_SPANS + 1)
-    if len(spans) > MAX_TIME_SPANS:
-        return F.lit(True)
-    ranges = [F.col(column).between(bound(low), bound(min(high + width_ms - 1, 2**63 - 1))) for _, low, high in spans]
-    return reduce(operator.or_, ranges, F.lit(False))
+    earliest = starts.select("symbol", column).orderBy(column, "symbol").take(MAX_NAMED_SYMBOLS + 1)
+    named, spans = earliest[:MAX_NAMED_SYMBOLS], [Span(start) for _, start in earliest[MAX_NAMED_SYMBOLS:]]
+    unbounded = sum(start is None for _, start in named)
+    cuts = sorted({0, *(min(unbounded + 2**power - 1, len(named)) for power in range(len(named).bit_length() + 1))})
+    groups = (named[start:stop] for start, stop in pairwise(cuts))
+    return [*(Span(group[0][1], symbols=tuple(symbol for symbol, _ in group)) for group in groups), *spans]

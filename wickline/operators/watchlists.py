@@ -12,6 +12,7 @@ from wickline.functions.times import MINUTE_MS, as_utc, instant
 from wickline.operators.cursors import PAGE_LIMIT
 
 DEFAULT_INTERVAL = "1m"
+HISTORY_KEY = ["symbol", "candle_interval"]
 
 
 def list_entries(watchlists: DataFrame) -> DataFrame:
@@ -38,16 +39,21 @@ def expand_watchlists(watchlists: DataFrame) -> DataFrame:
     )
 
 
+def configured_histories(watchlists: DataFrame) -> DataFrame:
+    """Each symbol and interval that any crawler is set to fetch, once, with its `pair` and `file_name`."""
+    entries = expand_watchlists(watchlists.where(F.col("service") == "crawler"))
+    return entries.select(*HISTORY_KEY, "pair", "file_name").distinct()
+
+
 def next_requests(watchlists: DataFrame, crawls: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
     """What to ask the exchange next, for each symbol and interval that a crawler is set to fetch.
 
     `crawls` has a `next_start_ms` per symbol and interval, perhaps several. `start_ms` is the furthest of them, or
     null for a history that has to be fetched from its beginning.
     """
-    history = ["symbol", "candle_interval"]
-    wanted = expand_watchlists(watchlists.where(F.col("service") == "crawler")).select(*history, "pair", "file_name")
-    reached = crawls.groupBy(*history).agg(F.max("next_start_ms").alias("start_ms"))
-    return wanted.distinct().join(reached, history, "left").withColumn("page_limit", F.lit(page_limit))
+    reached = crawls.groupBy(*HISTORY_KEY).agg(F.max("next_start_ms").alias("start_ms"))
+    requests = configured_histories(watchlists).join(reached, HISTORY_KEY, "left")
+    return requests.withColumn("page_limit", F.lit(page_limit))
 
 
 def feed_health(

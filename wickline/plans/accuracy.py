@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs.accuracy import poll_once, rebuild_snapshots
+from wickline.jobs.accuracy import export_snapshots, poll_once, rebuild_snapshots
 from wickline.operators import evaluation
 from wickline.operators.predictions import DOCUMENT
+from wickline.plans import CAPTURED_AT
 from wickline.plans.history import stored_candles
 from wickline.schemas import CANDLE_KEY
 from wickline.sources import stores
+from wickline.sources.bulk import STATISTICS_DOCUMENT, read_bulk_files
 from wickline.sources.inputs import read_input
 from wickline.sources.scratch import work_folder
 
@@ -48,6 +50,13 @@ def running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def accuracy_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the accuracy snapshots as bulk-index files with stable document ids, and read the files back."""
+    outbox = f"{work_folder(spark, 'accuracy-export')}/outbox"
+    export_snapshots(read_input(spark, data_dir, "predictions"), outbox, now=CAPTURED_AT)
+    return read_bulk_files(spark, outbox, STATISTICS_DOCUMENT)
+
+
 def running_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's own cumulative accuracy over time."""
     judged = direction_hits(spark, data_dir).select(*CANDLE_KEY, "hit")

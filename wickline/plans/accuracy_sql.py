@@ -1,6 +1,7 @@
 """What the queries in `accuracy` return, in DuckDB's SQL."""
 
 from wickline.functions.times import HOUR_MS, MINUTE_MS
+from wickline.plans import CAPTURED_AT
 from wickline.plans.common_sql import SERIES, USABLE, VALUES, bucket, candles, count_where, hit, judged, running_score
 
 _OBSERVED = f"""observed AS (
@@ -68,3 +69,8 @@ SELECT symbol, count(*) AS forecasts, count(close + due_close) AS settled,
 FROM forecasts LEFT JOIN closes USING (symbol, timestamp_ms)
 LEFT JOIN closes AS due(symbol, due_ms, due_close) USING (symbol, due_ms)
 GROUP BY symbol"""
+
+ACCURACY_BULK_EXPORT = f"""
+SELECT sha256(json_object('symbol', symbol, 'timestamp_ms', timestamp_ms)) AS export_id,
+       '{CAPTURED_AT:%Y-%m-%dT%H:%M:%S}' AS ts_iso, symbol, accuracy, total, correct
+FROM ({RUNNING_ACCURACY})"""

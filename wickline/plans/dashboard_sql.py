@@ -8,7 +8,7 @@ from wickline.schemas import PRICES
 INGEST_MINUTE = bucket(epoch_millis("ingest_ts"), MINUTE_MS)
 
 
-def _within(minutes: int) -> str:
+def recent(minutes: int) -> str:
     return f"ingest_ts BETWEEN {NOW} - INTERVAL {minutes} MINUTE AND {NOW}"
 
 
@@ -18,8 +18,8 @@ def _most_frequent(column: str, size: int, condition: str) -> str:
     FROM predictions WHERE {column} IS NOT NULL AND {condition} GROUP BY {column} QUALIFY row_no <= {size}"""
 
 
-def _series(condition: str) -> str:
-    return f"""SELECT {INGEST_MINUTE} AS bucket_ms, prediction, count(*) AS row_count
+def _series(condition: str, width_ms: int = MINUTE_MS) -> str:
+    return f"""SELECT {bucket(epoch_millis("ingest_ts"), width_ms)} AS bucket_ms, prediction, count(*) AS row_count
     FROM predictions WHERE prediction IS NOT NULL AND {condition} GROUP BY bucket_ms, prediction
     QUALIFY row_number() OVER (PARTITION BY bucket_ms ORDER BY row_count DESC, prediction) <= 5"""
 
@@ -32,18 +32,18 @@ def _board(size: int) -> str:
     USING (symbol)"""
 
 
-def panels(condition: str) -> str:
+def panels(condition: str, width_ms: int = MINUTE_MS, top_size: int = 10, board_size: int = 100) -> str:
     """All four panels, with the lookback given by a condition."""
     return f"""SELECT panel, row_no::BIGINT AS row_no, symbol, prediction, ts, row_count, exchange, {VALUES} FROM (
     SELECT 'counts' AS panel, * FROM ({_most_frequent("prediction", 5, condition)})
     UNION ALL BY NAME
     SELECT 'timeseries' AS panel, *, make_timestamptz(bucket_ms * 1000) AS ts,
            row_number() OVER (ORDER BY bucket_ms, prediction) AS row_no
-    FROM ({_series(condition)})
+    FROM ({_series(condition, width_ms)})
     UNION ALL BY NAME
-    SELECT 'top_symbols' AS panel, * FROM ({_most_frequent("symbol", 10, condition)})
+    SELECT 'top_symbols' AS panel, * FROM ({_most_frequent("symbol", top_size, condition)})
     UNION ALL BY NAME
-    SELECT 'latest' AS panel, * EXCLUDE (row_count), ingest_ts AS ts FROM ({_board(100)}))"""
+    SELECT 'latest' AS panel, * EXCLUDE (row_count), ingest_ts AS ts FROM ({_board(board_size)}))"""
 
 
 def _display(column: str, decimals: int) -> str:
@@ -52,14 +52,14 @@ def _display(column: str, decimals: int) -> str:
         || rtrim(rtrim('.' || split_part({exact}::VARCHAR, '.', 2), '0'), '.') AS {column}_text"""
 
 
-PREDICTION_COUNTS = _most_frequent("prediction", 5, _within(15))
+PREDICTION_COUNTS = _most_frequent("prediction", 5, recent(15))
 
-PREDICTION_TIMESERIES = _series(_within(60))
+PREDICTION_TIMESERIES = _series(recent(60))
 
 SERIES_BY_LABEL = f"""SELECT prediction, list(struct_pack(bucket_ms, row_count) ORDER BY bucket_ms) AS points
 FROM ({PREDICTION_TIMESERIES}) GROUP BY prediction"""
 
-DENSE_SERIES = f"""WITH series AS ({_series(_within(1440))}),
+DENSE_SERIES = f"""WITH series AS ({_series(recent(1440))}),
 grid AS (
     SELECT bucket_ms, unnest((SELECT list(DISTINCT prediction) FROM series)) AS prediction
     FROM (SELECT DISTINCT bucket_ms FROM series))
@@ -68,15 +68,15 @@ SELECT bucket_ms, prediction, coalesce(row_count, 0) AS row_count,
        dense_rank() OVER (ORDER BY prediction)::INT AS label_no
 FROM grid LEFT JOIN series USING (bucket_ms, prediction)"""
 
-TOP_SYMBOLS = _most_frequent("symbol", 10, _within(60))
+TOP_SYMBOLS = _most_frequent("symbol", 10, recent(60))
 
 LATEST_BOARD = _board(50)
 
-DASHBOARD_REFRESH = panels(_within(60))
+DASHBOARD_REFRESH = panels(recent(60))
 
 DASHBOARD_ALL_RANGES = " UNION ALL ".join(
     f"""SELECT {minutes} AS lookback_minutes, '{panel}' AS panel, {column} AS label, row_count, row_no
-    FROM ({_most_frequent(column, size, _within(minutes))})"""
+    FROM ({_most_frequent(column, size, recent(minutes))})"""
     for minutes in (15, 60, 360, 1440)
     for panel, column, size in (("counts", "prediction", 5), ("top_symbols", "symbol", 10))
 )
@@ -86,7 +86,7 @@ configured AS (
     SELECT entry AS symbol, count(DISTINCT list_id) AS lists FROM entries
     WHERE service = 'producer' AND entry <> '' GROUP BY entry)
 SELECT symbol, lists, max(ingest_ts) AS last_seen,
-       count(DISTINCT {INGEST_MINUTE}) FILTER ({_within(60)} AND ingest_ts < {NOW}) AS minutes_covered,
+       count(DISTINCT {INGEST_MINUTE}) FILTER ({recent(60)} AND ingest_ts < {NOW}) AS minutes_covered,
        CASE WHEN last_seen IS NULL THEN 'never' WHEN last_seen >= {NOW} - INTERVAL 15 MINUTE THEN 'live'
             ELSE 'stale' END AS feed_state
 FROM configured LEFT JOIN (SELECT * FROM predictions WHERE ingest_ts <= {NOW}) USING (symbol) GROUP BY symbol, lists"""
@@ -98,7 +98,7 @@ SELECT doc_id, ingest_ts, symbol, coalesce(exchange, '') AS exchange,
 FROM predictions"""
 
 PREDICTION_LOOKBACK = f"""
-SELECT *, {utc_date(epoch_millis("ingest_ts"))} AS ingest_date FROM predictions WHERE {_within(1440)}"""
+SELECT *, {utc_date(epoch_millis("ingest_ts"))} AS ingest_date FROM predictions WHERE {recent(1440)}"""
 
 PREDICTION_COMPACTION = """
 SELECT min(doc_id) AS doc_id, * EXCLUDE (doc_id), count(*) AS copies FROM predictions GROUP BY ALL"""

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.refresh import refresh_training_rows
-from wickline.jobs.train import score_history, standardize
+from wickline.jobs.train import backtest_model, score_history, standardize
 from wickline.models import diagnostics
 from wickline.models.ensemble import DirectionModel
 from wickline.models.scaler import Scaler
@@ -81,6 +81,11 @@ def history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and date, what following the stored feature model would have earned and risked, against holding."""
+    return backtest_model(stored_candles(spark, data_dir), stored_model(spark, data_dir, "features"))
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy of both stored models on the newest fifth of the labelled history."""
     models = {name: stored_model(spark, data_dir, name) for name in ("prices", "features")}

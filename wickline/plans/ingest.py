@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs.cleaning import decode_archive
-from wickline.jobs.crawl import crawl_to_histories
+from wickline.jobs.crawl import crawl_to_histories, crawl_watchlists
 from wickline.jobs.publish import publish_polls
 from wickline.operators.klines import KLINE_FIELDS, crawl_outcomes, decode_pages
 from wickline.operators.messages import decode_messages
@@ -51,6 +51,13 @@ def history_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_histories(spark, f"{out}/histories").select("symbol", "candle_interval", *KLINE_FIELDS).drop("ignore")
 
 
+def watchlist_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save histories for the configured symbols only, and tell for each whether it was saved, failed or is missing."""
+    out = work_folder(spark, "crawl")
+    pages, watchlists = (read_input(spark, data_dir, name) for name in ("kline_pages", "watchlists"))
+    return crawl_watchlists(pages, watchlists, f"{out}/histories", f"{out}/failed_crawls")
+
+
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid CSV histories as one table of candles, whatever their headers and time formats."""
     histories = HistoryLoader(spark, restored_history_dir(spark, data_dir))

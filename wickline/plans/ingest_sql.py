@@ -97,6 +97,22 @@ FROM (SELECT symbol, pair, file_name, coalesce(candle_interval, '1m') AS candle_
       FROM ({WATCHLIST_SYMBOLS}) JOIN watchlists USING (list_id, service) WHERE service = 'crawler')
 LEFT JOIN ({CRAWL_REPORT}) USING (symbol, candle_interval) GROUP BY ALL"""
 
+WATCHLIST_CRAWL = f"""WITH reported AS ({CRAWL_REPORT}),
+tried AS (
+    SELECT symbol, candle_interval, count(*) AS n_crawls,
+           count(*) FILTER (crawl_id IN (SELECT crawl_id FROM reported WHERE outcome = 'failed')) AS n_failed
+    FROM reported GROUP BY symbol, candle_interval),
+saved AS (
+    SELECT symbol, candle_interval, count(*) AS n_candles, epoch_ms(min(open_time)) AS first_ms,
+           epoch_ms(max(open_time)) AS last_ms, last(close ORDER BY open_time) AS last_close
+    FROM ({HISTORY_CRAWL}) GROUP BY symbol, candle_interval)
+SELECT symbol, candle_interval,
+       CASE WHEN n_crawls IS NULL THEN 'missing' WHEN n_crawls = n_failed THEN 'failed' ELSE 'saved' END AS outcome,
+       coalesce(n_crawls, 0) AS crawls, coalesce(n_failed, 0) AS failed_crawls, coalesce(n_candles, 0) AS candles,
+       first_ms, last_ms, last_close
+FROM ({CRAWL_REQUESTS})
+LEFT JOIN tried USING (symbol, candle_interval) LEFT JOIN saved USING (symbol, candle_interval)"""
+
 CANDLE_PUBLISH = f"""WITH {POLLED}
 SELECT symbol, exchange, {iso_text("polled_at")} AS ts_iso, timestamp_ms, {VALUES} FROM polled"""
 

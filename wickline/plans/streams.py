@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.times import instant
+from wickline.models.registry import ModelRegistry
+from wickline.operators.dashboard import refresh
 from wickline.operators.klines import coverage
 from wickline.plans import CAPTURED_AT, PREVIOUS_RUN_AT
 from wickline.plans.features import stored_model
@@ -19,13 +21,13 @@ from wickline.sources.bulk import read_bulk_files
 from wickline.sources.inputs import read_input
 from wickline.sources.scratch import work_folder
 from wickline.streaming.dashboard import LatestBoard, MinuteCounter, WindowCounter, live_panels
-from wickline.streaming.evaluation import ForecastEvaluator, Scoreboard, SnapshotEvaluator
+from wickline.streaming.evaluation import CorrectingEvaluator, ForecastEvaluator, Scoreboard, SnapshotEvaluator
 from wickline.streaming.export import BulkExporter
 from wickline.streaming.ingest import Archiver, FirstArrivals, LiveRollup, PageIngest
 from wickline.streaming.live import LiveSide
-from wickline.streaming.replay import in_deliveries, replay
+from wickline.streaming.replay import in_deliveries, new_inbox, replay
 from wickline.streaming.runtime import StreamJob
-from wickline.streaming.scoring import FeatureScorer, PriceScorer
+from wickline.streaming.scoring import FeatureScorer, PriceScorer, ServingScorer
 
 
 def replay_messages(spark: SparkSession, data_dir: str, *jobs: StreamJob) -> None:
@@ -62,6 +64,38 @@ def stream_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.predictions.read().select(F.col("doc_id").alias("message_id"), *CANDLE_KEY, *FEATURES, "prediction")
 
 
+def model_swap_stream(spark: SparkSession, data_dir: str, promoted_at: datetime = PREVIOUS_RUN_AT) -> DataFrame:
+    """Score the messages with the price model, and from a promotion in mid-stream on with the feature model."""
+    out = work_folder(spark, "model-swap")
+    registry = ModelRegistry(spark, f"{out}/registry")
+    registry.add("prices", stored_model(spark, data_dir, "prices"), serve=True)
+    records = read_input(spark, data_dir, "candle_messages")
+    swap_id = records.where(F.col("broker_ts") >= instant(promoted_at)).agg(F.min("message_id")).first()[0]
+    is_early = F.lit(True) if swap_id is None else F.col("message_id") < swap_id
+    while_running, *after_restart = in_deliveries(records.where(~is_early), "message_id")
+
+    inbox, scorer = new_inbox(records), ServingScorer(spark, f"{out}/score", registry)
+    inbox.append(records.where(is_early))
+    query = scorer.start(inbox.stream(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        registry.add("features", stored_model(spark, data_dir, "features"), serve=True)
+        inbox.append(while_running)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    for delivery in after_restart:
+        inbox.append(delivery)
+    ServingScorer(spark, f"{out}/score", registry).catch_up(inbox.stream())
+    return scorer.predictions.read().selectExpr("doc_id as message_id", *CANDLE_KEY, "model_version", "prediction")
+
+
+def score_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the messages into a store, and answer from it a dashboard of six hours in five-minute buckets."""
+    store = _score_prices(spark, data_dir).predictions
+    return refresh(store.read(), minutes=360, as_of=CAPTURED_AT, board_size=50, interval="5m", top_size=20)
+
+
 def stream_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = PREVIOUS_RUN_AT) -> DataFrame:
     """Archive the topic across a stop, a restart and a run that finds nothing, and account for the offsets."""
     records = read_input(spark, data_dir, "candle_messages")
@@ -99,6 +133,13 @@ def stream_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.snapshots.read().drop("written_at")
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy snapshots of a stream that judges late predictions in their place and corrects what follows them."""
+    job = CorrectingEvaluator(spark, work_folder(spark, "corrections"))
+    replay_predictions(spark, data_dir, job)
+    return job.snapshots().select(*CANDLE_KEY, "doc_id", "prev_close", "hit", "late", "total", "correct", "accuracy")
+
+
 def stream_forward_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live prediction judged as a forecast, once five further candles of its symbol have arrived."""
     job = ForecastEvaluator(spark, work_folder(spark, "forecasts"))

@@ -12,6 +12,7 @@ from wickline.plans.common_sql import (
     PRICES,
     ROLLED_VALUES,
     SERIES,
+    USABLE,
     VALUES,
     accepted,
     bucket,
@@ -23,7 +24,7 @@ from wickline.plans.common_sql import (
     running_score,
     scored,
 )
-from wickline.plans.dashboard_sql import INGEST_MINUTE, PREDICTION_BULK_EXPORT, panels
+from wickline.plans.dashboard_sql import INGEST_MINUTE, PREDICTION_BULK_EXPORT, panels, recent
 
 _NAMES_A_CANDLE = "symbol <> '' AND timestamp_ms <> 0"
 _JUDGED = f"{accepted('predictions', 'doc_id')}, {judged('accepted')}"
@@ -101,3 +102,25 @@ SELECT symbol, count(*) AS messages, {count_where("prediction = 'UP'")} AS up_co
        {count_where("prediction = 'DOWN'")} AS down_count, count(hit) AS total, {count_where("hit")} AS correct,
        correct / nullif(total, 0) AS accuracy
 FROM labelled LEFT JOIN (SELECT poll_id, hit FROM judged) USING (poll_id) GROUP BY symbol"""
+
+STREAM_LATE_CORRECTIONS = f"""WITH observed AS (
+    SELECT *, timestamp_ms < max(timestamp_ms) OVER (PARTITION BY symbol ORDER BY doc_id) AS late
+    FROM predictions WHERE {USABLE}
+    QUALIFY row_number() OVER (PARTITION BY symbol, timestamp_ms ORDER BY doc_id) = 1),
+{judged("observed")}
+SELECT symbol, timestamp_ms, doc_id, prev_close, hit, late,
+       {running_score("ORDER BY timestamp_ms, ingest_ts DESC NULLS LAST, symbol")}
+FROM judged"""
+
+MODEL_SWAP_STREAM = f"""
+SELECT message_id, first.symbol, first.timestamp_ms,
+       if(message_id >= (SELECT min(message_id) FROM candle_messages WHERE broker_ts >= {PREVIOUS_RUN}), 2, 1)
+           AS model_version,
+       if(message_id >= (SELECT min(message_id) FROM candle_messages WHERE broker_ts >= {PREVIOUS_RUN}),
+          second.prediction, first.prediction) AS prediction
+FROM ({STREAM_SCORE}) AS first JOIN ({STREAM_SCORE_FEATURES}) AS second USING (message_id)"""
+
+SCORE_THEN_SERVE = f"""WITH predictions AS MATERIALIZED (
+    SELECT message_id AS doc_id, * FROM ({STREAM_SCORE})
+    JOIN (WITH {MESSAGES} SELECT message_id, ingest_ts FROM messages) USING (message_id))
+{panels(recent(360), 5 * MINUTE_MS, top_size=20, board_size=50)}"""

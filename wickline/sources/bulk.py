@@ -1,24 +1,28 @@
-"""Predictions as newline-delimited bulk requests for a search index such as Elasticsearch or OpenSearch."""
+"""Predictions and accuracy snapshots as newline-delimited bulk requests for Elasticsearch or OpenSearch."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.payloads import computed_once, json_object
-from wickline.functions.times import iso_text
+from wickline.functions.times import as_utc, iso_text
 from wickline.schemas import OHLCV, OHLCV_FIELDS
-from wickline.sources.files import OwnFolder, list_names
+from wickline.sources.files import OwnFolder, exists
 from wickline.sources.scratch import small_frame
 
 DEFAULT_INDEX = "candle_predictions"
+STATISTICS_INDEX = "prediction_statistics"
 # Makes a file of about 15 MB, a good size for one request.
 DOCUMENTS_PER_FILE = 50_000
 
-_DOCUMENT = (
+PREDICTION_DOCUMENT = (
     f"`@timestamp` string, timestamp_ms bigint, symbol string, exchange string, {OHLCV_FIELDS}, prediction string"
 )
+STATISTICS_DOCUMENT = "`@timestamp` string, symbol string, accuracy double, total bigint, correct bigint"
 _ACTION_START = '{"index":'
 
 
@@ -33,10 +37,6 @@ def write_bulk_files(predictions: DataFrame, outbox: str, name: str, index: str
 
     The folder appears only when it is whole. Nothing is written if it is there already, or if there are no rows.
     """
-    spark = predictions.sparkSession
-    if name in list_names(spark, outbox) or predictions.isEmpty():
-        return False
-    action = json_object(F.struct(F.lit(index).alias("_index"), export_id().alias("_id")).alias("index"))
     document = json_object(
         iso_text(F.col("ingest_ts")).alias("@timestamp"),
         "timestamp_ms",
@@ -45,17 +45,32 @@ def write_bulk_files(predictions: DataFrame, outbox: str, name: str, index: str
         *[finite(F.col(name)).alias(name) for name in OHLCV],
         "prediction",
     )
+    return _write_pairs(predictions, export_id(), document, outbox, name, index)
+
+
+def write_statistics(snapshots: DataFrame, outbox: str, name: str, now: datetime, index: str) -> bool:
+    """Like `write_bulk_files` for accuracy snapshots, whose ids depend only on the candle that was judged."""
+    stamp = F.lit(as_utc(now).replace(tzinfo=None).isoformat()).alias("@timestamp")
+    document = json_object(stamp, "symbol", "accuracy", "total", "correct")
+    return _write_pairs(snapshots, F.sha2(json_object("symbol", "timestamp_ms"), 256), document, outbox, name, index)
+
+
+def _write_pairs(rows: DataFrame, document_id: Column, document: Column, outbox: str, name: str, index: str) -> bool:
+    spark = rows.sparkSession
+    if exists(spark, f"{outbox}/{name}") or rows.isEmpty():
+        return False
+    action = json_object(F.struct(F.lit(index).alias("_index"), document_id.alias("_id")).alias("index"))
     # Both lines are one value, so nothing can come between them.
-    pairs = predictions.select(F.concat_ws("\n", action, document))
+    pairs = rows.select(F.concat_ws("\n", action, document))
     draft = OwnFolder(spark, outbox, "_draft")
     pairs.write.mode("append").option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(draft.path)
     draft.publish_as(f"{outbox}/{name}")
     return True
 
 
-def read_bulk_files(spark: SparkSession, outbox: str) -> DataFrame:
+def read_bulk_files(spark: SparkSession, outbox: str, fields: str = PREDICTION_DOCUMENT) -> DataFrame:
     """Each document in the outbox with its `export_id`; `ts_iso` is its @timestamp."""
-    if list_names(spark, outbox):
+    if exists(spark, outbox):
         # JSON escapes the quotes inside texts, so this separator occurs only where an action line starts.
         pairs = spark.read.text(outbox, lineSep=_ACTION_START, recursiveFileLookup=True).where(F.col("value") != "")
     else:
@@ -63,6 +78,6 @@ def read_bulk_files(spark: SparkSession, outbox: str) -> DataFrame:
     action, document = (F.split_part("value", F.lit("\n"), F.lit(line_no)) for line_no in (1, 2))
     parsed = pairs.select(
         F.get_json_object(F.concat(F.lit(_ACTION_START), action), "$.index._id").alias("export_id"),
-        computed_once(F.from_json(document, _DOCUMENT)).alias("document"),
+        computed_once(F.from_json(document, fields)).alias("document"),
     )
     return parsed.select("export_id", "document.*").withColumnRenamed("@timestamp", "ts_iso")

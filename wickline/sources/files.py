@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import deque
+from collections.abc import Iterator
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _DOCUMENT = re.compile(r"version-(\d{10})\.json")
+_JOURNAL_VERSIONS = 8
 
 
 def _java(spark: SparkSession, class_name: str) -> Any:
@@ -27,6 +31,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder if it is missing."""
     file_system, location = _locate(spark, path)
@@ -47,6 +57,48 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
+def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries one by one, for a folder that may have very many."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
+def write_listing(spark: SparkSession, folder: str, target: str) -> None:
+    """Write the paths of a folder's entries to a new file, each followed by NUL. They never pass through Python."""
+    target_system, destination = _locate(spark, target)
+    stream = target_system.create(destination, False)
+    try:
+        file_system, location = _locate(spark, folder)
+        if file_system.exists(location):
+            paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+            objects = spark.sparkContext._gateway.new_array(_java(spark, "java.lang.Object"), len(paths))
+            _java(spark, "java.lang.System").arraycopy(paths, 0, objects, 0, len(paths))
+            listed = _java(spark, "java.util.Arrays").asList(objects)
+            _java(spark, "org.apache.commons.io.IOUtils").writeLines(listed, "\0", stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def overwrite_file(spark: SparkSession, draft: str, target: str) -> None:
+    """Make a finished draft the content of the file `target` in one step, whether or not that file exists."""
+    file_system, destination = _locate(spark, target)
+    if file_system.isDirectory(destination):
+        raise IsADirectoryError(target)
+    source = _java(spark, "org.apache.hadoop.fs.Path")(draft)
+    renames = [(source, destination)]
+    gateway = spark.sparkContext._gateway
+    if is_instance_of(gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A local file system keeps each file's checksum in a second file, and this kind of rename leaves that behind.
+        renames.append((file_system.getChecksumFile(source), file_system.getChecksumFile(destination)))
+    choices = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = gateway.new_array(choices, 1)
+    options[0] = choices.OVERWRITE
+    for old, new in renames:
+        _java(spark, "org.apache.hadoop.fs.FileUtil").rename(file_system, old, new, options)
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, destination = _locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
@@ -54,7 +106,7 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. These are the only things that the library ever removes."""
+    """A new, uniquely named folder. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
@@ -88,6 +140,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _version_path(folder: str, version: int) -> str:
+    return f"{folder}/version-{version:010d}.json"
+
+
 def _document_versions(spark: SparkSession, folder: str) -> list[int]:
     return [int(match[1]) for match in map(_DOCUMENT.fullmatch, list_names(spark, folder)) if match]
 
@@ -100,7 +156,7 @@ def save_document(spark: SparkSession, folder: str, document: dict) -> int:
     version = max(_document_versions(spark, folder), default=0) + 1
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     write_bytes(spark, draft, json.dumps(document).encode())
-    _rename(spark, draft, f"{folder}/version-{version:010d}.json")
+    _rename(spark, draft, _version_path(folder, version))
     return version
 
 
@@ -109,9 +165,28 @@ def load_document(spark: SparkSession, folder: str, version: int | None = None)
     versions = [found for found in _document_versions(spark, folder) if version in (None, found)]
     if not versions:
         return None
-    file_system, location = _locate(spark, f"{folder}/version-{max(versions):010d}.json")
+    file_system, location = _locate(spark, _version_path(folder, max(versions)))
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+class Journal:
+    """A small document that changes often. Of the versions that this object saved, only the last few stay."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._saved: deque[int] = deque()
+
+    def load(self) -> dict | None:
+        """The newest version, if there is any."""
+        return load_document(self._spark, self._folder)
+
+    def save(self, document: dict) -> None:
+        """Store the next version."""
+        self._saved.append(save_document(self._spark, self._folder, document))
+        if len(self._saved) > _JOURNAL_VERSIONS:
+            file_system, location = _locate(self._spark, _version_path(self._folder, self._saved.popleft()))
+            file_system.delete(location, False)

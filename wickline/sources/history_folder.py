@@ -1,39 +1,40 @@
 """The layout of a folder of CSV histories, and writing to it.
 
-    ABC_XYZ_1m.csv                                          a plain file, from any tool
-    file_name=DEF_XYZ_1m.csv/part-*                         a history in parts, each with a header
-    crawl=0000000001/file_name=GHI_XYZ_1m.csv/part-*.csv    the histories of one crawl
+    ABC_XYZ_1m.csv                      a history, from the crawler or any other tool
+    ABC_XYZ_1m.2.csv                    its continuation, if it is too long for one task to write
+    file_name=DEF_XYZ_1m.csv/part-*     a history as Spark writes it, such as one restored from an archive
 
-Parts let several tasks write a long history. A crawl appears all at once, and each of its histories takes the
-place of any earlier one of that name. Readers no longer see the earlier one, but nothing is deleted.
+A crawl overwrites each of its files in one step and removes none. Where a history has become shorter, the
+continuations that it no longer needs are left with just their header.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-from urllib.parse import unquote_plus
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.symbols import history_file_name
 from wickline.operators.klines import KLINE_FIELDS
+from wickline.operators.series import DAY, with_day
 from wickline.session import shuffle_tasks
-from wickline.sources.files import OwnFolder, absolute_path, list_names
-from wickline.sources.scratch import small_frame
+from wickline.sources import files
+from wickline.sources.scratch import small_frame, work_folder
 
-ROWS_PER_PART = 1_000_000
+ROWS_PER_FILE = 1_000_000
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _FORMAT = {**QUOTING, "header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timeZone": "UTC"}
 _COLUMNS = f"{schemas.KLINE}, ignore string, symbol string"
-_CRAWL = r"crawl=\d{10}"
+_HEADER = (*KLINE_FIELDS, "symbol")
 _IN_PARTS = "file_name="
 # File systems allow 255 bytes. A restored folder lists the full form of any shortened names in a table.
 _MAX_NAME_LENGTH = 200
 _LONG_NAMES = "_long_names"
+# What the library, Spark and Hadoop keep in a folder for themselves.
+_OWN_ENTRY = rf"\A(_SUCCESS|{_LONG_NAMES}|_draft-[0-9a-f]{{32}}|\..*\.crc)\z"
 
 
 def _escape(text: Column) -> Column:
@@ -41,103 +42,118 @@ def _escape(text: Column) -> Column:
     return F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.translate(text, "~", "%")), text)
+
+
 def _shorten(escaped: Column) -> Column:
     short = F.concat(F.substring(escaped, 1, _MAX_NAME_LENGTH - 64), F.sha2(escaped, 256))
     return F.when(F.length(escaped) > _MAX_NAME_LENGTH, short).otherwise(escaped)
 
 
-def _file_name(entry: str) -> str:
-    return unquote_plus(entry.removeprefix(_IN_PARTS).replace("~", "%")) if entry.startswith(_IN_PARTS) else entry
+def file_name_of(entry: Column) -> Column:
+    """The file name that an entry stands for, unless that had to be shortened."""
+    return F.when(entry.startswith(_IN_PARTS), _unescape(F.substr(entry, F.lit(len(_IN_PARTS) + 1)))).otherwise(entry)
+
 
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `entry` of a folder, which may be missing, and the `file_name` that it stands for."""
+    listing = f"{work_folder(spark, 'listing')}/paths"
+    files.write_listing(spark, folder, listing)
+    paths = spark.read.text(listing, lineSep="\0")
+    entry = F.col("entry")
+    entries = paths.select(F.substring_index("value", "/", -1).alias("entry")).where(~entry.rlike(_OWN_ENTRY))
+    name = file_name_of(entry)
+    if not files.exists(spark, f"{folder}/{_LONG_NAMES}"):
+        return entries.withColumn("file_name", name)
+    long_names = spark.read.parquet(f"{folder}/{_LONG_NAMES}/table")
+    return entries.join(long_names, "entry", "left").withColumn("file_name", F.coalesce("file_name", name))
 
-def _visible(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
 
+def entry_of(spark: SparkSession, folder: str, file_uri: Column) -> Column:
+    """The entry of the folder that is, or holds, a file."""
+    encoded = F.replace(F.regexp_replace(file_uri, r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    inside = F.substr(F.url_decode(encoded), F.lit(len(files.absolute_path(spark, folder).rstrip("/")) + 2))
+    return F.substring_index(inside, "/", 1)
 
-@dataclass(frozen=True)
-class Listing:
-    """What a history folder holds at present."""
 
-    folder: str
-    # The file name of each entry, by its path within the folder.
-    names: dict[str, str]
-    has_superseded: bool
+def _history_name() -> Column:
+    """Escaping underscores keeps A_B from overwriting A/B. A leading ~ keeps Spark from taking a name for hidden."""
+    symbol, interval = (
+        F.regexp_replace(F.regexp_replace(_escape(F.col(name)), "_", "~5F"), r"\.", "~2E")
+        for name in ("symbol", "candle_interval")
+    )
+    return F.regexp_replace(history_file_name(_shorten(F.regexp_replace(symbol, "~2F", "/")), interval), r"\A_", "~_")
+
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Listing:
-        """List a folder, which may be missing."""
-        top = _visible(spark, folder)
-        crawls = [name for name in top if re.fullmatch(_CRAWL, name)]
-        written = [(entry, crawl) for crawl in crawls for entry in _visible(spark, f"{folder}/{crawl}")]
-        crawled = {f"{crawl}/{entry}": _file_name(entry) for entry, crawl in dict(written).items()}
-        replaced = {*crawls, *crawled.values()}
-        names = crawled | {entry: _file_name(entry) for entry in top if _file_name(entry) not in replaced}
-        if list_names(spark, f"{folder}/{_LONG_NAMES}"):
-            names |= dict(spark.read.parquet(f"{folder}/{_LONG_NAMES}/table").collect())
-        return cls(folder, names, len(names) < len(top) - len(crawls) + len(written))
+def _assign_files(candles: DataFrame) -> DataFrame:
+    """Add `file_name`. A history goes on in a new file at the first midnight after every `ROWS_PER_FILE` rows."""
+    day = ["symbol", "candle_interval", DAY]
+    history = Window.partitionBy("symbol", "candle_interval")
+    rows_before = F.sum("count").over(history.orderBy(DAY)) - F.col("count")
+    days = with_day(candles).groupBy(day).count().withColumn("stretch", F.floor(rows_before / ROWS_PER_FILE))
+    file_no = F.dense_rank().over(history.orderBy("stretch"))
+    ending = F.when(file_no > 1, F.format_string(".%d.csv", file_no)).otherwise(".csv")
+    named = days.select(*day, F.regexp_replace(_history_name(), F.lit(r"\.csv\z"), ending).alias("file_name"))
+    return with_day(candles).join(named, day)
 
-    def paths(self, entries: list[str]) -> list[str]:
-        """What a recursive reader must be given to see just these entries."""
-        if len(entries) == len(self.names) and not self.has_superseded:
-            return [self.folder]
-        return [f"{self.folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", entry) for entry in entries]
 
-    def entry_of(self, spark: SparkSession, file_uri: Column) -> Column:
-        """The entry that is, or holds, a file."""
-        encoded = F.replace(F.regexp_replace(file_uri, r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-        inside = F.substr(F.url_decode(encoded), F.lit(len(absolute_path(spark, self.folder).rstrip("/")) + 2))
-        return F.regexp_extract(inside, rf"\A({_CRAWL}/)?[^/]*", 0)
+def _empty_continuations(spark: SparkSession, draft: str, folder: str, stem: str, after: int) -> None:
+    """If the draft's history ends with file `after`, overwrite any later files of the old one with just a header."""
+    for file_no in count(after + 1):
+        name = f"{stem}.{file_no}.csv"
+        if not files.exists(spark, f"{folder}/{name}") or files.exists(spark, f"{draft}/{_IN_PARTS}{name}"):
+            return
+        files.write_bytes(spark, f"{draft}/_header", f"{','.join(_HEADER)}\n".encode())
+        files.overwrite_file(spark, f"{draft}/_header", f"{folder}/{name}")
 
 
 def write_histories(candles: DataFrame, folder: str) -> int:
     """Write a CSV history in time order for each symbol and interval of the crawled candles, and return how many.
 
-    They overwrite the histories of the same names. All others in the folder stay as they are.
+    They overwrite the histories of the same names, once all are written. All others in the folder stay as they are.
     """
     spark = candles.sparkSession
-    # Escaping a symbol's own underscores keeps A_B from overwriting the history of A/B.
-    symbol, interval = (F.regexp_replace(_escape(F.col(name)), "_", "~5F") for name in ("symbol", "candle_interval"))
-    draft = OwnFolder(spark, folder, "_draft")
-    (
-        candles.withColumn("file_name", history_file_name(_shorten(F.regexp_replace(symbol, "~2F", "/")), interval))
-        .repartitionByRange(shuffle_tasks(spark), "file_name", "open_time")
+    ordered = (
+        _assign_files(candles)
+        .repartition(shuffle_tasks(spark), "file_name")
         .sortWithinPartitions("file_name", "open_time")
-        .select(*KLINE_FIELDS, "symbol", "file_name")
-        .write.partitionBy("file_name")
-        .options(**_FORMAT, maxRecordsPerFile=ROWS_PER_PART)
-        .csv(draft.path, mode="append")
+        .select(*_HEADER, "file_name")
     )
-    histories = len(_visible(spark, draft.path))
-    if histories:
-        last = max((int(name[-10:]) for name in _visible(spark, folder) if re.fullmatch(_CRAWL, name)), default=0)
-        draft.publish_as(f"{folder}/crawl={last + 1:010d}")
-    else:
+    draft, histories = files.OwnFolder(spark, folder, "_draft"), 0
+    try:
+        ordered.write.partitionBy("file_name").options(**_FORMAT, maxRecordsPerFile=0).csv(draft.path, mode="append")
+        for entry in files.iterate_names(spark, draft.path):
+            if entry.startswith(_IN_PARTS):
+                name = entry.removeprefix(_IN_PARTS)
+                (part,) = files.list_names(spark, f"{draft.path}/{entry}")
+                files.overwrite_file(spark, f"{draft.path}/{entry}/{part}", f"{folder}/{name}")
+                stem, _, file_no = name.removesuffix(".csv").partition(".")
+                _empty_continuations(spark, draft.path, folder, stem, int(file_no or 1))
+                histories += not file_no
+    finally:
         draft.remove()
     return histories
 
 
 def read_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """All columns of the current histories that `write_histories` put in the folder, and their `candle_interval`."""
-    listing = Listing.of(spark, folder)
-    crawled = [entry for entry in listing.names if re.match(f"{_CRAWL}/", entry)]
-    if not crawled:
+    """All columns and the `candle_interval` of the folder's histories that have the header of `write_histories`."""
+    if not files.exists(spark, folder):
         return small_frame(spark, [], f"{_COLUMNS}, candle_interval string")
-    interval = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), r"_([^_/]*)\.csv/", 1)
-    return (
-        spark.read.schema(_COLUMNS)
-        .options(**_FORMAT, multiLine=True, recursiveFileLookup=True)
-        .csv(listing.paths(crawled))
-        .withColumn("candle_interval", F.url_decode(F.translate(interval, "~", "%")))
-        .fillna({"symbol": ""})
-    )
+    options = {"pathGlobFilter": "*_*.csv", "recursiveFileLookup": True}
+    path = F.col("_metadata.file_path").alias("path")
+    crawled = spark.read.text(folder, **options).where(F.col("value") == ",".join(_HEADER)).select(path)
+    rows = spark.read.schema(_COLUMNS).options(**_FORMAT, **options, multiLine=True).csv(folder).select("*", path)
+    interval = _unescape(F.regexp_extract("path", r"_([^_/.]*)(\.\d+)?\.csv\z", 1))
+    return rows.join(crawled, "path", "semi").withColumn("candle_interval", interval).drop("path").fillna("", "symbol")
 
 
-def restore_folder(files: DataFrame, folder: str) -> None:
+def restore_folder(archive: DataFrame, folder: str) -> None:
     """Turn an archive table of `file_name` and `content` back into a history folder, which must be new."""
     escaped = _escape(F.col("file_name"))
-    named = files.select(_shorten(escaped).alias("file_name"), "content")
-    named.repartition(shuffle_tasks(files.sparkSession), "file_name").write.partitionBy("file_name").text(folder)
-    too_long = files.where(F.length(escaped) > _MAX_NAME_LENGTH)
+    named = archive.select(_shorten(escaped).alias("file_name"), "content")
+    named.repartition(shuffle_tasks(archive.sparkSession), "file_name").write.partitionBy("file_name").text(folder)
+    too_long = archive.where(F.length(escaped) > _MAX_NAME_LENGTH)
     if not too_long.isEmpty():
         entry = F.concat(F.lit(_IN_PARTS), _shorten(escaped)).alias("entry")
         too_long.select(entry, "file_name").write.parquet(f"{folder}/{_LONG_NAMES}/table")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_TOPIC_PARTITIONS = 65_536
+from wickline.operators.ordering import number_rows
+
+# This leaves room for 65,536 partitions in a bigint.
+_OFFSETS_PER_PARTITION = 2**47
 
 
 @dataclass(frozen=True)
@@ -23,6 +28,8 @@ class KafkaTopic:
     # This applies at the first start only; after that the checkpoint decides.
     starting_offsets: str = "latest"
     records_per_batch: int = 2_000
+    # A longer backlog is sent in several steps, which bounds what one symbol can bring into one task.
+    records_per_send: int = 1_000_000
 
     def write_options(self) -> dict[str, str]:
         """The options of the Kafka sink."""
@@ -45,22 +52,40 @@ class KafkaTopic:
 
     def send(self, records: DataFrame) -> None:
         """Publish records of `message_id`, `key` and `payload`, at least once."""
-        to_kafka_records(records).write.format("kafka").options(**self.write_options()).save()
+        for stretch in in_stretches(records, self.records_per_send):
+            to_kafka_records(stretch).write.format("kafka").options(**self.write_options()).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream with the columns of the archived topic."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
 
+def in_stretches(records: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The records in successive ranges of `message_id`, each of at most `size` records."""
+    if records.count() <= size:
+        yield records
+        return
+    numbered = number_rows(records, ["message_id"]).rows
+    firsts = numbered.where((F.col("row_no") - 1) % size == 0).select("message_id")
+    for first, following in pairwise([*sorted(row.message_id for row in firsts.collect()), None]):
+        stretch = numbered.where(F.col("message_id") >= first).drop("row_no")
+        yield stretch if following is None else stretch.where(F.col("message_id") < following)
+
+
 def to_kafka_records(records: DataFrame) -> DataFrame:
     """Keys and values for the sink. A broker keeps a symbol in order only if one producer sends all of it."""
     return records.repartition("key").sortWithinPartitions("message_id").select("key", F.col("payload").alias("value"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns under our names. `message_id` is unique and rises within each partition, hence each key."""
+    """Kafka's columns under our names.
+
+    `message_id` is unique and rises within a partition, but offsets of different partitions can't be compared. So
+    `arrived_ms` has the broker's clock, and consumers order records by that, then by partition and offset.
+    """
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("message_id"),
+        (F.col("partition").cast("bigint") * _OFFSETS_PER_PARTITION + F.col("offset")).alias("message_id"),
+        F.unix_millis("timestamp").alias("arrived_ms"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("broker_ts"),

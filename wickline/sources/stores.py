@@ -6,6 +6,7 @@ from wickline.sources.table import Store
 
 _ROLLUP = f"symbol string, bucket_ms bigint, {OHLCV_FIELDS}, candles bigint"
 _OBSERVATION = "doc_id bigint, symbol string, timestamp_ms bigint, close double, prediction string"
+_RECENT = "symbol string, recent array<struct<timestamp_ms bigint, close double, {}>>"
 _SCORE = "total bigint, correct bigint, accuracy double"
 
 # Candles
@@ -16,11 +17,14 @@ CRAWLED_CANDLES = Store(
     ("symbol", "candle_interval", "timestamp_ms"),
     time="timestamp_ms",
 )
+SYMBOLS = Store("symbol string")
 CURSORS = Store("symbol string, next_start_ms bigint", ("symbol",))
 INTERVAL_CURSORS = Store("symbol string, candle_interval string, next_start_ms bigint", ("symbol", "candle_interval"))
 ROLLUP = Store(_ROLLUP, ("symbol", "bucket_ms"), time="bucket_ms")
 ROLLUPS = Store(f"{_ROLLUP}, candle_interval string, year int", partition_by=("candle_interval", "year"))
-TRAINING_ROWS = Store(f"{schemas.CANDLE}, {FEATURE_FIELDS}, future_close double, target int", CANDLE_KEY)
+TRAINING_ROWS = Store(
+    f"{schemas.CANDLE}, {FEATURE_FIELDS}, future_close double, target int", CANDLE_KEY, time="timestamp_ms"
+)
 
 # Messages
 TOPIC = Store("message_id bigint, key string, payload binary")
@@ -32,12 +36,13 @@ FIRST_ARRIVALS = Store(
     f"symbol string, timestamp_ms bigint, message_id bigint, exchange string, {OHLCV_FIELDS}", time="timestamp_ms"
 )
 SAMPLES = Store(f"{schemas.CANDLE}, message_id bigint", CANDLE_KEY, time="timestamp_ms")
-RECENT_CLOSES = Store("message_id bigint, symbol string, timestamp_ms bigint, close double")
+RECENT_CLOSES = Store(_RECENT.format("message_id bigint"), ("symbol",))
 
 # Predictions. The scorers add columns of their own, which a reader of PREDICTIONS doesn't see.
 PREDICTIONS = Store(f"{schemas.PREDICTIONS}, ingest_date date", partition_by=("ingest_date",))
-PRICE_PREDICTIONS = Store(f"{PREDICTIONS.schema}, ts_iso string", partition_by=("ingest_date",))
+PRICE_PREDICTIONS = Store(f"{PREDICTIONS.schema}, ts_iso string, arrived_ms bigint", partition_by=("ingest_date",))
 FEATURE_PREDICTIONS = Store(f"{PRICE_PREDICTIONS.schema}, {FEATURE_FIELDS}", partition_by=("ingest_date",))
+VERSIONED_PREDICTIONS = Store(f"{FEATURE_PREDICTIONS.schema}, model_version int", partition_by=("ingest_date",))
 COMPACTED_PREDICTIONS = Store(f"{PREDICTIONS.schema}, copies bigint", partition_by=("ingest_date",))
 HISTORY_PREDICTIONS = Store("symbol string, timestamp_ms bigint, probability double, prediction string")
 BATCH_LOG = Store(
@@ -47,9 +52,15 @@ BATCH_LOG = Store(
 SYMBOL_MODELS = Store("symbol string, model string")
 
 # Accuracy
-RECENT_OBSERVATIONS = Store(_OBSERVATION)
+RECENT_OBSERVATIONS = Store(_RECENT.format("doc_id bigint, prediction string"), ("symbol",))
 SNAPSHOTS = Store(f"{_OBSERVATION}, prev_close double, hit boolean, {_SCORE}, written_at timestamp")
 RUNNING_ACCURACY = Store(f"symbol string, timestamp_ms bigint, hit boolean, {_SCORE}")
+JUDGED_OBSERVATIONS = Store(
+    f"{_OBSERVATION}, ingest_ts timestamp, late boolean, prev_close double, hit boolean, {_SCORE}",
+    CANDLE_KEY,
+    time="timestamp_ms",
+)
+RETRACTIONS = Store(f"batch_id bigint, symbol string, timestamp_ms bigint, prev_close double, hit boolean, {_SCORE}")
 FORECASTS = Store(f"{_OBSERVATION}, settled_by bigint, future_close double, hit boolean")
 SCOREBOARD = Store(f"scope string, symbol string, {_SCORE}", ("scope", "symbol"))
 

@@ -1,58 +1,68 @@
 """Parquet output that readers never see half written and that a repeated write doesn't double.
 
-Each write goes to a hidden folder, which is then renamed to `commit=<number>-<kind>-<tag>`. Like a streaming
-checkpoint, this asks for a file system with atomic renames and for one writer at a time.
+Each write goes to a hidden folder, which is then renamed to `commit=<number>-<kind>`. A small head record lists the
+commits in force, and merging keeps them few, so neither reading nor writing looks at the table's past. Like a
+streaming checkpoint, this asks for a file system with atomic renames and for one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from wickline.operators.keys import keep_greatest, without_keys
-from wickline.sources.files import OwnFolder, list_names
+from wickline.functions.times import day_number
+from wickline.operators.keys import keep_greatest, with_keys, without_keys
+from wickline.operators.lookups import ALL_TIME, Span, spans_near, within
+from wickline.sources.files import Journal, OwnFolder, exists
 from wickline.sources.scratch import small_frame
 
-# Beyond this many upserts the newer ones are merged, which keeps reading the table cheap.
-MAX_UPSERTS = 30
+# Beyond this many commits the newer ones are merged, which keeps reading the table cheap.
+MAX_COMMITS = 30
+# A commit of this many rows isn't merged again, which bounds the work of a merge.
+SETTLED_ROWS = 50_000_000
 
-_COMMIT = re.compile(r"commit=(\d{10})-(append|replace|upsert)(\d*)-(\w*)")
 _DELETED = "_deleted"
+_DAY = "day_no"
 
 
 class _Commit(NamedTuple):
     folder: str
-    number: int
     kind: str
-    tag: str
-    # The commit supersedes the earlier ones from this number on.
-    first: int
+    rows: int
+
+
+class _Head(NamedTuple):
+    number: int = 0
+    commits: Sequence[_Commit] = ()
+    # The last tag written under, and the commits as that write found them.
+    tag: str = ""
+    before_tag: Sequence[_Commit] = ()
 
     @classmethod
-    def named(cls, match: re.Match) -> _Commit:
-        number, kind, merged_from, tag = match.groups()
-        return cls(match[0], int(number), kind, tag, 0 if kind == "replace" else int(merged_from or number))
+    def parse(cls, number: int, commits: list, tag: str, before_tag: list) -> _Head:
+        return cls(number, [*map(_Commit._make, commits)], tag, [*map(_Commit._make, before_tag)])
+
+    def folders(self) -> set[str]:
+        return {commit.folder for commit in (*self.commits, *self.before_tag)}
 
 
 @dataclass(frozen=True)
 class Store:
-    """The layout of a kind of table. Files are sorted by `time`, so that a filter on it skips most of each."""
+    """The layout of a kind of table. One with a `time` in epoch milliseconds is partitioned by day and sorted by it."""
 
     schema: str
     keys: tuple[str, ...] = ()
     time: str | None = None
     partition_by: tuple[str, ...] = ()
 
-    def at(self, spark: SparkSession, path: str) -> Table:
+    def at(self, spark: SparkSession, path: str, retain: int | None = None) -> Table:
         """The table of this kind at a path. It is created by its first write."""
-        return Table(spark, path, self)
+        return Table(spark, path, self, retain)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows at a path, which holds either a table of this kind or plain Parquet files from elsewhere."""
@@ -63,40 +73,49 @@ class Store:
 class Table:
     """A folder of Parquet commits. Between replacements it is either appended to or upserted, not both.
 
-    A write may carry a `tag`, such as the id of a micro-batch. Writing under a tag that is already there does
-    nothing, and `before=tag` reads the table as that write found it. A job that uses both can be repeated from
-    any point of failure, however many tables it changes.
+    A write may carry a `tag`, such as the id of a micro-batch. Writing under the last tag again does nothing, and
+    `before=tag` reads the table as that write found it. A job that uses both can repeat its last step from any point
+    of failure, however many tables it changes.
+
+    An append's own files stay for `stream` after its rows have been merged. With `retain`, only the last so many
+    appends of this writer stay, and a stream must not fall further behind than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, store: Store):
+    def __init__(self, spark: SparkSession, path: str, store: Store, retain: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(store.schema)
         self.keys = list(store.keys)
         self.time = store.time
         self.partition_by = list(store.partition_by)
-        # The commits that this object wrote, apart from appends, which a stream may have yet to read.
-        self._removable: dict[int, OwnFolder] = {}
+        self.retain = retain
+        self._heads = Journal(spark, f"{self.path}/_head")
+        # The commits that this object wrote and may remove once they are no longer in force, and those it will.
+        self._removable: dict[str, OwnFolder] = {}
+        self._retained: dict[str, OwnFolder] = {}
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been written."""
         return bool(self._commits(before))
 
     def has_commit(self, tag: str) -> bool:
-        """Whether a write with this tag has succeeded."""
-        return bool(tag) and any(commit.tag == tag for commit in self._commits())
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows; none if the table is missing. Later writes don't change the returned DataFrame."""
-        commits = self._current(before)
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        if not upserts:
-            return self._scan(commits).select(self.schema.names)
-        changed = self._newest(upserts).where(~F.col(_DELETED)).select(self.schema.names)
-        if upserts == commits:
-            return changed
-        base = self._scan([commit for commit in commits if commit.kind != "upsert"]).select(self.schema.names)
-        return without_keys(base, self._scan(upserts), self.keys).unionByName(changed)
+        """Whether the last tagged write that succeeded had this tag."""
+        return bool(tag) and self._head().tag == tag
+
+    def read(self, before: str | None = None, during: Sequence[Span] = ALL_TIME) -> DataFrame:
+        """The current rows, or those of some spans of time. Later writes don't change the returned DataFrame."""
+        commits = self._commits(before)
+        base = [commit for place, commit in enumerate(commits) if commit.kind != "upsert" or not place]
+        rows = self._live(self._scan(base, during))
+        if upserts := commits[len(base) :]:
+            changes = self._scan(upserts, during)
+            return without_keys(rows, changes, self.keys).unionByName(self._live(self._newest(changes)))
+        return rows
+
+    def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The current rows whose key is in `wanted`. Only their days are read, and only they are compared."""
+        during = spans_near(wanted, self.time) if self.time else ALL_TIME
+        return self._live(self._newest(with_keys(self._scan(self._commits(before), during), wanted, self.keys)))
 
     def last_write(self, before: str | None = None) -> DataFrame:
         """The rows of the newest commit alone."""
@@ -105,7 +124,7 @@ class Table:
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Every micro-batch holds whole commits, so their order is kept."""
         stored = StructType([field for field in self.schema if field.name not in self.partition_by])
-        return self.spark.readStream.schema(stored).parquet(f"{self.path}/commit=*-append-*", recursiveFileLookup=True)
+        return self.spark.readStream.schema(stored).parquet(f"{self.path}/commit=*-append", recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Add rows, creating the table if it is missing, and return their number. No rows make no commit."""
@@ -120,75 +139,97 @@ class Table:
         if not self.keys:
             raise ValueError(f"{self.path} has no key to upsert by")
         marker = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
-        if not self.has_commit(tag):
-            self._merge_upserts()
         return self._write(self._conform(rows, marker), "upsert", tag)
 
-    def compact(self) -> None:
-        """Rewrite the many small files of past commits as one commit. The rows and `stream` are unaffected."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
-
-    def _merge_upserts(self) -> None:
-        """An older upsert is taken along only if the newer ones cover as many commits, so it is seldom rewritten."""
-        upserts = [commit for commit in self._current() if commit.kind == "upsert"]
-        if len(upserts) < MAX_UPSERTS:
-            return
-        *older, oldest, newest = upserts
-        while older and older[-1].number - older[-1].first <= newest.number - oldest.first:
-            oldest = older.pop()
-        merged = self._newest(upserts[len(older) :])
-        self._write(self._conform(merged, F.col(_DELETED)), f"upsert{oldest.first}", "")
-
-    def _commits(self, before: str | None = None) -> list[_Commit]:
-        commits = map(_Commit.named, filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self.path))))
-        return list(takewhile(lambda commit: not before or commit.tag != before, commits))
-
-    def _current(self, before: str | None = None) -> list[_Commit]:
-        current: list[_Commit] = []
-        for commit in self._commits(before):
-            while current and current[-1].number >= commit.first:
-                current.pop()
-            current.append(commit)
-        return current
-
-    def _scan(self, commits: Sequence[_Commit], *extra: StructField) -> DataFrame:
-        schema = StructType([*self.schema, *extra])
+    def _head(self) -> _Head:
+        """A head is recorded ahead of its commit's rename, and counts only once that has happened."""
+        record = self._heads.load()
+        if record is None:
+            return _Head()
+        planned = _Head.parse(*record["planned"])
+        is_done = exists(self.spark, f"{self.path}/{planned.commits[-1].folder}")
+        return planned if is_done else _Head.parse(*record["previous"])
+
+    def _commits(self, before: str | None = None) -> Sequence[_Commit]:
+        head = self._head()
+        return head.before_tag if before and before == head.tag else head.commits
+
+    def _scan(self, commits: Sequence[_Commit], during: Sequence[Span] = ALL_TIME) -> DataFrame:
+        day = [StructField(_DAY, LongType())] if self.time else []
+        schema = StructType([*self.schema, StructField(_DELETED, BooleanType()), *day]).add("commit", "string")
         if not commits:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        if not self.time:
+            return rows
+        return rows.where(within(during, self.time) & within([span.in_days() for span in during], _DAY))
+
+    def _live(self, scanned: DataFrame) -> DataFrame:
+        return scanned.where(~F.col(_DELETED).eqNullSafe(True)).select(self.schema.names)
 
-    def _newest(self, upserts: Sequence[_Commit]) -> DataFrame:
-        changes = self._scan(upserts, StructField(_DELETED, BooleanType()))
-        if len(upserts) == 1:
-            return changes
-        numbered = changes.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
+    def _newest(self, scanned: DataFrame) -> DataFrame:
+        numbered = scanned.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
         return keep_greatest(numbered, self.keys, ["commit"])
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         casts = [f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in self.schema]
         typed = rows.select(*map(F.expr, casts), *extra)
-        return typed.sortWithinPartitions(self.time) if self.time else typed
+        if not self.time:
+            return typed
+        daily = typed.withColumn(_DAY, day_number(F.col(self.time))).hint("rebalance", _DAY)
+        return daily.sortWithinPartitions(*self.partition_by, _DAY, self.time)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> int:
-        if not re.fullmatch(r"\w*", tag):
-            raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-        if self.has_commit(tag):
+        head = self._head()
+        if tag and tag == head.tag:
             return 0
-        in_use = {commit.number for commit in self._current()}
-        draft = OwnFolder(self.spark, self.path, "_draft")
-        size = Observation()
-        counted = rows.observe(size, F.count("*").alias("rows"))
-        counted.write.mode("append").partitionBy(*self.partition_by).parquet(draft.path)
-        if not size.get["rows"] and kind != "replace":
+        draft, size = self._draft(rows)
+        if not size and kind != "replace":
             draft.remove()
             return 0
-        number = max(in_use, default=0) + 1
-        draft.publish_as(f"{self.path}/commit={number:010d}-{kind}-{tag}")
-        if kind not in ("append", "upsert"):
-            # What this commit supersedes stays for its readers. What was superseded before has had its time.
-            for superseded in self._removable.keys() - in_use:
-                self._removable.pop(superseded).remove()
-        if kind != "append":
-            self._removable[number] = draft
-        return size.get["rows"]
+        if kind != "replace" and len(head.commits) >= MAX_COMMITS:
+            head = self._merge(head)
+        commit = _Commit(f"commit={head.number + 1:010d}-{kind}", kind, size)
+        planned = head._replace(commits=[commit] if kind == "replace" else [*head.commits, commit])
+        self._publish(draft, head, planned._replace(tag=tag, before_tag=head.commits) if tag else planned)
+        return size
+
+    def _merge(self, head: _Head) -> _Head:
+        """Merge from the oldest commit that the later ones together outweigh, so that a row is seldom rewritten."""
+        first, later_rows = len(head.commits), 0
+        for place, commit in reversed(list(enumerate(head.commits))):
+            if commit.rows >= SETTLED_ROWS:
+                break
+            if commit.rows <= later_rows or place == len(head.commits) - 2:
+                first = place
+            later_rows += commit.rows
+        if len(merged := head.commits[first:]) < 2:
+            return head
+        kind, rows = merged[-1].kind, self._scan(merged)
+        rows = self._newest(rows) if kind == "upsert" else rows.hint("rebalance", *self.partition_by)
+        draft, size = self._draft(self._conform(rows, F.col(_DELETED)))
+        commit = _Commit(f"commit={head.number + 1:010d}-merged", kind, size)
+        return self._publish(draft, head, head._replace(commits=[*head.commits[:first], commit]))
+
+    def _draft(self, rows: DataFrame) -> tuple[OwnFolder, int]:
+        draft, size = OwnFolder(self.spark, self.path, "_draft"), Observation()
+        writer = rows.observe(size, F.count("*").alias("rows")).write.mode("append")
+        writer.partitionBy(*self.partition_by, *([_DAY] if self.time else [])).parquet(draft.path)
+        return draft, size.get["rows"]
+
+    def _publish(self, draft: OwnFolder, previous: _Head, planned: _Head) -> _Head:
+        planned, folder = planned._replace(number=previous.number + 1), planned.commits[-1].folder
+        self._heads.save({"planned": planned, "previous": previous})
+        draft.publish_as(f"{self.path}/{folder}")
+        if not folder.endswith("-append"):
+            self._removable[folder] = draft
+        elif self.retain is not None:
+            self._retained[folder] = draft
+            if len(self._retained) > self.retain:
+                oldest = next(iter(self._retained))
+                self._removable[oldest] = self._retained.pop(oldest)
+        # What the previous head named stays for its readers. What was superseded before has had its time.
+        for superseded in self._removable.keys() - previous.folders() - planned.folders():
+            self._removable.pop(superseded).remove()
+        return planned

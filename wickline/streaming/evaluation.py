@@ -1,13 +1,19 @@
-"""Judging predictions as they arrive. Batches must come in `doc_id` order; the rows within one needn't."""
+"""Judging predictions as they arrive.
+
+Arrival order is that of `doc_id`, or for predictions from a broker that of `arrived_ms` and then `doc_id`. Batches must
+come in this order; the rows within one needn't.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.jobs.accuracy import append_snapshots
 from wickline.operators.evaluation import (
     OBSERVATION,
+    candle_order,
+    is_hit,
     is_usable,
     judge_backwards,
     judge_forwards,
@@ -16,9 +22,15 @@ from wickline.operators.evaluation import (
     with_accuracy,
 )
 from wickline.operators.features import HORIZON, check_horizon
+from wickline.operators.keys import keep_least
+from wickline.operators.lookups import Span
+from wickline.operators.ordering import number_rows
+from wickline.operators.series import over_series
+from wickline.schemas import CANDLE_KEY
 from wickline.sources import stores
+from wickline.sources.scratch import materialize
 from wickline.streaming.runtime import MicroBatch, StreamJob
-from wickline.streaming.state import SeriesMemory, merge_into
+from wickline.streaming.state import SeriesMemory, arrival_order, merge_into
 
 
 class _Evaluator(StreamJob):
@@ -29,7 +41,7 @@ class _Evaluator(StreamJob):
         self.memory = SeriesMemory(self.table("recent", stores.RECENT_OBSERVATIONS), depth, "doc_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_usable()).select(*OBSERVATION)
+        return stream.where(is_usable()).select(*OBSERVATION, "ingest_ts", *{"arrived_ms"} & set(stream.columns))
 
 
 class SnapshotEvaluator(_Evaluator):
@@ -47,7 +59,71 @@ class SnapshotEvaluator(_Evaluator):
         counters = (0, 0)
         if self.snapshots.exists(before=batch.tag):
             counters = self.snapshots.last_write(before=batch.tag).agg(F.max("total"), F.max("correct")).first()
-        append_snapshots(running_accuracy(judged, ["doc_id"], *counters), self.snapshots, batch.tag)
+        append_snapshots(running_accuracy(judged, ["turn"], *counters), self.snapshots, batch.tag)
+
+
+class CorrectingEvaluator(_Evaluator):
+    """Judges each candle's first prediction in its proper place, however late it comes.
+
+    After every batch, `snapshots` equal a rebuild from all rows so far. The counters run in candle order, so a late
+    row changes every snapshot behind it: a batch rewrites the table from its oldest new candle on, and lists the
+    snapshots that this changed in `retractions`.
+    """
+
+    _VERDICT = ("prev_close", "hit", "total", "correct")
+
+    def __init__(self, spark: SparkSession, home: str):
+        super().__init__(spark, home, depth=1)
+        self.observed = self.table("observed", stores.JUDGED_OBSERVATIONS)
+        self.retractions = self.table("retractions", stores.RETRACTIONS)
+
+    def snapshots(self) -> DataFrame:
+        """Every observation but each symbol's first. It is `late` if a newer candle of its symbol came before it."""
+        return self.observed.read().where("prev_close is not null")
+
+    def process(self, batch: MicroBatch) -> None:
+        key = list(CANDLE_KEY)
+        series = self.memory.extend(batch.rows, batch.tag)
+        arrivals = batch.rows.withColumn("turn", arrival_order(batch.rows, "doc_id"))
+        firsts = materialize(keep_least(arrivals, key, ["turn"]).select(*OBSERVATION, "ingest_ts"))
+        unseen = firsts.join(self.observed.look_up(firsts, before=batch.tag), key, "anti")
+        punctual = series.where("is_new").selectExpr(*key, "false as late")
+        new = materialize(unseen.join(punctual, key, "left").fillna({"late": True}))
+        start = new.agg(F.min("timestamp_ms")).first()[0]
+        if start is None:
+            return
+        old = self.observed.read(before=batch.tag, during=[Span(start)])
+        # A symbol's last close before `start` is known to its first row from then on, or else to the memory.
+        known = keep_least(old.select(*key, "prev_close"), ["symbol"], ["timestamp_ms"]).drop("timestamp_ms")
+        openings = known.union(series.where(F.col("timestamp_ms") < start).select("symbol", "close"))
+        judged = self._judge(new.unionByName(old.select(new.columns)), openings)
+        tail = self._count(judged, *self._counters_before(old, batch.tag))
+        changed = old.where("prev_close is not null").join(tail, [*key, *self._VERDICT], "anti")
+        self.retractions.append(changed.withColumn("batch_id", F.lit(batch.number)), batch.tag)
+        self.observed.upsert(tail, batch.tag)
+
+    @staticmethod
+    def _judge(tail: DataFrame, openings: DataFrame) -> DataFrame:
+        def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn("prev_close", F.lag("close").over(window))
+
+        paired = materialize(over_series(tail, look_back, preceding=1))
+        heads = paired.where("prev_close is null").drop("prev_close").join(openings, "symbol", "left")
+        linked = paired.where("prev_close is not null").unionByName(heads)
+        return linked.withColumn("hit", is_hit(F.col("prev_close"), F.col("close")).eqNullSafe(True))
+
+    @staticmethod
+    def _count(judged: DataFrame, total: int, correct: int) -> DataFrame:
+        amounts = {"total": F.col("prev_close").isNotNull().cast("int"), "correct": F.col("hit").cast("int")}
+        counted = number_rows(judged, candle_order(), **amounts).rows
+        going_on = {"total": F.col("total") + total, "correct": F.col("correct") + correct}
+        return with_accuracy(counted.withColumns(going_on))
+
+    def _counters_before(self, old_tail: DataFrame, tag: str) -> tuple[int, int]:
+        """Every write reaches the end of the table, so the last one holds the final counts."""
+        final = self.observed.last_write(before=tag).selectExpr("nvl(max(total), 0)", "nvl(max(correct), 0)").first()
+        in_tail = old_tail.agg(F.count("prev_close"), F.count_if("hit")).first()
+        return final[0] - in_tail[0], final[1] - in_tail[1]
 
 
 class ForecastEvaluator(_Evaluator):

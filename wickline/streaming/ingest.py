@@ -13,7 +13,7 @@ from wickline.operators.candles import roll_up
 from wickline.operators.cursors import cursors_after
 from wickline.operators.keys import keep_greatest, keep_least
 from wickline.operators.klines import bad_pages, crawled_candles, last_fetched
-from wickline.operators.lookups import near_times
+from wickline.operators.lookups import spans_near
 from wickline.operators.messages import decode_messages, names_a_candle
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.sources import stores
@@ -27,7 +27,8 @@ from wickline.streaming.state import merge_into
 class Publisher(StreamJob):
     """Publishes arriving polls to `topic`, and to a broker if one is given.
 
-    Batches must come in `poll_id` order. The last id published is then enough to recognize repeated polls.
+    Messages go out in `poll_id` order. A poll that lands after a later one was published is a repeat, which is
+    ignored, or else it is listed among the `failures`.
     """
 
     def __init__(self, spark: SparkSession, home: str, broker: KafkaTopic | None = None):
@@ -37,11 +38,10 @@ class Publisher(StreamJob):
         self.failures = self.table("failed_polls", stores.FAILED_POLLS)
 
     def process(self, batch: MicroBatch) -> None:
-        polls = batch.rows
+        last_published = None
         if self.topic.exists(before=batch.tag):
             last_published = self.topic.last_write(before=batch.tag).agg(F.max("message_id")).first()[0]
-            polls = polls.where(F.col("poll_id") > last_published)
-        publish_polls(polls, self.topic, self.failures, self.broker, batch.tag)
+        publish_polls(batch.rows, self.topic, self.failures, self.broker, batch.tag, last_published)
 
 
 class Archiver(StreamJob):
@@ -92,7 +92,7 @@ class FirstArrivals(StreamJob):
         firsts = keep_least(batch.rows, CANDLE_KEY, ["message_id"])
         if self.firsts.exists(before=batch.tag):
             firsts = materialize(firsts)
-            seen = self.firsts.read(before=batch.tag).where(near_times("timestamp_ms", firsts, "timestamp_ms"))
+            seen = self.firsts.read(before=batch.tag, during=spans_near(firsts, "timestamp_ms"))
             firsts = firsts.join(seen, list(CANDLE_KEY), "left_anti")
         self.firsts.append(firsts, batch.tag)
 
@@ -126,7 +126,7 @@ class LiveRollup(StreamJob):
         """The stored samples of the buckets that the given ones fall into."""
         bucket = bucket_start(F.col("timestamp_ms"), self.width_ms).alias("bucket_ms")
         touched = samples.select("symbol", bucket)
-        stored = self.samples.read(before=tag).where(near_times("timestamp_ms", touched, "bucket_ms", self.width_ms))
+        stored = self.samples.read(before=tag, during=spans_near(touched, "bucket_ms", self.width_ms))
         return stored.select("*", bucket).join(touched, ["symbol", "bucket_ms"], "left_semi").drop("bucket_ms")
 
 
@@ -144,5 +144,7 @@ class PageIngest(StreamJob):
         merge_into(self.candles, crawled_candles(batch.rows, OHLCV), last_fetched, batch.tag)
         if self.candles.has_commit(batch.tag):
             reached = cursors_after(self.candles.last_write(), "candle_interval")
-            cursors = self.cursors.read(before=batch.tag).unionByName(reached).groupBy(*self.cursors.keys)
-            self.cursors.replace(cursors.agg(F.max("next_start_ms").alias("next_start_ms")), batch.tag)
+            merge_into(self.cursors, reached, self._furthest, batch.tag)
+
+    def _furthest(self, cursors: DataFrame) -> DataFrame:
+        return cursors.groupBy(*self.cursors.keys).agg(F.max("next_start_ms").alias("next_start_ms"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ class LiveSide:
         self.scorer = scorer_for(spark, f"{home}/score", model)
         self.evaluator = SnapshotEvaluator(spark, f"{home}/evaluate")
 
+    def retaining(self, batches: int | None) -> Self:
+        """Let each stage keep only its last so many batches for the next one to read."""
+        for job in (self.publisher, self.scorer, self.evaluator):
+            job.retaining(batches)
+        return self
+
     def _stages(self, polls: DataFrame) -> list[tuple[StreamJob, DataFrame]]:
         return [
             (self.publisher, polls),

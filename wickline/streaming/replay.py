@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.sources.scratch import work_folder
-from wickline.sources.table import Store
+from wickline.sources.table import Store, Table
 
 
 class Resumable(Protocol):
@@ -31,10 +31,14 @@ def in_deliveries(archive: DataFrame, arrival: str, deliveries: int = 2) -> list
     return parts
 
 
+def new_inbox(archive: DataFrame) -> Table:
+    """An empty table in a work folder, in which rows of the archive can land for a stream to read."""
+    return Store(archive.schema.toDDL()).at(archive.sparkSession, work_folder(archive.sparkSession, "inbox"))
+
+
 def replay(deliveries: Sequence[DataFrame], *jobs: Resumable) -> None:
     """Land the deliveries in a watched folder one by one, and after each let the jobs resume and catch up."""
-    spark = deliveries[0].sparkSession
-    inbox = Store(deliveries[0].schema.toDDL()).at(spark, work_folder(spark, "inbox"))
+    inbox = new_inbox(deliveries[0])
     for delivery in deliveries:
         inbox.append(delivery)
         for job in jobs:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,10 +35,21 @@ class StreamJob:
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home
+        self._tables: list[Table] = []
 
     def table(self, name: str, store: Store) -> Table:
         """One of the job's tables."""
-        return store.at(self.spark, f"{self.home}/{name}")
+        self._tables.append(store.at(self.spark, f"{self.home}/{name}"))
+        return self._tables[-1]
+
+    def retaining(self, batches: int | None) -> Self:
+        """Keep only the last so many batches for the streams that read this job's tables. All rows stay readable.
+
+        Spark's file source lists all retained batches at every trigger, so an endless job should set this.
+        """
+        for table in self._tables:
+            table.retain = batches
+        return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stream whose micro-batches `process` gets."""
@@ -75,8 +87,6 @@ class AggregatingJob(StreamJob):
     gets at most `state_partitions` of them, however wide the session's shuffles are.
     """
 
-    _starting = threading.Lock()
-
     def __init__(self, spark: SparkSession, home: str, store: Store, state_partitions: int):
         super().__init__(spark, home)
         self.result = self.table("result", store)
@@ -86,15 +96,17 @@ class AggregatingJob(StreamJob):
         return super().sink(prepared).outputMode("update")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings when it starts, which is the only way to give it one of its own.
-        session = stream.sparkSession
-        with self._starting:
-            width = shuffle_tasks(session)
-            session.conf.set("spark.sql.shuffle.partitions", min(width, self.state_partitions))
-            try:
-                return super().start(stream, every)
-            finally:
-                session.conf.set("spark.sql.shuffle.partitions", width)
+        # The query runs in a session of its own, since changing the caller's would affect its other threads.
+        caller, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+        own = caller.newSession()
+        for key, value in caller.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(key, value)
+        own.conf.set("spark.sql.shuffle.partitions", min(shuffle_tasks(caller), self.state_partitions))
+        stream.createGlobalTempView(view)
+        try:
+            return super().start(own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}"), every)
+        finally:
+            caller.catalog.dropGlobalTempView(view)
 
     def process(self, batch: MicroBatch) -> None:
         if self.result.has_commit(batch.tag):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_finite, finite, is_finite
 from wickline.models.ensemble import DirectionModel, direction_label
+from wickline.models.registry import ModelRegistry
 from wickline.operators.features import WARM_UP, with_features
 from wickline.operators.messages import decode_messages, names_a_candle
 from wickline.operators.predictions import with_ingest_date
@@ -32,6 +33,20 @@ def label_by_prices(messages: DataFrame, model: DirectionModel) -> DataFrame:
     return model.score(messages).withColumn("prediction", label).drop("margin")
 
 
+def with_live_features(messages: DataFrame, memory: SeriesMemory, tag: str) -> DataFrame:
+    """Extend the remembered series by the messages, and add the rolling features to those that were accepted."""
+    series = memory.extend(messages.where(names_a_candle()), tag)
+    closes = series.withColumns({"is_infinite": ~is_finite("close"), "close": finite(F.col("close"))})
+    features = with_features(closes).where("is_new").select("message_id", "is_infinite", *FEATURES)
+    return messages.join(features, "message_id", "left")
+
+
+def label_by_features(featured: DataFrame, model: DirectionModel) -> DataFrame:
+    """Add `prediction` to the result of `with_live_features`: ERROR for an infinite close, UNKNOWN without features."""
+    label = F.when(F.col("is_infinite"), ERROR).otherwise(direction_label(F.col("margin")))
+    return model.score(featured).withColumn("prediction", label).drop("is_infinite", "margin")
+
+
 def _batch_counts() -> list[Column]:
     qualities = [F.count_if(F.col("quality") == quality).alias(quality) for quality in ("unreadable", "damaged")]
     labels = [
@@ -46,12 +61,13 @@ class Scorer(StreamJob):
     Each batch is accounted for in `batch_log`. With `to_console`, the first rows of each batch are printed instead.
     """
 
-    inputs: tuple[str, ...]
+    # The inputs that the job computes, which its model must take. None if it computes those of any model.
+    inputs: tuple[str, ...] | None
     store: Store
 
     def __init__(self, spark: SparkSession, home: str, model: DirectionModel, to_console: bool = False):
         super().__init__(spark, home)
-        model.require_features(self.inputs)
+        model.require_features(self.inputs or model.features)
         self.model = model
         self.to_console = to_console
         self.predictions = self.table("predictions", self.store)
@@ -63,7 +79,8 @@ class Scorer(StreamJob):
         return cls(spark, home, DirectionModel.load(spark, model_dir))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(stream.select("message_id", "payload")).drop("payload")
+        arrived = "arrived_ms" if "arrived_ms" in stream.columns else "bigint(null) as arrived_ms"
+        return decode_messages(stream.selectExpr("message_id", "payload", arrived)).drop("payload")
 
     def label(self, batch: MicroBatch) -> DataFrame:
         """The batch's decoded messages with a `prediction`."""
@@ -123,13 +140,33 @@ class FeatureScorer(Scorer):
         self.memory = SeriesMemory(self.table("recent_closes", stores.RECENT_CLOSES), WARM_UP, "message_id")
 
     def label(self, batch: MicroBatch) -> DataFrame:
-        messages = materialize(batch.rows)
-        series = self.memory.extend(messages.where(names_a_candle()), batch.tag)
-        closes = series.withColumns({"is_infinite": ~is_finite("close"), "close": finite(F.col("close"))})
-        features = with_features(closes).where("is_new").select("message_id", "is_infinite", *FEATURES)
-        scored = self.model.score(messages.join(features, "message_id", "left"))
-        label = F.when(F.col("is_infinite"), ERROR).otherwise(direction_label(F.col("margin")))
-        return scored.withColumn("prediction", label).drop("is_infinite", "margin")
+        return label_by_features(with_live_features(materialize(batch.rows), self.memory, batch.tag), self.model)
+
+
+class ServingScorer(FeatureScorer):
+    """Scores each batch with the model that a registry serves at that moment, and stores its `model_version`.
+
+    The closes are remembered under any model, so one that takes features needs no warm-up when it is promoted.
+    """
+
+    inputs = None
+    store = stores.VERSIONED_PREDICTIONS
+
+    def __init__(self, spark: SparkSession, home: str, registry: ModelRegistry, to_console: bool = False):
+        self.registry = registry
+        self.version = registry.serving_version()
+        super().__init__(spark, home, registry.serving(self.version), to_console)
+
+    def label(self, batch: MicroBatch) -> DataFrame:
+        # A batch that was stored before a crash is accounted for under the version that labelled it then.
+        is_stored = self.predictions.has_commit(batch.tag)
+        version = self.predictions.last_write().first().model_version if is_stored else self.registry.serving_version()
+        if version != self.version:
+            log.info("model version %d serves from batch %d on", version, batch.number)
+            self.version, self.model = version, self.registry.serving(version)
+        label = label_by_prices if self.model.features == PRICES else label_by_features
+        featured = with_live_features(materialize(batch.rows), self.memory, batch.tag)
+        return label(featured, self.model).withColumn("model_version", F.lit(version))
 
 
 def scorer_for(spark: SparkSession, home: str, model: DirectionModel, to_console: bool = False) -> Scorer:

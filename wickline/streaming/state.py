@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.keys import with_keys
-from wickline.operators.lookups import near_times
 from wickline.operators.series import advancing, last_rows
 from wickline.sources.scratch import materialize
 from wickline.sources.table import Table
@@ -21,31 +19,40 @@ from wickline.sources.table import Table
 _BEFORE_ANY_ARRIVAL = -(2**63)
 
 
+def arrival_order(rows: DataFrame, row_id: str) -> Column:
+    """One number that orders rows by `arrived_ms`, where their source gives that, and then by their id."""
+    if "arrived_ms" not in rows.columns:
+        return F.col(row_id)
+    return F.expr(f"cast(greatest(arrived_ms, 0) as decimal(16, 0)) * {2**64} + {row_id}")
+
+
 class SeriesMemory:
-    """The last `depth` accepted rows of each symbol, kept without expiry.
+    """The last `depth` accepted rows of each symbol, kept without expiry in a table with one row per symbol.
 
-    A row is accepted if its time exceeds that of all its symbol's rows with a lower `arrival`. Late rows, further
+    A row is accepted if its time exceeds that of all its symbol's rows that arrived earlier. Late rows, further
     samples of a candle and replays aren't accepted and change nothing.
     """
 
-    def __init__(self, table: Table, depth: int, arrival: str):
+    def __init__(self, table: Table, depth: int, row_id: str):
         self.table = table
         self.depth = depth
-        self.arrival = arrival
+        self.row_id = row_id
 
     def extend(self, rows: DataFrame, tag: str) -> DataFrame:
         """For the batch's symbols, the remembered rows followed by the accepted ones, which have `is_new`.
 
-        The memory moves on. The rows of other symbols are carried over as they are.
+        `turn` orders them by arrival. The memory moves on; only the symbols with an accepted row are written.
         """
-        remembered = self.table.read(before=tag)
-        new = rows.select(*remembered.columns, F.lit(True).alias("is_new"), F.col(self.arrival).alias("_turn"))
-        old = remembered.join(rows.select("symbol").distinct(), "symbol", "left_semi").withColumns(
-            {"is_new": F.lit(False), "_turn": F.lit(_BEFORE_ANY_ARRIVAL)}
-        )
-        series = materialize(advancing(new.unionByName(old), "_turn").drop("_turn"))
-        idle = remembered.join(series.select("symbol").distinct(), "symbol", "left_anti")
-        self.table.replace(last_rows(series.drop("is_new"), self.depth).unionByName(idle), tag)
+        fields = self.table.schema["recent"].dataType.elementType.names
+        turn = arrival_order(rows, self.row_id).alias("turn")
+        arrived = rows.select("symbol", *fields, F.lit(True).alias("is_new"), turn)
+        if self.table.exists(before=tag):
+            remembered = self.table.look_up(rows.select("symbol").distinct(), before=tag)
+            first = F.lit(False).alias("is_new"), F.lit(_BEFORE_ANY_ARRIVAL).alias("turn")
+            arrived = arrived.unionByName(remembered.select("symbol", F.inline("recent"), *first))
+        series = materialize(advancing(arrived, "turn"))
+        recent = F.collect_list(F.struct(*fields)).alias("recent"), F.bool_or("is_new").alias("has_moved")
+        self.table.upsert(last_rows(series, self.depth).groupBy("symbol").agg(*recent).where("has_moved"), tag)
         return series
 
 
@@ -57,7 +64,5 @@ def merge_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame],
     if not table.exists(before=tag):
         return table.upsert(partial, tag)
     partial = materialize(partial)
-    stored = table.read(before=tag).select(partial.columns)
-    if table.time:
-        stored = stored.where(near_times(table.time, partial, table.time))
-    return table.upsert(combine(with_keys(stored, partial, table.keys).unionByName(partial)), tag)
+    stored = table.look_up(partial, before=tag).select(partial.columns)
+    return table.upsert(combine(stored.unionByName(partial)), tag)
