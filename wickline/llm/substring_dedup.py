@@ -27,16 +27,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import covered, is_repeated, mix, offsets_of, owners, run_offsets, segment_sums
-from wickline.llm.tables import identified_texts, one_row_per_id, release_shuffles, spare_name
-from wickline.llm.tasks import Columns, map_partitions, map_portions, with_computed
+from wickline.llm.arrays import covered, is_repeated, mix, offsets_of, owners, portions, run_offsets, segment_sums
+from wickline.llm.tables import identified_texts, one_row_per_id, release_shuffles, spare_name, store
+from wickline.llm.tasks import Columns, in_portions, map_partitions, map_portions, with_computed
 from wickline.llm.text import Words, binary_array, flat_bytes, gram_hashes, list_array
 from wickline.session import shuffle_tasks
 from wickline.sources.scratch import materialize
 
 MAX_HOT_MINIMISERS = 2_000_000
 
-_PORTION_BYTES = 2 * 2**20
+# Strings are gathered up to this size before they are parcelled, since larger parcels compress better.
+_OUTBOX_BYTES = 48 * 2**20
+_STRINGS_AT_ONCE = 50_000
 # Fewer sampled windows than this say nothing about a minimiser's load.
 _LEAST_EVIDENCE = 8
 
@@ -73,7 +75,7 @@ class _Strings(NamedTuple):
         numbers = np.stack([self.doc_id, self.position, self.n_windows, np.diff(bounds)], axis=1).astype("<i8")
         # Like bytes of the numbers side by side are mostly zeros and repeats, which compress to almost nothing.
         planes = numbers.view(np.uint8).T
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor().compress
         parcels = []
         for start, stop in pairwise(offsets):
             head = compress(planes[:, start:stop].tobytes())
@@ -164,8 +166,8 @@ def _plan_buckets(texts: DataFrame, windows: Windows, tasks: int) -> tuple[int,
     return n_buckets, np.sort(hot.toArrow()["minimiser"].to_numpy().view(np.uint64))
 
 
-def _send(windows: Windows, n_buckets: int, hot: np.ndarray, doc_ids: pa.Array, texts: pa.Array) -> Iterator[Columns]:
-    """A parcel of super-k-mers for each bucket."""
+def _route(windows: Windows, hot: np.ndarray, doc_ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, _Strings]:
+    """The super-k-mers of some texts, and for each the hash that decides its bucket."""
     batch = _WindowBatch(windows.words, doc_ids.to_numpy(), 0, texts)
     copied = batch.copies()
     route = batch.minimisers(windows.minimiser_words)
@@ -173,10 +175,32 @@ def _send(windows: Windows, n_buckets: int, hot: np.ndarray, doc_ids: pa.Array,
         route = np.where(hot.take(np.searchsorted(hot, route), mode="clip") == route, batch.hashes, route)
     route[copied] = batch.doc_id[copied]
     first, n_windows = batch.runs(route, copied)
-    bucket = (mix(route[first]) % n_buckets).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    offsets = run_offsets(bucket[order])
-    yield bucket[order[offsets[:-1]]], batch.strings(first[order], n_windows[order], copied).parcels(offsets)
+    return mix(route[first]), batch.strings(first, n_windows, copied)
+
+
+def _parcel_out(outbox: list[pa.RecordBatch]) -> Iterator[Columns]:
+    """Empty the outbox into a parcel for each bucket."""
+    rows = pa.concat_batches(outbox)
+    outbox.clear()
+    order = np.argsort(rows["bucket"].to_numpy(), kind="stable")
+    offsets = run_offsets(rows["bucket"].to_numpy()[order])
+    for part in portions(np.diff(offsets), _STRINGS_AT_ONCE):
+        bounds = offsets[part.start : part.stop + 1]
+        bucket, *numbers, text = rows.take(order[bounds[0] : bounds[-1]]).columns
+        strings = _Strings(*(column.to_numpy() for column in numbers), text)
+        yield bucket.take(bounds[:-1] - bounds[0]), strings.parcels(bounds - bounds[0])
+
+
+def _send(windows: Windows, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    outbox, size = [], 0
+    for columns in (portion for batch in batches for portion in in_portions(batch.columns)):
+        route, strings = _route(windows, hot, *columns)
+        outbox.append(pa.record_batch({"bucket": (route % n_buckets).astype(np.int32), **strings._asdict()}))
+        if (size := size + outbox[-1].nbytes) >= _OUTBOX_BYTES:
+            yield from _parcel_out(outbox)
+            size = 0
+    if outbox:
+        yield from _parcel_out(outbox)
 
 
 def _judge_bucket(windows: Windows, parcels: Iterator[bytes]) -> Iterator[Columns]:
@@ -218,11 +242,11 @@ def _copied_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """`doc_id`, `start` and `end` of spans of words, which may overlap, that cover all copied windows."""
     tasks = shuffle_tasks(texts.sparkSession)
     send = partial(_send, windows, *_plan_buckets(texts, windows, tasks))
-    parcels = map_portions(texts, send, "bucket int, parcel binary", _PORTION_BYTES)
+    parcels = map_partitions(texts, send, "bucket int, parcel binary")
     buckets = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    spans = materialize(map_partitions(buckets, partial(_judge_buckets, windows), "doc_id long, start int, end int"))
+    spans = store(map_partitions(buckets, partial(_judge_buckets, windows), "doc_id long, start int, end int"))
     release_shuffles(texts.sparkSession)
-    return spans
+    return spans.rows
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> Columns:

@@ -47,7 +47,8 @@ def _ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def _portions(columns: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
+def in_portions(columns: Sequence[pa.Array], limit: int = PORTION_BYTES) -> Iterator[list[pa.Array]]:
+    """The columns in slices of about `limit` bytes. A larger row comes alone."""
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
         if pa.types.is_list(column.type):
@@ -80,7 +81,7 @@ def map_portions(
 
     def each_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for columns in _portions(batch.columns, portion_bytes):
+            for columns in in_portions(batch.columns, portion_bytes):
                 yield from function(*columns)
 
     return map_partitions(rows, each_portion, returns)
@@ -99,7 +100,7 @@ def with_computed(
     schema = to_arrow_schema(struct)
 
     def compute(*columns: pa.Array) -> pa.Array:
-        parts = [_as_batch(function(*part), schema).to_struct_array() for part in _portions(columns, portion_bytes)]
+        parts = [_as_batch(function(*part), schema).to_struct_array() for part in in_portions(columns, portion_bytes)]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # Unless it is marked like this, Catalyst copies the call into every filter on its result.
