@@ -33,16 +33,18 @@ class WordGrams:
     """The features of a lower-cased text, whose words end at ASCII characters other than letters and digits.
 
     Words count whole and cut to stems of `stem_bytes`, which lets a word's forms share evidence. There are n-grams of
-    the lengths in `grams`, and skip-grams: pairs with as many words between them as `skips` lists. These far outnumber
-    the words and are mostly accidental, so they have only the value `phrase_value`. Beyond `short_words`, all values
-    fall with the text's length to the power `length_power`, or chance hits would add up in a long text.
+    the lengths in `grams`, and skip-grams: pairs with as many words between them as `skips` lists.
+
+    A feature's value is the root of its count. Phrases far outnumber words and are mostly accidental, so theirs is
+    scaled by `phrase_value`. Beyond `short_words`, all values fall with the text's length to the power `length_power`,
+    or chance hits would add up in a long text.
     """
 
     grams: tuple[int, ...] = (2,)
     skips: tuple[int, ...] = (1, 2)
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     phrase_value: float = 0.25
-    short_words: int = 100
+    short_words: int = 600
     length_power: float = 0.5
     hash_bits: int = 22
 
@@ -72,7 +74,7 @@ class WordGrams:
         runs = run_offsets(keys)
         text, coordinates = np.divmod(keys[runs[:-1]], 2**self.hash_bits)
         damping = (1 + words.counts / self.short_words) ** -self.length_power
-        values = np.where(coordinates & 1, self.phrase_value, 1.0) * damping[text]
+        values = np.where(coordinates & 1, self.phrase_value, 1.0) * np.sqrt(np.diff(runs)) * damping[text]
         return coordinates, values, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
@@ -81,8 +83,8 @@ class Ftrl:
     """A coordinate's rate is `alpha` / (`beta` + the root of its squared gradients so far)."""
 
     alpha: float = 1.0
-    beta: float = 0.5
-    l1: float = 2.0
+    beta: float = 0.2
+    l1: float = 5.0
     l2: float = 0.1
     passes: int = 3
     least_updates: int = 6_000
