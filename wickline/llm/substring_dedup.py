@@ -242,7 +242,8 @@ def _copied_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """`doc_id`, `start` and `end` of spans of words, which may overlap, that cover all copied windows."""
     tasks = shuffle_tasks(texts.sparkSession)
     send = partial(_send, windows, *_plan_buckets(texts, windows, tasks))
-    parcels = map_partitions(texts, send, "bucket int, parcel binary")
+    # Which copies a sender notices depends on the order of its rows, and a task that is run again must send the same.
+    parcels = map_partitions(texts.sortWithinPartitions("doc_id"), send, "bucket int, parcel binary")
     buckets = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
     spans = store(map_partitions(buckets, partial(_judge_buckets, windows), "doc_id long, start int, end int"))
     release_shuffles(texts.sparkSession)
