@@ -136,13 +136,17 @@ def _group_documents(docs: DataFrame, minhash: MinHash, block_size: int) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(with_computed(texts, minhash.sketch, ["text"], SKETCH).drop("text"))
     comparable = sketches.where("doc_id is not null and n_shingles > 0")
-    alike = sharing(comparable.select("doc_id", "digest"), "digest", F.min("doc_id").alias("original"))
-    copies = store(alike.where("doc_id != original").select("doc_id", "original"))
+    sets = comparable.select("doc_id", "digest")
+    shared_sets = store(group_totals(sets, "digest", F.min("doc_id").alias("first_id")).where("size > 1"))
+    copies = store(attach_totals(sets, shared_sets, "digest").where("doc_id != first_id").select("doc_id", "digest"))
     originals = comparable.join(copies.as_lookup(), "doc_id", "anti")
     components = _Linker(identified_texts(docs), originals, minhash, block_size).components()
 
-    alone = sketches.selectExpr("doc_id", "n_shingles", "doc_id as component_id")
-    grouped = _relabel(_relabel(alone, "component_id", copies), "component_id", components)
+    # Copies get their component through their set's totals, since a huge group would be one key in a plain join.
+    placed_sets = shared_sets._replace(rows=_relabel(shared_sets.rows, "first_id", components))
+    placed_copies = attach_totals(copies.rows, placed_sets, "digest").select("doc_id", "first_id")
+    members = Stored(components.rows.union(placed_copies), components.size + copies.size)
+    grouped = _relabel(sketches.selectExpr("doc_id", "n_shingles", "doc_id as component_id"), "component_id", members)
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id as kept")
 
 
