@@ -10,7 +10,7 @@ from tests.building import kline, pages
 from tests.comparing import assert_same_rows
 from wickline.jobs.crawl import crawl_symbols, crawl_to_histories
 from wickline.operators.klines import crawled_candles
-from wickline.sources import history_folder, stores
+from wickline.sources import history_csv, history_folder, stores
 from wickline.sources.history_csv import HistoryLoader, NoValidHistoryError
 from wickline.sources.history_folder import read_histories, write_histories
 
@@ -78,6 +78,20 @@ def test_lines_are_not_shuffled_and_a_symbol_cut_by_a_line_break_is_null(spark,
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("most_listed", [0, 1])
+def test_a_list_of_files_too_long_to_broadcast_gives_the_same_rows(spark, folder, monkeypatch, capsys, most_listed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(history_csv, "is_small", lambda listed: listed.count() <= most_listed)
+    for name in ("A_1m.csv", "B %_1m.csv", "notes.txt"):
+        (folder / name).write_text(f"{HEADER}\n7,1,2,3,4,5\n")
+    (folder / "C_1m.csv").write_text("close,volume,timestamp,low,high,open\n4,5,7,3,2,1\n")
+    candles = HistoryLoader(session, str(folder)).candles().select("file_name", "timestamp_ms", "close")
+    assert_same_rows(candles, [(name, 7, 4.0) for name in ("A_1m.csv", "B %_1m.csv", "C_1m.csv")])
+    candles.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (most_listed == 0)
+
+
 def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_path):
     (folder / "notes.txt").write_text(HEADER)
     for path in (folder, folder / "missing"):

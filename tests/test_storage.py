@@ -91,7 +91,7 @@ def test_nothing_that_a_batch_lists_grows_with_the_batches_before_it(spark, tabl
     table.retain = 2
     for batch in range(24):
         table.append(frame(("a", batch)), f"batch_{batch}")
-    assert len(list_names(spark, table.path)) <= 8 and len(list_names(spark, f"{table.path}/_head")) <= 8
+    assert len(list_names(spark, table.path)) <= 3 * 4 and len(list_names(spark, f"{table.path}/_head")) <= 8
     assert_same_rows(table.read(), [("a", batch) for batch in range(24)])
 
 

@@ -188,11 +188,16 @@ class Table:
         if not size and kind != "replace":
             draft.remove()
             return 0
-        if kind != "replace" and len(head.commits) >= MAX_COMMITS:
+        in_use, is_crowded = head.folders(), sum(commit.rows < SETTLED_ROWS for commit in head.commits) >= MAX_COMMITS
+        if is_crowded and kind != "replace":
             head = self._merge(head)
         commit = _Commit(f"commit={head.number + 1:010d}-{kind}", kind, size)
         planned = head._replace(commits=[commit] if kind == "replace" else [*head.commits, commit])
-        self._publish(draft, head, planned._replace(tag=tag, before_tag=head.commits) if tag else planned)
+        head = self._publish(draft, head, planned._replace(tag=tag, before_tag=head.commits) if tag else planned)
+        if is_crowded or kind == "replace":
+            # What this write supersedes stays for its readers. What was superseded before has had its time.
+            for superseded in self._removable.keys() - in_use - head.folders():
+                self._removable.pop(superseded).remove()
         return size
 
     def _merge(self, head: _Head) -> _Head:
@@ -229,7 +234,4 @@ class Table:
             if len(self._retained) > self.retain:
                 oldest = next(iter(self._retained))
                 self._removable[oldest] = self._retained.pop(oldest)
-        # What the previous head named stays for its readers. What was superseded before has had its time.
-        for superseded in self._removable.keys() - previous.folders() - planned.folders():
-            self._removable.pop(superseded).remove()
         return planned
