@@ -10,7 +10,9 @@ partitioning, batches or retries.
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,6 +33,8 @@ ALPHA = 0.2
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
 _DEAD_END, _ROOT = 0, 1
+# All words of a batch advance together, a byte at a time. That would be slow for the rare very long one.
+_LONG_WORD_BYTES = 128
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
@@ -115,10 +119,14 @@ class PieceLattice:
         Word w has the places from offsets[w] + w, which is before its first byte.
         """
         sizes = np.diff(offsets)
-        by_size = np.argsort(-sizes, kind="stable")
-        n_words = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         steps_back, weights = self._sizes[self._chains], log_weights[self._chains]
         forward = np.zeros(offsets[-1] + len(sizes))
+        for word in np.flatnonzero(sizes > _LONG_WORD_BYTES):
+            start, end = offsets[word : word + 2]
+            forward[start + word : end + word + 1] = self._filter_one(longest[start:end], log_weights)
+            sizes[word] = 0
+        by_size = np.argsort(-sizes, kind="stable")
+        n_words = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         first_byte = offsets[by_size]
         for depth, count in enumerate(n_words):
             at = first_byte[:count] + depth
@@ -129,6 +137,19 @@ class PieceLattice:
             forward[place] = np.logaddexp.reduceat(paths, np.cumsum(n_edges) - n_edges)
         return forward
 
+    def _filter_one(self, longest: np.ndarray, log_weights: np.ndarray) -> list[float]:
+        """`_filter_forward` for a single long word."""
+        edges = {}
+        for piece in np.unique(longest).tolist():
+            chain = self._chains[self._chain_starts[piece] : self._chain_starts[piece + 1]]
+            edges[piece] = list(zip(self._sizes[chain].tolist(), log_weights[chain].tolist(), strict=True))
+        forward = [0.0]
+        for piece in longest.tolist():
+            paths = [forward[-size] + weight for size, weight in edges[piece]]
+            best = max(paths)
+            forward.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+        return forward
+
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.Array:
         """For each text the ids of one segmentation, drawn in proportion to its probability to the power `alpha`."""
         framed = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", self._prefix)
@@ -146,20 +167,36 @@ class PieceLattice:
         word = numbered.indices.to_numpy().astype(np.int64)
         per_text = np.diff(np.searchsorted(bounds, text_offsets))
         stream = np.repeat(mix(seeds) - text_offsets[:-1].view(np.uint64) * GOLDEN, per_text)
-        end, left, word_end = bounds[1:], np.diff(bounds), word_offsets[word + 1]
-        ending_at = np.full(len(data), _NO_PIECE, np.int32)
-        while len(end):
-            chance = (mix(stream + end.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53
-            piece = self._draw(longest[word_end - 1], word_end + word, chance, forward, log_weights)
-            ending_at[end - 1] = piece
-            size = self._sizes[piece]
-            alive = np.flatnonzero(left > size)
-            end, left, word_end = ((counter - size)[alive] for counter in (end, left, word_end))
-            word, stream = word[alive], stream[alive]
+
+        def draw(occurrence: np.ndarray, left: np.ndarray) -> np.ndarray:
+            """The last piece of the first `left` bytes of these occurrences of words."""
+            chance = mix(stream[occurrence] + (bounds[occurrence] + left).view(np.uint64) * GOLDEN)
+            end = word_offsets[word[occurrence]] + left
+            return self._draw(longest[end - 1], end + word[occurrence], (chance >> 11) * 2.0**-53, forward, log_weights)
+
+        ending_at = self._sample_backward(bounds, draw)
         is_end = ending_at != _NO_PIECE
         ids = list_array(ending_at[is_end], offsets_of(segment_sums(is_end, text_offsets)))
         return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
 
+    def _sample_backward(self, bounds: np.ndarray, draw: Callable[..., np.ndarray]) -> np.ndarray:
+        """For each byte, the sampled piece that ends with it, if any."""
+        ending_at, sizes = np.full(bounds[-1], _NO_PIECE, np.int32), np.diff(bounds)
+        occurrence = np.flatnonzero(sizes <= _LONG_WORD_BYTES)
+        left = sizes[occurrence]
+        while len(occurrence):
+            ending_at[bounds[occurrence] + left - 1] = piece = draw(occurrence, left)
+            left = left - self._sizes[piece]
+            occurrence, left = occurrence[left > 0], left[left > 0]
+        # In a long word, a piece is drawn for every place at once, and the path then follows those that it meets.
+        for long in np.flatnonzero(sizes > _LONG_WORD_BYTES):
+            left = sizes[long]
+            pieces = draw(np.full(left, long), np.arange(1, left + 1))
+            while left:
+                ending_at[bounds[long] + left - 1] = piece = pieces[left - 1]
+                left -= self._sizes[piece]
+        return ending_at
+
     def _draw(
         self, longest: np.ndarray, place: np.ndarray, chance: np.ndarray, forward: np.ndarray, log_weights: np.ndarray
     ) -> np.ndarray:
