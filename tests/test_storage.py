@@ -68,7 +68,7 @@ def test_many_upserts_are_merged_without_rewriting_the_old_rows(table, frame, mo
         table.upsert(frame(("a", amount), (f"only {amount}", 0)), f"batch_{amount}")
 
     folders = {Path(name).parent.name for name in table.read().inputFiles()}
-    assert len(folders) <= 4 and "commit=0000000001-replace" in folders
+    assert len(folders) <= 4 and "commit=0000000001-102-replace" in folders
     assert_same_rows(table.read(), [("a", 8), *untouched, *[(f"only {amount}", 0) for amount in range(1, 9)]])
     assert table.upsert(frame(("a", 99)), "batch_8") == 0
     assert_same_rows(table.read(before="batch_8").where("name = 'a'"), [("a", 7)])
@@ -130,7 +130,7 @@ def test_replacing_keeps_the_previous_version_and_never_removes_what_others_wrot
         previous = table.read()
         table.replace(previous.withColumn("amount", F.lit(amount)))
         assert_same_rows(previous, [("earlier run", amount - 1)])
-    kept = [f"commit=000000000{number}-replace" for number in (1, 4, 5)]
+    kept = [f"commit=000000000{number}-1-replace" for number in (1, 4, 5)]
     assert list_names(spark, table.path) == ["_head", *kept, "notes.txt"]
 
 

@@ -1,7 +1,7 @@
 """Parquet output that readers never see half written and that a repeated write doesn't double.
 
-Each write goes to a hidden folder, which is then renamed to `commit=<number>-<kind>`. A small head record lists the
-commits in force, and merging keeps them few, so neither reading nor writing looks at the table's past. Like a
+Each write goes to a hidden folder, which is then renamed to `commit=<number>-<rows>-<kind>`. A small head record lists
+the commits in force, and merging keeps them few, so neither reading nor writing looks at the table's past. Like a
 streaming checkpoint, this asks for a file system with atomic renames and for one writer at a time.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,34 +22,22 @@ from wickline.operators.lookups import ALL_TIME, Span, spans_near, within
 from wickline.sources.files import Journal, OwnFolder, exists
 from wickline.sources.scratch import small_frame
 
-# Beyond this many commits the newer ones are merged, which keeps reading the table cheap.
-MAX_COMMITS = 30
-# A commit of this many rows isn't merged again, which bounds the work of a merge.
-SETTLED_ROWS = 50_000_000
+# Beyond so many small commits the newer ones are merged. One that has settled isn't, which bounds the work of a merge.
+MAX_COMMITS, SETTLED_ROWS = 30, 50_000_000
 
-_DELETED = "_deleted"
-_DAY = "day_no"
-
-
-class _Commit(NamedTuple):
-    folder: str
-    kind: str
-    rows: int
+_DELETED, _DAY = "_deleted", "day_no"
 
 
 class _Head(NamedTuple):
-    number: int = 0
-    commits: Sequence[_Commit] = ()
-    # The last tag written under, and the commits as that write found them.
+    """The commits in force, the last tag written under, and the commits as that write found them."""
+
+    commits: Sequence[str] = ()
     tag: str = ""
-    before_tag: Sequence[_Commit] = ()
+    before_tag: Sequence[str] = ()
 
-    @classmethod
-    def parse(cls, number: int, commits: list, tag: str, before_tag: list) -> _Head:
-        return cls(number, [*map(_Commit._make, commits)], tag, [*map(_Commit._make, before_tag)])
 
-    def folders(self) -> set[str]:
-        return {commit.folder for commit in (*self.commits, *self.before_tag)}
+def _number(commit: str) -> int:
+    return int(commit.removeprefix("commit=").split("-")[0])
 
 
 @dataclass(frozen=True)
@@ -77,8 +66,8 @@ class Table:
     `before=tag` reads the table as that write found it. A job that uses both can repeat its last step from any point
     of failure, however many tables it changes.
 
-    An append's own files stay for `stream` after its rows have been merged. With `retain`, only the last so many
-    appends of this writer stay, and a stream must not fall further behind than that.
+    An append's own files stay for `stream` after its rows have been merged. With `retain`, this writer's stay only
+    for so many commits, and a stream must not fall further behind than that.
     """
 
     def __init__(self, spark: SparkSession, path: str, store: Store, retain: int | None = None):
@@ -90,9 +79,7 @@ class Table:
         self.partition_by = list(store.partition_by)
         self.retain = retain
         self._heads = Journal(spark, f"{self.path}/_head")
-        # The commits that this object wrote and may remove once they are no longer in force, and those it will.
-        self._removable: dict[str, OwnFolder] = {}
-        self._retained: dict[str, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been written."""
@@ -105,7 +92,7 @@ class Table:
     def read(self, before: str | None = None, during: Sequence[Span] = ALL_TIME) -> DataFrame:
         """The current rows, or those of some spans of time. Later writes don't change the returned DataFrame."""
         commits = self._commits(before)
-        base = [commit for place, commit in enumerate(commits) if commit.kind != "upsert" or not place]
+        base = [commit for place, commit in enumerate(commits) if not (place and commit.endswith("upsert"))]
         rows = self._live(self._scan(base, during))
         if upserts := commits[len(base) :]:
             changes = self._scan(upserts, during)
@@ -143,24 +130,21 @@ class Table:
 
     def _head(self) -> _Head:
         """A head is recorded ahead of its commit's rename, and counts only once that has happened."""
-        record = self._heads.load()
-        if record is None:
-            return _Head()
-        planned = _Head.parse(*record["planned"])
-        is_done = exists(self.spark, f"{self.path}/{planned.commits[-1].folder}")
-        return planned if is_done else _Head.parse(*record["previous"])
-
-    def _commits(self, before: str | None = None) -> Sequence[_Commit]:
+        heads = (_Head(*head) for head in (self._heads.load() or {}).get("newest_first", ()))
+        done = (head for head in heads if head.commits and exists(self.spark, f"{self.path}/{head.commits[-1]}"))
+        return next(done, _Head())
+
+    def _commits(self, before: str | None = None) -> Sequence[str]:
         head = self._head()
         return head.before_tag if before and before == head.tag else head.commits
 
-    def _scan(self, commits: Sequence[_Commit], during: Sequence[Span] = ALL_TIME) -> DataFrame:
+    def _scan(self, commits: Sequence[str], during: Sequence[Span] = ALL_TIME) -> DataFrame:
         day = [StructField(_DAY, LongType())] if self.time else []
         schema = StructType([*self.schema, StructField(_DELETED, BooleanType()), *day]).add("commit", "string")
         if not commits:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        rows = reader.parquet(*[f"{self.path}/{commit}" for commit in commits])
         if not self.time:
             return rows
         return rows.where(within(during, self.time) & within([span.in_days() for span in during], _DAY))
@@ -181,41 +165,35 @@ class Table:
         return daily.sortWithinPartitions(*self.partition_by, _DAY, self.time)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> int:
-        head = self._head()
+        found = head = self._head()
         if tag and tag == head.tag:
             return 0
         draft, size = self._draft(rows)
         if not size and kind != "replace":
             draft.remove()
             return 0
-        in_use, is_crowded = head.folders(), sum(commit.rows < SETTLED_ROWS for commit in head.commits) >= MAX_COMMITS
-        if is_crowded and kind != "replace":
-            head = self._merge(head)
-        commit = _Commit(f"commit={head.number + 1:010d}-{kind}", kind, size)
-        planned = head._replace(commits=[commit] if kind == "replace" else [*head.commits, commit])
-        head = self._publish(draft, head, planned._replace(tag=tag, before_tag=head.commits) if tag else planned)
-        if is_crowded or kind == "replace":
+        head = head if kind == "replace" else self._merge(head)
+        tagged = _Head(head.commits, tag, head.commits) if tag else head
+        final = self._publish(draft, size, kind, head, tagged._replace(commits=()) if kind == "replace" else tagged)
+        if head != found or kind == "replace":
             # What this write supersedes stays for its readers. What was superseded before has had its time.
-            for superseded in self._removable.keys() - in_use - head.folders():
-                self._removable.pop(superseded).remove()
+            for commit in self._written.keys() - {*found.commits, *final.commits, *final.before_tag}:
+                age = _number(final.commits[-1]) - _number(commit)
+                if not commit.endswith("append") or (self.retain is not None and age > self.retain):
+                    self._written.pop(commit).remove()
         return size
 
     def _merge(self, head: _Head) -> _Head:
         """Merge from the oldest commit that the later ones together outweigh, so that a row is seldom rewritten."""
-        first, later_rows = len(head.commits), 0
-        for place, commit in reversed(list(enumerate(head.commits))):
-            if commit.rows >= SETTLED_ROWS:
-                break
-            if commit.rows <= later_rows or place == len(head.commits) - 2:
-                first = place
-            later_rows += commit.rows
-        if len(merged := head.commits[first:]) < 2:
+        sizes = (int(commit.split("-")[1]) for commit in reversed(head.commits))
+        small = list(takewhile(lambda size: size < SETTLED_ROWS, sizes))
+        if len(small) < MAX_COMMITS:
             return head
-        kind, rows = merged[-1].kind, self._scan(merged)
+        count = max([2, *(place + 1 for place, size in enumerate(small) if size <= sum(small[:place]))])
+        kind, rows = "upsert" if head.commits[-1].endswith("upsert") else "merged", self._scan(head.commits[-count:])
         rows = self._newest(rows) if kind == "upsert" else rows.hint("rebalance", *self.partition_by)
         draft, size = self._draft(self._conform(rows, F.col(_DELETED)))
-        commit = _Commit(f"commit={head.number + 1:010d}-merged", kind, size)
-        return self._publish(draft, head, head._replace(commits=[*head.commits[:first], commit]))
+        return self._publish(draft, size, kind, head, head._replace(commits=head.commits[:-count]))
 
     def _draft(self, rows: DataFrame) -> tuple[OwnFolder, int]:
         draft, size = OwnFolder(self.spark, self.path, "_draft"), Observation()
@@ -223,15 +201,10 @@ class Table:
         writer.partitionBy(*self.partition_by, *([_DAY] if self.time else [])).parquet(draft.path)
         return draft, size.get["rows"]
 
-    def _publish(self, draft: OwnFolder, previous: _Head, planned: _Head) -> _Head:
-        planned, folder = planned._replace(number=previous.number + 1), planned.commits[-1].folder
-        self._heads.save({"planned": planned, "previous": previous})
-        draft.publish_as(f"{self.path}/{folder}")
-        if not folder.endswith("-append"):
-            self._removable[folder] = draft
-        elif self.retain is not None:
-            self._retained[folder] = draft
-            if len(self._retained) > self.retain:
-                oldest = next(iter(self._retained))
-                self._removable[oldest] = self._retained.pop(oldest)
-        return planned
+    def _publish(self, draft: OwnFolder, size: int, kind: str, previous: _Head, remaining: _Head) -> _Head:
+        commit = f"commit={max(map(_number, previous.commits), default=0) + 1:010d}-{size}-{kind}"
+        head = remaining._replace(commits=[*remaining.commits, commit])
+        self._heads.save({"newest_first": [head, previous]})
+        draft.publish_as(f"{self.path}/{commit}")
+        self._written[commit] = draft
+        return head

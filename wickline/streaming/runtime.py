@@ -43,7 +43,7 @@ class StreamJob:
         return self._tables[-1]
 
     def retaining(self, batches: int | None) -> Self:
-        """Keep only the last so many batches for the streams that read this job's tables. All rows stay readable.
+        """Keep only about so many batches for the streams that read this job's tables. All rows stay readable.
 
         Spark's file source lists all retained batches at every trigger, so an endless job should set this.
         """
