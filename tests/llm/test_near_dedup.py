@@ -5,10 +5,11 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, corpus, in_id_order, prose, rows_frame, with_clashes, words
 from wickline.llm.components import connected_components
-from wickline.llm.minhash import MinHash, Sketches, propose_links
+from wickline.llm.minhash import MinHash, Sketches, passing, propose_links, settle_links
 from wickline.llm.near_dedup import drop_near_duplicates, near_duplicates
 from wickline.sources.scratch import small_frame
 
@@ -76,14 +77,14 @@ def test_odd_short_and_long_texts_and_a_tie_with_the_threshold(spark):
     tie = ["a b c d e f g h", "A B C D E F G", "b c d e f g"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *tie, "a b", "A\tB", "a b c", "Ä b", "ä b"]
     texts += variants(random.Random(10), 50_000, 3, 900)
-    result = near_duplicates(corpus(spark, texts))
+    result = near_duplicates(corpus(spark, texts), block_size=8)
     assert in_id_order(result, "n_shingles", "component_id", "kept") == brute_force(texts)
 
 
 def test_sketches_rule_out_most_pairs_but_no_similar_one():
     texts = variants(random.Random(11), 130, 150, 4)
     texts += [text[:-30] for text in texts[:50]]
-    left, right = Sketches(MinHash(), sketched(texts)).plausible(*np.triu_indices(len(texts), 1))
+    left, right = passing(Sketches(MinHash(), sketched(texts)).tests, *np.triu_indices(len(texts), 1))
     similar = similar_pairs(texts)
     assert set(similar) <= set(zip(left, right, strict=True)) and len(left) < 1.5 * len(similar)
 
@@ -96,13 +97,25 @@ def test_signatures_estimate_the_similarity():
     assert abs((one == other).mean() - 0.75**4) < 0.02
 
 
-def test_a_block_of_near_copies_proposes_a_tree_and_not_all_pairs():
-    base, ids, zeros = prose(random.Random(13), 200), np.arange(300), np.zeros(300, int)
-    tile = dict.fromkeys(("bucket", "low_block", "high_block", "block"), zeros) | {"doc_id": ids, "component": ids}
-    ((low, _),) = propose_links(MinHash(), True, iter([sketched([f"{base} {n}" for n in ids], **tile)]))
+@pytest.mark.parametrize("link", [propose_links, settle_links])
+def test_a_block_of_near_copies_gives_a_tree_and_not_all_pairs(link):
+    texts, ids, zeros = [prose(random.Random(13), 200)] * 300, np.arange(300), np.zeros(300, int)
+    tile = dict.fromkeys(("low_block", "high_block", "block"), zeros) | {"doc_id": ids, "component": ids}
+    first_bucket = zeros + sketched(texts)["buckets"][0][0].as_py()
+    ((low, _),) = link(MinHash(), iter([sketched(texts, bucket=first_bucket, text=texts, **tile)]))
     assert len(low) == 299
 
 
+def test_the_few_true_links_in_a_family_just_below_the_threshold_are_all_found(spark):
+    rng = random.Random(27)
+    passage, tails = prose(rng, 174), [prose(rng, 29) for _ in range(200)]
+    texts = [f"{passage} {tail}" for tail in tails]
+    texts += [f"{passage} {' '.join(tail.split()[:2])} {prose(rng, 27)}" for tail in tails[-20:]]
+    expected = brute_force(texts)
+    assert 20 <= sum(not kept for *_, kept in expected) < 40
+    assert in_id_order(near_duplicates(corpus(spark, texts)), "n_shingles", "component_id", "kept") == expected
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     docs = with_clashes(rows_frame(spark, [(-1, "a b"), (-1, "a b"), (2, "A  b"), (None, "a b")]), "kept", "bucket")
     assert in_id_order(near_duplicates(docs), "component_id", "kept") == [(-1, True), (-1, False), (None, True)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -17,6 +17,12 @@ from wickline.llm.tasks import Columns
 from wickline.llm.text import Words, binary_array, flat_bytes, gram_hashes, list_array
 
 SKETCH = "n_shingles long, digest binary, buckets array<long>, signature binary, parity binary"
+# A tile is one block of a bucket's members, or two blocks that are compared with each other.
+TILE = ("bucket", "low_block", "high_block")
+TILE_MEMBER = (*TILE, "block", "doc_id", "component")
+
+# Tells for pairs of row numbers which of them pass.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SIGNATURE_MISS_RATE = 1e-8
 _PARITY_BITS_PER_SHINGLE = 4
@@ -115,14 +121,22 @@ class MinHash:
             binary_array(parity, bit_offsets // 8),
         )
 
+    def exact_test(self, texts: pa.Array) -> PairTest:
+        """A test of whether pairs of these texts are similar, by their full sets."""
+        distinct = texts.dictionary_encode()
+        shingles, offsets = self.shingle_sets(distinct.dictionary)
+        sets, sizes, set_no = np.split(shingles, offsets[1:-1]), np.diff(offsets), distinct.indices.to_numpy()
+
+        def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pairs = np.stack([set_no[left], set_no[right]], axis=1)
+            shared = [len(np.intersect1d(sets[one], sets[other], assume_unique=True)) for one, other in pairs]
+            return self.is_similar(np.array(shared), sizes[pairs].sum(axis=1))
+
+        return test
+
     def confirm(self, left: pa.Array, right: pa.Array) -> Columns:
-        """Whether each pair of texts is similar, by their full sets."""
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        shingles, offsets = self.shingle_sets(texts.dictionary)
-        sets = np.split(shingles, offsets[1:-1])
-        pairs = texts.indices.to_numpy().reshape(2, -1).T
-        shared = [len(np.intersect1d(sets[one], sets[other], assume_unique=True)) for one, other in pairs]
-        return [self.is_similar(np.array(shared), np.diff(offsets)[pairs].sum(axis=1))]
+        """Whether each pair of texts is similar."""
+        return [self.exact_test(pa.concat_arrays([left, right]))(*np.arange(2 * len(left)).reshape(2, -1))]
 
 
 class Sketches:
@@ -135,13 +149,10 @@ class Sketches:
         parity, offsets = flat_bytes(batch["parity"])
         self._parity, self._starts, self._widths = parity.view(np.uint64), offsets // 8, np.diff(offsets) // 8
 
-    def plausible(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those pairs of rows that may be similar."""
-        for test in (self._sizes_allow, self._signatures_agree, self._parities_allow):
-            if len(left):
-                passed = test(left, right)
-                left, right = left[passed], right[passed]
-        return left, right
+    @property
+    def tests(self) -> list[PairTest]:
+        """What a similar pair passes, the cheapest first."""
+        return [self._sizes_allow, self._signatures_agree, self._parities_allow]
 
     def _sizes_allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         one, other = self._sizes[left], self._sizes[right]
@@ -167,12 +178,21 @@ class Sketches:
         return self._minhash.is_similar((sizes - segment_sums(np.bitwise_count(differing), offsets)) // 2, sizes)
 
 
+def passing(tests: Sequence[PairTest], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that pass all tests."""
+    for test in tests:
+        if len(left):
+            passed = test(left, right)
+            left, right = left[passed], right[passed]
+    return left, right
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows that are sorted by tile, so that no tile is split between batches, and give the tiles' offsets."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
-        offsets = run_offsets(*(rows[name].to_numpy() for name in ("bucket", "low_block", "high_block")))
+        offsets = run_offsets(*(rows[name].to_numpy() for name in TILE))
         held = [rows.slice(offsets[-2])]
         if offsets[-2]:
             yield rows.slice(0, offsets[-2]), offsets[:-1]
@@ -180,32 +200,64 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rows, np.array([0, len(rows)])
 
 
-def propose_links(minhash: MinHash, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Plausible pairs of documents of different components, from tiles of one block or of two blocks of a bucket.
+def _compare(
+    rows: pa.RecordBatch, offsets: np.ndarray, tests: Sequence[PairTest], merging: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows of a tile that lie in different components and pass the tests.
 
-    If `spanning`, every proposed link is presumed to hold, so a tile gives fewer links than it has components.
+    In each step, the next row of every tile is compared with the rows behind it. With `merging`, a pair that passes
+    unites its components, so a tile gives fewer pairs than it has rows.
     """
+    first, end = offsets[:-1], offsets[1:]
+    low_end = first + segment_sums(rows["block"].to_numpy() == rows["low_block"].to_numpy(), offsets)
+    first_partner = np.where(low_end < end, low_end, first)
+    components = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    group = np.unique(owners(end - first) * len(rows) + components, return_inverse=True)[1]
+    for step in range((low_end - first).max(initial=1)):
+        tiles = np.flatnonzero(first + step < low_end)
+        pivot = first[tiles] + step
+        start = np.maximum(first_partner[tiles], pivot + 1)
+        left, right = np.repeat(pivot, end[tiles] - start), ranges(start, end[tiles] - start)
+        apart = group[left] != group[right]
+        left, right = passing(tests, left[apart], right[apart])
+        if merging and len(left):
+            joined, chosen = np.unique(group[right], return_index=True)
+            left, right = left[chosen], right[chosen]
+            renamed = np.arange(len(rows))
+            renamed[joined] = group[left]
+            group = renamed[group]
+        yield left, right
+
+
+def _spanning_forest(rows: pa.RecordBatch, offsets: np.ndarray, tests: Sequence[PairTest]) -> Columns:
+    """The lower and the higher id of each link."""
+    pairs = np.hstack(list(_compare(rows, offsets, tests, merging=True)))
+    return list(np.sort(rows["doc_id"].to_numpy()[pairs], axis=0))
+
+
+def propose_links(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each tile, a spanning forest of the pairs that the sketches don't rule out."""
+    for rows, offsets in _whole_tiles(batches):
+        yield _spanning_forest(rows, offsets, Sketches(minhash, rows).tests)
+
+
+def doubtful_members(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The members of each tile that are in any pair that the sketches don't rule out."""
+    for rows, offsets in _whole_tiles(batches):
+        doubtful = np.zeros(len(rows), bool)
+        for left, right in _compare(rows, offsets, Sketches(minhash, rows).tests, merging=False):
+            doubtful[left] = doubtful[right] = True
+        yield rows.select(TILE_MEMBER).filter(doubtful).columns
+
+
+def _first_meeting(rows: pa.RecordBatch) -> PairTest:
+    """A test that a pair passes only in the first of the buckets that it shares."""
+    keys, here = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1), rows["bucket"].to_numpy()
+    return lambda left, right: keys[left, (keys[left] == keys[right]).argmax(axis=1)] == here[left]
+
+
+def settle_links(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each tile of members with their texts, a spanning forest of the pairs that are similar."""
     for rows, offsets in _whole_tiles(batches):
-        sketches, doc_ids = Sketches(minhash, rows), rows["doc_id"].to_numpy()
-        first, end = offsets[:-1], offsets[1:]
-        low_end = first + segment_sums(rows["block"].to_numpy() == rows["low_block"].to_numpy(), offsets)
-        first_partner = np.where(low_end < end, low_end, first)
-        components = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
-        group = np.unique(owners(end - first) * len(rows) + components, return_inverse=True)[1]
-        found = []
-        # In each step, the next row of every tile is compared with the rows behind it.
-        for step in range((low_end - first).max()):
-            tiles = np.flatnonzero(first + step < low_end)
-            pivot = first[tiles] + step
-            start = np.maximum(first_partner[tiles], pivot + 1)
-            left, right = np.repeat(pivot, end[tiles] - start), ranges(start, end[tiles] - start)
-            apart = group[left] != group[right]
-            left, right = sketches.plausible(left[apart], right[apart])
-            if spanning and len(left):
-                joined, chosen = np.unique(group[right], return_index=True)
-                left, right = left[chosen], right[chosen]
-                renamed = np.arange(len(rows))
-                renamed[joined] = group[left]
-                group = renamed[group]
-            found.append(np.sort([doc_ids[left], doc_ids[right]], axis=0))
-        yield list(np.hstack(found))
+        tests = [_first_meeting(rows), *Sketches(minhash, rows).tests, minhash.exact_test(rows["text"])]
+        yield _spanning_forest(rows, offsets, tests)

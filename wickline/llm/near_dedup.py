@@ -10,15 +10,15 @@ Components need only enough links to hold together, so a bucket never gives all
    near copies, because every band cuts the group into other blocks.
 2. In buckets of several blocks, documents with too many shingles of their own are excused, which empties the buckets
    that a common passage fills. The blocks are then compared with each other, except within the main component.
-3. If any proposed link was refuted, it may have hidden a true one. So the plausible pairs that still lie in
-   different components are confirmed too.
+3. If any proposed link was refuted, it may have hidden a true one. So the documents that may still be similar to one of
+   another component meet again with their texts, and each pair of blocks gives a forest of confirmed links.
 
 The result is that of confirming every pair that shares a bucket and whose signatures agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import owners
 from wickline.llm.components import connected_components
-from wickline.llm.minhash import SKETCH, MinHash, propose_links
+from wickline.llm.minhash import SKETCH, TILE, TILE_MEMBER, MinHash, doubtful_members, propose_links, settle_links
 from wickline.llm.tables import Stored, attach_totals, group_totals, identified_texts, one_row_per_id, sharing, store
 from wickline.llm.tasks import Columns, map_partitions, map_portions, with_computed
 from wickline.session import shuffle_tasks
@@ -36,7 +36,9 @@ from wickline.sources.scratch import materialize, small_frame
 
 BLOCK_SIZE = 1024
 
-_TILE = ("bucket", "low_block", "high_block")
+# A document takes one more place in its block for every so many shingles, which bounds a block's bytes.
+_SHINGLES_PER_PLACE = 2_048
+_LINK = "low long, high long"
 
 
 def _relabel(rows: DataFrame, column: str, components: Stored) -> DataFrame:
@@ -57,37 +59,40 @@ class _Linker:
     def __init__(self, texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_size: int):
         self._minhash, self._block_size = minhash, block_size
         self._tasks = shuffle_tasks(texts.sparkSession)
-        self._members = materialize(sharing(sketches.select("doc_id", F.explode("buckets").alias("bucket")), "bucket"))
+        places = F.expr(f"1 + n_shingles div {_SHINGLES_PER_PLACE} as places")
+        banded = sketches.select("doc_id", places, F.explode("buckets").alias("bucket"))
+        self._members = materialize(sharing(banded, "bucket", F.sum("places").alias("load")))
         involved = store(self._members.select("doc_id").distinct()).as_lookup()
         self._texts = materialize(texts.join(involved, "doc_id", "semi"))
-        self._sketches = sketches.select("doc_id", "n_shingles", "signature", "parity").join(involved, "doc_id", "semi")
+        self._sketches = sketches.drop("digest").join(involved, "doc_id", "semi")
         self._components = Stored(small_frame(texts.sparkSession, [], "node long, component long"), 0)
 
     def components(self) -> Stored:
         """Run the three passes, as far as they are needed."""
-        blocks = self._members.withColumn("block", F.expr(self._block_among("size")))
+        blocks = self._members.withColumn("block", F.expr(self._block_among("load")))
         diagonal = blocks.selectExpr("*", "block as low_block", "block as high_block", "doc_id as component")
-        refuted = self._link(diagonal, spanning=True)
+        refuted = self._propose_and_confirm(diagonal)
 
-        members, is_crowded = self._members, F.col("size") > self._block_size
+        members, is_crowded = self._members, F.col("load") > self._block_size
         if not members.where(is_crowded).isEmpty():
             crowded = materialize(self._without_loners(self._unsettled(members.where(is_crowded))))
-            refuted += self._link(self._tiles(self._unsettled(crowded)), spanning=True)
+            refuted += self._propose_and_confirm(self._tiles(self._unsettled(crowded)))
             members = members.where(~is_crowded).select(*crowded.columns).union(crowded)
         if refuted:
-            self._link(self._tiles(self._unsettled(members)), spanning=False)
+            self._settle(self._tiles(self._unsettled(members)))
         return self._components
 
     def _block_among(self, size: str) -> str:
         return f"pmod(xxhash64(doc_id, bucket), ceil({size} / {self._block_size}))"
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets that hold several components, with the bucket's `size` and `main` component."""
-        labelled = _relabel(members.selectExpr("bucket", "doc_id", "doc_id component"), "component", self._components)
-        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("share"))
+        """The members of buckets that hold several components, with the bucket's `load` and `main` component."""
+        alone = members.selectExpr("bucket", "doc_id", "places", "doc_id as component")
+        labelled = _relabel(alone, "component", self._components)
+        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("places").alias("share"))
         main = F.max(F.struct("share", "component")).alias("main")
-        buckets = shares.groupBy("bucket").agg(F.sum("share").alias("size"), main).where("main.share < size")
-        return attach_totals(labelled, store(buckets), "bucket")
+        buckets = shares.groupBy("bucket").agg(F.sum("size").alias("size"), F.sum("share").alias("load"), main)
+        return attach_totals(labelled, store(buckets.where("main.share < load")), "bucket")
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Leave out the documents that share too few shingles with all the others together to be similar to one."""
@@ -97,37 +102,48 @@ class _Linker:
         holder = [F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
         own = group_totals(shingles, "shingle", *holder).where("size = 1").groupBy("doc_id", "n_shingles").count()
         loners = own.where(f"100 * (n_shingles - count) < {self._minhash.percent} * n_shingles")
-        return members.select("doc_id", "bucket").join(loners, "doc_id", "anti")
+        return members.select("doc_id", "bucket", "places").join(loners, "doc_id", "anti")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Copy each member to the tiles of its block. The main component's blocks come last and never meet."""
         counted = members.selectExpr(
             "*",
             "component = main.component as in_main",
-            f"ceil((size - main.share) / {self._block_size}) as other_blocks",
+            f"ceil((load - main.share) / {self._block_size}) as other_blocks",
             f"ceil(main.share / {self._block_size}) as main_blocks",
         )
-        main_block, other_block = self._block_among("main.share"), self._block_among("(size - main.share)")
+        main_block, other_block = self._block_among("main.share"), self._block_among("(load - main.share)")
         placed = counted.selectExpr("*", f"if(in_main, other_blocks + {main_block}, {other_block}) as block")
         copied = placed.selectExpr("*", "explode(sequence(0, other_blocks + if(in_main, 0, main_blocks) - 1)) as met")
         return copied.selectExpr("*", "least(block, met) as low_block", "greatest(block, met) as high_block")
 
-    def _link(self, tiles: DataFrame, spanning: bool) -> int:
-        """Confirm the links that the tiles propose, merge the components, and count the refuted links."""
-        sketched = tiles.select(*_TILE, "block", "doc_id", "component").join(self._sketches, "doc_id")
-        ordered = sketched.repartition(self._tasks, *_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
-        proposed = map_partitions(ordered, partial(propose_links, self._minhash, spanning), "low long, high long")
-        pairs = proposed.distinct()
+    def _in_tiles(self, tiles: DataFrame, details: DataFrame, compare: Callable, returns: str) -> DataFrame:
+        """Bring each tile's members together with their details, and compare them."""
+        members = tiles.select(*TILE_MEMBER).join(details, "doc_id")
+        ordered = members.repartition(self._tasks, *TILE).sortWithinPartitions(*TILE, "block", "doc_id")
+        return map_partitions(ordered, partial(compare, self._minhash), returns)
+
+    def _propose_and_confirm(self, tiles: DataFrame) -> int:
+        """Merge the components by those of the proposed links that hold, and count the others."""
+        pairs = self._in_tiles(tiles, self._sketches.drop("buckets"), propose_links, _LINK).distinct()
         for side in ("high", "low"):
             pairs = pairs.join(self._texts.toDF(side, f"{side}_text"), side)
         checked = with_computed(pairs, self._minhash.confirm, ["low_text", "high_text"], "holds boolean")
         verdicts = materialize(checked.select("low", "high", "holds"))
-        confirmed, refuted = verdicts.selectExpr("count_if(holds)", "count_if(not holds)").first()
-        if confirmed:
-            links = verdicts.where("holds").drop("holds")
-            links = _relabel(_relabel(links, "low", self._components), "high", self._components)
-            self._components = connected_components(links.union(self._components.rows))
-        return refuted
+        self._merge(verdicts.where("holds").drop("holds"))
+        return verdicts.where("not holds").count()
+
+    def _settle(self, tiles: DataFrame) -> None:
+        """Merge the components by all similar pairs in the tiles."""
+        member = ", ".join(f"{name} long" for name in TILE_MEMBER)
+        doubtful = self._in_tiles(tiles, self._sketches.drop("buckets"), doubtful_members, member)
+        links = self._in_tiles(doubtful, self._sketches.join(self._texts, "doc_id"), settle_links, _LINK)
+        self._merge(materialize(links))
+
+    def _merge(self, links: DataFrame) -> None:
+        if not links.isEmpty():
+            contracted = _relabel(_relabel(links, "low", self._components), "high", self._components).distinct()
+            self._components = connected_components(contracted.union(self._components.rows))
 
 
 def _group_documents(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
@@ -155,8 +171,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: i
 
     Words are separated by ASCII white space, and A to Z count as a to z. Shingles are told apart by 64-bit hashes.
     Returns a row per document: `doc_id`, `n_shingles`, `component_id` (the group's smallest id) and `kept` (it is
-    that document). A task compares at most two blocks of about `block_size` sketches at a time; the result doesn't
-    depend on it.
+    that document). A task compares at most two blocks of about `block_size` documents, fewer if they are long, at a
+    time. The result doesn't depend on it.
 
     A text with fewer words than a shingle has one shingle. A null, empty or blank text has none and is linked with
     nothing. Texts of any length are read whole, and a pair exactly at the threshold is linked. Rows with one id are
