@@ -15,7 +15,7 @@ from wickline.llm.text import binary_array, flat_bytes, is_space, well_formed
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 
 

@@ -37,7 +37,7 @@ from wickline.sources.scratch import materialize
 MAX_HOT_MINIMISERS = 2_000_000
 
 # Strings are gathered up to this size before they are parcelled, since larger parcels compress better.
-_OUTBOX_BYTES = 48 * 2**20
+_OUTBOX_BYTES = 24 * 2**20
 _STRINGS_AT_ONCE = 50_000
 # Fewer sampled windows than this say nothing about a minimiser's load.
 _LEAST_EVIDENCE = 8

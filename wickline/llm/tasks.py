@@ -24,12 +24,24 @@ from wickline.sources.scratch import shared_root
 # Array code needs some tens of bytes of working memory for each byte of text.
 PORTION_BYTES = 2**20
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make the session ready to run array code.
+
+    A batch is held several times over, outside the heap, on its way to Python and back, and one of 10,000 documents
+    is tens of megabytes. So batches are limited in bytes, unless the session has its own limit. No result changes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library to the executors once, so that they needn't have it installed."""
     if spark.sparkContext in _supplied_contexts:
@@ -69,9 +81,15 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of sets of columns, whose schema is `returns`."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, schema) for columns in function(batches)), returns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, schema) for columns in function(batches))
+        # The worker goes on to other tasks, and NumPy can't use what Arrow's allocator keeps in reserve.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, returns)
 
 
 def map_portions(
@@ -95,7 +113,7 @@ def with_computed(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add or replace the columns of `returns`, computed row for row from `inputs`. Other columns stay in the JVM."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(returns)
     schema = to_arrow_schema(struct)
 
