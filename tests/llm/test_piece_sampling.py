@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, corpus, in_id_order, prose, rows_frame, with_clashes
+from wickline.llm import piece_sampling
 from wickline.llm.piece_sampling import MODEL_FILE, PieceLattice, decode_pieces, encode_pieces
 
 
@@ -61,6 +62,15 @@ def test_any_text_comes_back_exactly(lattice, processor, texts, alpha):
     assert [processor.decode(row) for row in ids.to_pylist() if row] == [text for text in texts if text]
 
 
+def test_long_words_are_sampled_like_short_ones(lattice, monkeypatch):
+    texts = pa.array(["a" * 500, f"indented{' ' * 300}line", "internationalization"])
+    samples = []
+    for limit in (2, 1_000):
+        monkeypatch.setattr(piece_sampling, "_LONG_WORD_BYTES", limit)
+        samples.append(lattice.sample(texts, np.arange(3), 0.2))
+    assert samples[0] == samples[1]
+
+
 def test_ids_that_spell_no_text(lattice, processor):
     the, half_a_character = processor.piece_to_id("▁the"), processor.piece_to_id("<0xC3>")
     ids = pa.array([[1, the, None, -7, 10**6, the, 2], [half_a_character], [], None], pa.list_(pa.int32()))
@@ -69,9 +79,9 @@ def test_ids_that_spell_no_text(lattice, processor):
 
 def test_samples_depend_on_key_and_seed_but_not_on_partitioning(spark, scattered):
     texts = [*ODD_TEXTS, prose(random.Random(16), 250_000), *["an unremarkable sentence about tokenization"] * 60]
-    first = decode_pieces(encode_pieces(corpus(spark, texts, 1)))
-    ids, decoded = zip(*in_id_order(first, "ids", "decoded"), strict=True)
-    assert list(decoded) == texts and ids[:2] == (None, [])
+    first = decode_pieces(encode_pieces(corpus(spark, texts, 1), verify=True))
+    ids, decoded, lossless = zip(*in_id_order(first, "ids", "decoded", "lossless"), strict=True)
+    assert list(decoded) == texts and all(lossless) and ids[:2] == (None, [])
     assert len(set(map(tuple, ids[-60:]))) > 50
     assert in_id_order(encode_pieces(corpus(scattered, texts, 4)), "ids") == list(ids)
     assert in_id_order(encode_pieces(corpus(spark, texts), seed=1), "ids")[-60:] != list(ids[-60:])

@@ -233,25 +233,33 @@ def _read_model(model_file: str | None) -> bytes:
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str | None = None, alpha: float = ALPHA, seed: int = 0, key: Column | str = "doc_id"
+    docs: DataFrame,
+    model_file: str | None = None,
+    alpha: float = ALPHA,
+    seed: int = 0,
+    key: Column | str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `ids`, a sampled segmentation of the whole text, which `decode_pieces` turns back into exactly that text.
 
     With `alpha` 0 all segmentations are equally likely, and the greater it is, the more the likeliest one prevails.
     Use another `seed` for each training epoch. `model_file` is by default `MODEL_FILE` in the folder that
-    TOKENIZER_DIR names.
+    TOKENIZER_DIR names. With `verify`, the ids are decoded on the spot, and `lossless` tells if that gave the text.
 
     A null text gives null and an empty one no ids. Rows with equal key and text get equal ids, and null is a key like
-    any other. An input column named `ids` is replaced, and an empty table gives no rows.
+    any other. Input columns named like the results are replaced, and an empty table gives no rows.
     """
     if not 0 <= alpha < np.inf:
         raise ValueError("alpha must be finite and not negative")
     model = _read_model(model_file)
 
     def compute(texts: pa.Array, seeds: pa.Array) -> Columns:
-        return [_lattice_for(model).sample(texts, seeds.to_numpy(), alpha)]
+        lattice = _lattice_for(model)
+        ids = lattice.sample(texts, seeds.to_numpy(), alpha)
+        return [ids, pc.equal(lattice.decode(ids).fill_null(""), texts.fill_null(""))] if verify else [ids]
 
-    return with_computed(docs, compute, ["text", F.xxhash64(F.lit(seed).cast("long"), key)], "ids array<int>")
+    returns = "ids array<int>, lossless boolean" if verify else "ids array<int>"
+    return with_computed(docs, compute, ["text", F.xxhash64(F.lit(seed).cast("long"), key)], returns)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:

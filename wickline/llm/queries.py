@@ -12,7 +12,7 @@ from wickline.llm.language_id import train_language_identifier
 from wickline.llm.line_dedup import remove_repeated_lines
 from wickline.llm.near_dedup import near_duplicates
 from wickline.llm.packing import cut_pieces, pack_pieces
-from wickline.llm.piece_sampling import decode_pieces, encode_pieces
+from wickline.llm.piece_sampling import encode_pieces
 from wickline.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from wickline.llm.quality_rules import rate_documents
 from wickline.llm.substring_dedup import remove_copied_passages
@@ -103,8 +103,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, and whether decoding it gives the text back."""
-    decoded = decode_pieces(encode_pieces(_texts(spark, data_dir)))
-    return decoded.selectExpr("doc_id", "nvl(array_size(ids), 0) as n_pieces", "decoded <=> text as lossless", "ids")
+    encoded = encode_pieces(_texts(spark, data_dir), verify=True)
+    return encoded.selectExpr("doc_id", "nvl(array_size(ids), 0) as n_pieces", "lossless", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
