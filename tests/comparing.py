@@ -72,7 +72,10 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) ->
     assert_same_rows(got, wanted)
 
 
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def scans(rows: DataFrame) -> list[str]:
     """The description of each file scan in the physical plan."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return [node for node in plan.split("\n\n") if "ReadSchema" in node]
+    return [node for node in physical_plan(rows).split("\n\n") if "ReadSchema" in node]

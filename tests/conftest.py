@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import awkward_market
 from wickline.session import build_session
@@ -33,6 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every DataFrame that is written during the test, for a look at the plans inside a job."""
+    frames, start = [], DataFrameWriter.__init__
+
+    def recording_start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_start)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
+from tests.building import predictions
 from tests.comparing import assert_same_rows, run_sql
 from wickline.cli import main
 from wickline.models.ensemble import DirectionModel
+from wickline.operators.predictions import with_ingest_date
 from wickline.plans import dashboard_sql, features_sql, history_sql, streams_sql
 from wickline.schemas import PRICES
-from wickline.sources import stores
+from wickline.sources import stores, table
 from wickline.sources.bulk import read_bulk_files
 
 
@@ -35,12 +37,12 @@ def test_the_batch_side(spark, small_data, tmp_path):
 def test_the_live_side_stage_by_stage_and_as_one(spark, awkward_data, tmp_path, capsys):
     (tmp_path / "polls").mkdir()
     shutil.copy(f"{awkward_data}/kline_polls.parquet", tmp_path / "polls")
-    model, predictions = f"--model-dir {tmp_path}/model", f"--predictions {tmp_path}/score/predictions"
+    model, stored = f"--model-dir {tmp_path}/model", f"--predictions {tmp_path}/score/predictions"
     run(f"import-model --data {awkward_data} --inputs prices {model}")
     run(f"publish --polls {tmp_path}/polls --home {tmp_path}/publish")
     run(f"score {model} --messages {tmp_path}/publish/topic --home {tmp_path}/score")
-    run(f"evaluate {predictions} --home {tmp_path}/evaluate")
-    run(f"export {predictions} --home {tmp_path}/export")
+    run(f"evaluate {stored} --home {tmp_path}/evaluate")
+    run(f"export {stored} --home {tmp_path}/export")
     run(f"live --polls {tmp_path}/polls {model} --home {tmp_path}/live")
 
     expected = run_sql(awkward_data, streams_sql.LIVE_END_TO_END).to_pandas()
@@ -51,10 +53,21 @@ def test_the_live_side_stage_by_stage_and_as_one(spark, awkward_data, tmp_path,
 
     run(f"score {model} --messages {tmp_path}/publish/topic")
     assert "only showing top 20 rows" in capsys.readouterr().out
-    run(f"dashboard {predictions} --as-of 2025-06-30T12:00")
+    run(f"dashboard {stored} --as-of 2025-06-30T12:00")
     assert "top_symbols" in capsys.readouterr().out
 
 
+def test_a_consumer_started_before_its_producer_gets_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MAX_COMMITS", 2)
+    export = f"export --predictions {tmp_path}/predictions --home {tmp_path}/export"
+    run(export)
+    store = stores.PREDICTIONS.at(spark, f"{tmp_path}/predictions")
+    for millis in range(3):
+        store.append(with_ingest_date(predictions(spark, [("A", millis, 1, "UP")])))
+    run(export)
+    assert_same_rows(read_bulk_files(spark, f"{tmp_path}/export/outbox").select("timestamp_ms"), [(0,), (1,), (2,)])
+
+
 def test_the_dashboard_also_reads_plain_parquet(spark, small_data, tmp_path):
     run(f"dashboard --predictions {small_data}/predictions.parquet --as-of 2025-06-30T14:00+02:00 --out {tmp_path}/out")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(small_data, dashboard_sql.DASHBOARD_REFRESH))

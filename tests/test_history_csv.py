@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import kline, pages
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from wickline.jobs.crawl import crawl_symbols, crawl_to_histories
 from wickline.operators.klines import crawled_candles
 from wickline.sources import history_csv, history_folder, stores
@@ -67,19 +67,18 @@ def test_a_file_split_across_tasks_has_one_header(spark, folder):
     assert_same_rows(histories.candles().select("open", "close").distinct(), [(1.0, 4.0)])
 
 
-def test_lines_are_not_shuffled_and_a_symbol_cut_by_a_line_break_is_null(spark, folder, capsys):
+def test_lines_are_not_shuffled_and_a_symbol_cut_by_a_line_break_is_null(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     (folder / "A_1m.csv").write_text(f'{HEADER},symbol\n1,1,2,3,4,5,"A\nB"\n2,1,2,3,4,5,"A,""B"""\n')
     histories = HistoryLoader(session, str(folder))
     assert_same_rows(histories.candles().select("timestamp_ms", "symbol"), [(1, None), (2, 'A,"B"')])
     assert_same_rows(histories.audit(), [("A_1m.csv", "loaded", None, 2, 1)])
-    histories.candles().explain()
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in physical_plan(histories.candles(), "simple")
 
 
 @pytest.mark.parametrize("most_listed", [0, 1])
-def test_a_list_of_files_too_long_to_broadcast_gives_the_same_rows(spark, folder, monkeypatch, capsys, most_listed):
+def test_a_list_of_files_too_long_to_broadcast_gives_the_same_rows(spark, folder, monkeypatch, most_listed):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(history_csv, "is_small", lambda listed: listed.count() <= most_listed)
@@ -88,8 +87,7 @@ def test_a_list_of_files_too_long_to_broadcast_gives_the_same_rows(spark, folder
     (folder / "C_1m.csv").write_text("close,volume,timestamp,low,high,open\n4,5,7,3,2,1\n")
     candles = HistoryLoader(session, str(folder)).candles().select("file_name", "timestamp_ms", "close")
     assert_same_rows(candles, [(name, 7, 4.0) for name in ("A_1m.csv", "B %_1m.csv", "C_1m.csv")])
-    candles.explain()
-    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (most_listed == 0)
+    assert ("Exchange hashpartitioning" in physical_plan(candles, "simple")) == (most_listed == 0)
 
 
 def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_path):
@@ -132,6 +130,11 @@ def test_a_crawl_overwrites_only_its_own_history_and_a_failed_one_is_reported(sp
     assert (folder / "HAND_1m.csv").read_text() == f"{HEADER}\n0,1,2,3,4,5\n"
 
 
+def test_a_crawl_parses_each_payload_once(spark, small_data, folder, tmp_path, written):
+    crawl_to_histories(spark.read.parquet(f"{small_data}/kline_pages.parquet"), str(folder), str(tmp_path / "report"))
+    assert sum(physical_plan(rows).count("from_json(") for rows in written) == 1
+
+
 def test_a_long_history_has_continuations_that_a_shorter_one_leaves_empty(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(history_folder, "ROWS_PER_FILE", 2)
     for days, lines in ((7, [3, 3, 3, 2]), (3, [3, 2, 1, 1])):

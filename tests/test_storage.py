@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, scans
 from wickline.functions.times import DAY_MS
-from wickline.operators.lookups import Span
+from wickline.operators.lookups import Span, spans_near
 from wickline.sources import table as table_module
 from wickline.sources.files import OwnFolder, list_names, load_document, save_document
 from wickline.sources.scratch import materialize, scratch_scope, shared_root, small_frame
@@ -114,6 +114,10 @@ def test_a_span_of_time_prunes_every_branch_of_an_upserted_table(spark, frame, t
     pruned = r"PartitionFilters: .*<= 2\).*\nPushedFilters: .*GreaterThanOrEqual\(amount"
     assert [bool(re.search(pruned, scan)) for scan in scans(rows)] == [True] * 3
 
+    many_days = table.read(during=spans_near(frame(*[("", (2 - 3 * day) * DAY_MS) for day in range(200)]), "amount"))
+    assert_same_rows(many_days.where("name = 'b'"), [("b", -DAY_MS)])
+    assert [bool(re.search(pruned, scan)) for scan in scans(many_days)] == [True] * 3
+
 
 def test_a_failed_write_leaves_the_earlier_content(spark, table, frame):
     table.replace(frame(("a", 1)))
