@@ -7,6 +7,7 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -15,9 +16,12 @@ from pyspark.sql import SparkSession
 _DOCUMENT = re.compile(r"version-(\d{10})\.json")
 _JOURNAL_VERSIONS = 8
 
+# Finding a class costs a call to the JVM.
+_find_class = lru_cache(getattr)
+
 
 def _java(spark: SparkSession, class_name: str) -> Any:
-    return getattr(spark._jvm, class_name)
+    return _find_class(spark._jvm, class_name)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -84,9 +88,12 @@ def write_listing(spark: SparkSession, folder: str, target: str) -> None:
 def overwrite_file(spark: SparkSession, draft: str, target: str) -> None:
     """Make a finished draft the content of the file `target` in one step, whether or not that file exists."""
     file_system, destination = _locate(spark, target)
+    source = _java(spark, "org.apache.hadoop.fs.Path")(draft)
     if file_system.isDirectory(destination):
         raise IsADirectoryError(target)
-    source = _java(spark, "org.apache.hadoop.fs.Path")(draft)
+    # A plain rename is far quicker, but most file systems refuse it if the target exists.
+    if file_system.rename(source, destination):
+        return
     renames = [(source, destination)]
     gateway = spark.sparkContext._gateway
     if is_instance_of(gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
