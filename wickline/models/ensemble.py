@@ -54,12 +54,12 @@ def _tree_sql(tree: Tree, node_no: int = 0) -> str:
     return f"if(_z{input_no}<{value!r}D,{_tree_sql(tree, 2 * node_no + 1)},{_tree_sql(tree, 2 * node_no + 2)})"
 
 
-def _sum_sql(trees: Sequence[Tree]) -> str:
-    """Summed in halves, as Catalyst handles a shallow expression much faster than a long chain."""
+def _sum_trees(trees: Sequence[Tree]) -> Column:
+    """Parsed one by one and summed in halves, as short texts and a shallow expression are planned much faster."""
     if len(trees) == 1:
-        return _tree_sql(trees[0])
+        return F.expr(_tree_sql(trees[0]))
     half = len(trees) // 2
-    return f"({_sum_sql(trees[:half])}+{_sum_sql(trees[half:])})"
+    return _sum_trees(trees[:half]) + _sum_trees(trees[half:])
 
 
 @dataclass(frozen=True)
@@ -136,6 +136,6 @@ class DirectionModel:
         # The lambda also keeps this projection out of whole-stage code generation, which would put all trees into
         # one method too long for the JVM. Ordinary code generation splits them into methods that it compiles.
         is_whole = F.forall(F.array(*(inputs or self.features)), F.isnotnull)
-        margin = F.when(is_whole, F.expr(_sum_sql(self.trees)))
+        margin = F.when(is_whole, _sum_trees(self.trees))
         scored = rows.withColumns(scaled).select(*rows.columns, margin.alias(output))
         return scored.withColumn(output, computed_once(F.col(output)))
