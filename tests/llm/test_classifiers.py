@@ -32,6 +32,7 @@ def marked_texts(rng, count):
 
 
 def with_broken_bytes(docs):
+    """Add a text that isn't UTF-8, made up for the tests."""
     return docs.union(docs.limit(1).select(F.lit(10**6), F.lit(b"caf\xe9 \xff").cast("string")))
 
 
