@@ -10,18 +10,20 @@ and values, and an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.line_dedup import remove_repeated_lines
 from wickline.llm.near_dedup import drop_near_duplicates
-from wickline.llm.packing import cut_pieces, pack_pieces
+from wickline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from wickline.llm.quality_rules import rate_documents
 from wickline.llm.queries import read_documents
 from wickline.llm.substring_dedup import remove_copied_passages
 from wickline.llm.text import WHITESPACE
+from wickline.session import build_session
 from wickline.sources.scratch import scratch_scope, work_folder
 
 
@@ -82,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean, deduplicate and pack a corpus, and write a row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
