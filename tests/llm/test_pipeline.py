@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.comparing import records
-from tests.llm.corpora import ODD_TEXTS, rows_frame, with_clashes
+from tests.comparing import assert_same_rows, records
+from tests.llm.corpora import ODD_TEXTS, rows_frame, with_clashes, words
 from tests.llm.test_quality_rules import lettered_prose
 from wickline.llm.packing import TOKENIZER_FILE
 from wickline.sources.scratch import materialize
@@ -61,3 +61,20 @@ def test_the_packed_tokens_spell_what_survives(spark, tmp_path, rows, expected):
         ids.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected
+
+
+def test_the_command_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, [(1, "two words"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "sequences")])
+    (sequence,) = records(spark.read.parquet(str(tmp_path / "sequences")))
+    assert sequence["pieces"] == [{"offset": 0, "doc_id": 1}, {"offset": 3, "doc_id": 2}]
+    assert len(sequence["ids"]) == 4 * sequence["length"] == 16
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "substring_dedup"])
+def test_a_later_stage_takes_odd_rows_that_the_first_would_have_dropped(spark, name):
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, None), (None, "x")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "")
+    expected = [(doc_id, text) for doc_id, text in dict.fromkeys(rows) if words(text) or name == "near_dedup"]
+    assert_same_rows(result.select("doc_id", "text"), expected)
