@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import mix, owners, portions, ranges
+from wickline.llm.arrays import mix, offsets_of, ranges
 from wickline.llm.tables import identified_texts, one_row_per_id, release_shuffles, sharing, spare_name, store
 from wickline.llm.tasks import Columns, map_portions, with_computed
 from wickline.llm.text import WHITESPACE, code_points, well_formed
@@ -91,9 +91,11 @@ def _variants(max_edits: int, doc_ids: pa.Array, line_numbers: pa.Array, lines:
         yield doc_ids.take(line), line_numbers.take(line), whole, *(np.full(len(line), n) for n in (deletions, closed))
         if deletions == max_edits:
             return
-        for part in portions(end - at, _VARIANTS_AT_ONCE):
-            choices = end[part] - at[part]
-            stem, cut = owners(choices) + part.start, ranges(at[part], choices)
+        choice_offsets = offsets_of(end - at)
+        for first in range(0, choice_offsets[-1], _VARIANTS_AT_ONCE):
+            choices = np.arange(first, min(first + _VARIANTS_AT_ONCE, choice_offsets[-1]))
+            stem = np.searchsorted(choice_offsets, choices, "right") - 1
+            cut = at[stem] + choices - choice_offsets[stem]
             before = key[stem] + running[cut] - running[at[stem]]
             yield from grow(line[stem], cut + 1, before + terms(_HOLE, position[cut] - closed), deletions + 1, closed)
             # Closing the gap gives the same string for each of a run of equal characters.

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wickline.llm.arrays import GOLDEN, mix, offsets_of, ranges, segment_sums
-from wickline.llm.tasks import Columns, with_computed
+from wickline.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
+from wickline.llm.tasks import PORTION_BYTES, Columns, with_computed
 from wickline.llm.text import binary_array, flat_bytes, is_continuation, list_array, well_formed
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -154,30 +154,38 @@ class PieceLattice:
         """For each text the ids of one segmentation, drawn in proportion to its probability to the power `alpha`."""
         framed = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", self._prefix)
         data, text_offsets = flat_bytes(pc.binary_join_element_wise(framed, texts.cast(pa.binary()), b""))
-        # The lattice falls apart between two bytes that no piece has side by side. Equal parts are filtered once.
+        # The lattice falls apart into words between two bytes that no piece has side by side.
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = ~(self._inside_a_piece[256 * data[:-1].astype(np.int64) + data[1:]] | is_continuation(data[1:]))
+        cuts[1:-1] = ~(self._inside_a_piece[256 * data[:-1].astype(np.uint16) + data[1:]] | is_continuation(data[1:]))
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
+        per_text = np.diff(np.searchsorted(bounds, text_offsets))
+        streams = np.repeat(mix(seeds) - text_offsets[:-1].view(np.uint64) * GOLDEN, per_text)
+        streams += bounds[:-1].view(np.uint64) * GOLDEN
+        ending_at = np.empty(len(data), np.int32)
+        for part in portions(np.diff(bounds), PORTION_BYTES):
+            start, end = bounds[[part.start, part.stop]]
+            own_bounds = bounds[part.start : part.stop + 1] - start
+            ending_at[start:end] = self._sample_words(data[start:end], own_bounds, streams[part], alpha)
+        ends = np.flatnonzero(ending_at != _NO_PIECE)
+        ids = list_array(ending_at[ends], np.searchsorted(ends, text_offsets))
+        return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
+
+    def _sample_words(self, data: np.ndarray, bounds: np.ndarray, streams: np.ndarray, alpha: float) -> np.ndarray:
+        """Filter each distinct word once, and sample each occurrence with its own stream of random numbers."""
         numbered = binary_array(data, bounds).dictionary_encode()
         word_data, word_offsets = flat_bytes(numbered.dictionary)
         longest, log_weights = self._longest_pieces(word_data, word_offsets), alpha * self.log_probabilities
         forward = self._filter_forward(longest, word_offsets, log_weights)
-
         word = numbered.indices.to_numpy().astype(np.int64)
-        per_text = np.diff(np.searchsorted(bounds, text_offsets))
-        stream = np.repeat(mix(seeds) - text_offsets[:-1].view(np.uint64) * GOLDEN, per_text)
 
         def draw(occurrence: np.ndarray, left: np.ndarray) -> np.ndarray:
             """The last piece of the first `left` bytes of these occurrences of words."""
-            chance = mix(stream[occurrence] + (bounds[occurrence] + left).view(np.uint64) * GOLDEN)
+            chance = mix(streams[occurrence] + left.view(np.uint64) * GOLDEN)
             end = word_offsets[word[occurrence]] + left
             return self._draw(longest[end - 1], end + word[occurrence], (chance >> 11) * 2.0**-53, forward, log_weights)
 
-        ending_at = self._sample_backward(bounds, draw)
-        is_end = ending_at != _NO_PIECE
-        ids = list_array(ending_at[is_end], offsets_of(segment_sums(is_end, text_offsets)))
-        return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
+        return self._sample_backward(bounds, draw)
 
     def _sample_backward(self, bounds: np.ndarray, draw: Callable[..., np.ndarray]) -> np.ndarray:
         """For each byte, the sampled piece that ends with it, if any."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from wickline.llm.arrays import GOLDEN, offsets_of, owners, portions, run_offsets, segment_sums, softmax
 from wickline.llm.sampling import SampleBound, binary_labels, fit_on_sample
 from wickline.llm.tasks import Columns, with_computed
-from wickline.llm.text import Words, code_points, gram_hashes, is_space
+from wickline.llm.text import Words, code_points, gram_hashes, is_space, stretches
 
 SAMPLE = SampleBound(rows=10_000, text_bytes=32 * 2**20)
 
@@ -80,13 +80,22 @@ class QualityClassifier:
     subwords: Subwords
     logits: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 for each text."""
-        sums, counts = np.zeros((len(texts), 2)), np.zeros(len(texts))
+    def _totals(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the sums of both logits over its n-grams, and the number of those."""
+        totals = np.zeros((len(texts), 3))
         for rows, offsets in self.subwords.features(texts):
-            sums += segment_sums(self.logits.take(rows, axis=0), offsets, np.float32)
-            counts += np.diff(offsets)
-        return softmax(sums / np.maximum(counts, 1)[:, None])[:, 1]
+            totals[:, :2] += segment_sums(self.logits.take(rows, axis=0), offsets, np.float32)
+            totals[:, 2] += np.diff(offsets)
+        return totals
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text. A very long one is added up in stretches."""
+        totals = np.zeros((len(texts), 3))
+        for stretch in stretches(texts, _PORTION_BYTES, max(self.subwords.word_grams, default=1) - 1):
+            totals += self._totals(stretch.texts)
+            if stretch.repeated is not None:
+                totals -= self._totals(stretch.repeated)
+        return softmax(totals[:, :2] / np.maximum(totals[:, 2:], 1))[:, 1]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is of good quality.

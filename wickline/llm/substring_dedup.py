@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import covered, is_repeated, mix, offsets_of, owners, portions, run_offsets, segment_sums
 from wickline.llm.tables import identified_texts, one_row_per_id, release_shuffles, spare_name, store
-from wickline.llm.tasks import Columns, in_portions, map_partitions, map_portions, with_computed
-from wickline.llm.text import Words, binary_array, flat_bytes, gram_hashes, list_array
+from wickline.llm.tasks import PORTION_BYTES, Columns, in_portions, map_partitions, map_portions, with_computed
+from wickline.llm.text import Words, binary_array, flat_bytes, gram_hashes, list_array, stretches
 from wickline.session import shuffle_tasks
 from wickline.sources.scratch import materialize
 
@@ -148,10 +148,16 @@ class _WindowBatch:
         return _Strings(self.doc_id[first], self.position[first], n_windows, text)
 
 
+def _window_batches(width: int, doc_ids: pa.Array, texts: pa.Array) -> Iterator[_WindowBatch]:
+    """The windows of a portion of documents. Those of a very long one come in several batches."""
+    for stretch in stretches(texts, PORTION_BYTES, width - 1):
+        yield _WindowBatch(width, doc_ids.to_numpy(), stretch.position, stretch.texts)
+
+
 def _sample_load(windows: Windows, doc_ids: pa.Array, texts: pa.Array) -> Iterator[Columns]:
-    batch = _WindowBatch(windows.words, doc_ids.to_numpy(), 0, texts)
-    drawn = batch.hashes % windows.load_sampling == 0
-    yield batch.minimisers(windows.minimiser_words)[drawn].view(np.int64), batch.hashes[drawn].view(np.int64)
+    for batch in _window_batches(windows.words, doc_ids, texts):
+        drawn = batch.hashes % windows.load_sampling == 0
+        yield batch.minimisers(windows.minimiser_words)[drawn].view(np.int64), batch.hashes[drawn].view(np.int64)
 
 
 def _plan_buckets(texts: DataFrame, windows: Windows, tasks: int) -> tuple[int, np.ndarray]:
@@ -166,9 +172,8 @@ def _plan_buckets(texts: DataFrame, windows: Windows, tasks: int) -> tuple[int,
     return n_buckets, np.sort(hot.toArrow()["minimiser"].to_numpy().view(np.uint64))
 
 
-def _route(windows: Windows, hot: np.ndarray, doc_ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, _Strings]:
+def _route(windows: Windows, hot: np.ndarray, batch: _WindowBatch) -> tuple[np.ndarray, _Strings]:
     """The super-k-mers of some texts, and for each the hash that decides its bucket."""
-    batch = _WindowBatch(windows.words, doc_ids.to_numpy(), 0, texts)
     copied = batch.copies()
     route = batch.minimisers(windows.minimiser_words)
     if len(hot):
@@ -193,8 +198,9 @@ def _parcel_out(outbox: list[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _send(windows: Windows, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     outbox, size = [], 0
-    for columns in (portion for batch in batches for portion in in_portions(batch.columns)):
-        route, strings = _route(windows, hot, *columns)
+    documents = (portion for batch in batches for portion in in_portions(batch.columns))
+    window_batches = chain.from_iterable(_window_batches(windows.words, *portion) for portion in documents)
+    for route, strings in map(partial(_route, windows, hot), window_batches):
         outbox.append(pa.record_batch({"bucket": (route % n_buckets).astype(np.int32), **strings._asdict()}))
         if (size := size + outbox[-1].nbytes) >= _OUTBOX_BYTES:
             yield from _parcel_out(outbox)

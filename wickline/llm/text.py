@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from wickline.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
 WHITESPACE = " \t\n\v\f\r"
 
+_SPACE = re.compile(rb"\s")
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -91,6 +93,33 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(grams)
 
 
+class Stretch(NamedTuple):
+    """A part of a text that starts at its word `position`. It begins with the `repeated` end of the part before."""
+
+    position: int
+    texts: pa.Array
+    repeated: pa.Array | None
+
+
+def stretches(texts: pa.Array, size: int, overlap: int) -> Iterator[Stretch]:
+    """A single long text in parts of about `size` bytes that overlap by so many words. Other batches come whole.
+
+    Every run of `overlap` + 1 words lies in exactly one part.
+    """
+    if len(texts) != 1 or (pc.binary_length(texts)[0].as_py() or 0) <= size:
+        yield Stretch(0, texts, None)
+        return
+    data = texts[0].as_buffer()
+    position, start, repeated = 0, 0, b""
+    while start < len(data):
+        end = space.start() if (space := _SPACE.search(data, start + size)) else len(data)
+        part = repeated + data[start:end].to_pybytes()
+        yield Stretch(position, pa.array([part]), pa.array([repeated]) if repeated else None)
+        words = part.split()
+        passed = max(len(words) - overlap, 0)
+        position, start, repeated = position + passed, end, b" ".join(words[passed:])
+
+
 class Words(NamedTuple):
     """The words of a batch of texts, as spans of `data`, in which every text is followed by a line feed."""
 
