@@ -62,14 +62,42 @@ def test_equal_hashes_alone_remove_nothing():
 
 def test_the_edges_of_a_common_passage_do_not_fill_one_bucket(spark):
     texts, windows = with_a_common_passage(3_000), Windows(load_sampling=4)
-    n_buckets, hot = substring_dedup._plan_buckets(corpus(spark, texts), windows, tasks=64)
+    plan = substring_dedup._plan_buckets(corpus(spark, texts), windows, tasks=64)
 
     def peak_to_mean(hot_minimisers):
         batches = pa.table({"doc_id": range(3_000), "text": texts}).to_batches(1_000)
-        ((_, parcels),) = substring_dedup._send(windows, n_buckets, hot_minimisers, batches)
+        ((_, parcels),) = substring_dedup._send(windows, plan._replace(hot=hot_minimisers), batches)
         return max(map(len, parcels)) / np.mean([len(parcel) for parcel in parcels])
 
-    assert peak_to_mean(hot) < 1.5 and peak_to_mean(hot[:0]) > 5
+    assert peak_to_mean(plan.hot) < 1.5 and peak_to_mean(plan.hot[:0]) > 5
+
+
+def test_parcels_of_a_single_string_still_compress(spark):
+    rng = random.Random(31)
+    texts, windows = [prose(rng, 300, vocabulary=500) for _ in range(400)], Windows(load_sampling=4)
+    plan = substring_dedup._plan_buckets(corpus(spark, texts), windows, tasks=10**8)
+
+    def bytes_sent(dictionary):
+        batches = pa.table({"doc_id": range(50), "text": [prose(rng, 300, 500) for _ in range(50)]}).to_batches()
+        ((_, parcels),) = substring_dedup._send(windows, plan._replace(dictionary=dictionary), batches)
+        return sum(map(len, parcels))
+
+    assert bytes_sent(plan.dictionary) < 0.8 * bytes_sent(b"")
+    texts += [text[200:900] for text in texts[::7]]
+    assert outcome(remove_copied_passages(corpus(spark, texts), windows)) == brute_force(texts, 13)
+
+
+def test_parcels_with_numbers_of_any_width_are_restored():
+    rows = [(0, 0, 1, b"a b"), (255, 7, 2, b""), (-(2**63), 2**31, 70_000, b"\xff"), (2**63 - 1, 256, 1, b"c " * 999)]
+    packer, parcels = substring_dedup._Packer(b""), []
+    for sent in (rows[:1], rows[1:2], rows, rows[:1]):
+        *numbers, texts = zip(*sent, strict=True)
+        strings = substring_dedup._Strings(*map(np.array, numbers), pa.array(texts))
+        parcels += packer.pack(strings, np.unique([0, 1, len(sent)]))
+    restored = pa.table(packer.unpack(parcels)._asdict()).to_pylist()
+    expected = sorted([*rows, *rows[:2], rows[0]])
+    assert sorted(tuple(row.values()) for row in restored) == expected
+    assert sum(map(packer.unpacked_size, parcels)) == sum(32 + len(row[3]) for row in expected)
 
 
 def test_layout_repeated_and_missing_ids_and_clashing_columns(spark):

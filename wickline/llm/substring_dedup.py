@@ -12,6 +12,7 @@ travel. And the windows of a minimiser that would overfill a bucket are routed b
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,6 +42,11 @@ _OUTBOX_BYTES = 24 * 2**20
 _STRINGS_AT_ONCE = 50_000
 # Fewer sampled windows than this say nothing about a minimiser's load.
 _LEAST_EVIDENCE = 8
+# The compression dictionary is learned from at most so many sampled windows of at most so many bytes.
+_DICTIONARY_BYTES, _EXAMPLES, _EXAMPLE_BYTES = 2**17, 30_000, 512
+# A bucket is judged in one step as long as its strings take no more than this for each window that it is meant to hold.
+_BYTES_PER_WINDOW = 32
+_MASK = itemgetter(slice(4))
 
 
 @dataclass(frozen=True)
@@ -69,30 +75,69 @@ class _Strings(NamedTuple):
     n_windows: np.ndarray
     text: pa.Array
 
-    def parcels(self, offsets: np.ndarray) -> list[bytes]:
-        """Each segment of the strings as compressed bytes: a head with four numbers per string, then the texts."""
-        data, bounds = flat_bytes(self.text)
-        numbers = np.stack([self.doc_id, self.position, self.n_windows, np.diff(bounds)], axis=1).astype("<i8")
-        # Like bytes of the numbers side by side are mostly zeros and repeats, which compress to almost nothing.
-        planes = numbers.view(np.uint8).T
-        compress = zstandard.ZstdCompressor().compress
-        parcels = []
-        for start, stop in pairwise(offsets):
-            head = compress(planes[:, start:stop].tobytes())
-            parcels.append(len(head).to_bytes(4) + head + compress(data[bounds[start] : bounds[stop]]))
-        return parcels
-
-    @classmethod
-    def unpack(cls, parcels: Iterable[bytes]) -> _Strings:
-        """The strings of all the parcels."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        planes, texts = [], []
-        for parcel in parcels:
-            split = 4 + int.from_bytes(parcel[:4])
-            planes.append(np.frombuffer(decompress(parcel[4:split]), np.uint8).reshape(32, -1))
-            texts.append(decompress(parcel[split:]))
-        doc_id, position, n_windows, sizes = np.ascontiguousarray(np.hstack(planes).T).view("<i8").T
-        return cls(doc_id, position, n_windows, binary_array(np.frombuffer(b"".join(texts), "u1"), offsets_of(sizes)))
+
+class _Packer:
+    """Turns strings into parcels and back.
+
+    A parcel is a head, the texts as one compressed frame, and four numbers per string. The larger the corpus, the more
+    buckets there are and the fewer strings a parcel has, down to one. A dictionary lets even those compress.
+    """
+
+    # Which of the 32 bytes of a string's numbers aren't always zero, and how many strings there are.
+    _HEAD = struct.Struct("<4sI")
+
+    def __init__(self, dictionary: bytes):
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        self._compress = zstandard.ZstdCompressor(dict_data=shared, write_dict_id=False).compress
+        self._decompress = zstandard.ZstdDecompressor(dict_data=shared).decompress
+
+    @staticmethod
+    def learn_dictionary(examples: list[bytes]) -> bytes:
+        """A dictionary for texts like these; an empty one if they are too few to learn from."""
+        if sum(map(len, examples)) < 4 * _DICTIONARY_BYTES:
+            return b""
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=32, d=6).as_bytes()
+
+    def pack(self, strings: _Strings, offsets: np.ndarray) -> list[bytes]:
+        """A parcel for each segment of the strings."""
+        data, bounds = flat_bytes(strings.text)
+        numbers = np.stack([*strings[:3], np.diff(bounds)], axis=1).astype("<i8").view(np.uint8)
+        used = numbers.any(axis=0)
+        mask, numbers = np.packbits(used).tobytes(), np.ascontiguousarray(numbers[:, used])
+        return [
+            self._HEAD.pack(mask, stop - start) + self._compress(data[first:end]) + numbers[start:stop].tobytes("F")
+            for (start, first), (stop, end) in pairwise(zip(offsets.tolist(), bounds[offsets].tolist(), strict=True))
+        ]
+
+    def unpacked_size(self, parcel: bytes) -> int:
+        """The bytes that a parcel's strings take."""
+        _, count = self._HEAD.unpack_from(parcel)
+        return 32 * count + zstandard.frame_content_size(parcel[self._HEAD.size :])
+
+    def unpack(self, parcels: Iterable[bytes]) -> _Strings:
+        """The strings of all the parcels, in any order."""
+        texts, tails = [], []
+        for mask, alike in groupby(sorted(parcels, key=_MASK), _MASK):
+            used = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))
+            planes = []
+            for parcel in alike:
+                _, count = self._HEAD.unpack_from(parcel)
+                split = len(parcel) - count * len(used)
+                texts.append(self._decompress(parcel[self._HEAD.size : split]))
+                planes.append(np.ndarray((len(used), count), np.uint8, parcel, split))
+            narrow = np.concatenate(planes, axis=1).T
+            tails.append(np.zeros((len(narrow), 32), np.uint8))
+            tails[-1][:, used] = narrow
+        *numbers, sizes = np.concatenate(tails).view("<i8").T
+        return _Strings(*numbers, binary_array(np.frombuffer(b"".join(texts), np.uint8), offsets_of(sizes)))
+
+
+class _Plan(NamedTuple):
+    """What all senders agree on. The `hot` minimisers, sorted, would each fill more than a quarter of a bucket."""
+
+    n_buckets: int
+    hot: np.ndarray
+    dictionary: bytes
 
 
 class _WindowBatch:
@@ -157,19 +202,21 @@ def _window_batches(width: int, doc_ids: pa.Array, texts: pa.Array) -> Iterator[
 def _sample_load(windows: Windows, doc_ids: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     for batch in _window_batches(windows.words, doc_ids, texts):
         drawn = batch.hashes % windows.load_sampling == 0
-        yield batch.minimisers(windows.minimiser_words)[drawn].view(np.int64), batch.hashes[drawn].view(np.int64)
+        spelled = batch.words.passages(batch.first_word[drawn], batch.first_word[drawn] + windows.words - 1)
+        yield batch.minimisers(windows.minimiser_words)[drawn].view(np.int64), spelled
 
 
-def _plan_buckets(texts: DataFrame, windows: Windows, tasks: int) -> tuple[int, np.ndarray]:
-    """The number of buckets, and the minimisers that would fill more than a quarter of one."""
-    sample = map_portions(texts, partial(_sample_load, windows), "minimiser long, window long")
-    loads = materialize(sample.distinct().groupBy("minimiser").count())
+def _plan_buckets(texts: DataFrame, windows: Windows, tasks: int) -> _Plan:
+    sample = map_portions(texts, partial(_sample_load, windows), "minimiser long, window binary").distinct()
+    loads = materialize(sample.groupBy("minimiser").agg(F.count("*").alias("count"), F.min("window").alias("example")))
     total = loads.agg(F.sum("count")).first()[0] or 1
     n_buckets = tasks * math.ceil(total * windows.load_sampling / windows.per_bucket / tasks)
     hot = loads.where(F.col("count") >= max(total / n_buckets / 4, _LEAST_EVIDENCE))
     if hot.count() > MAX_HOT_MINIMISERS:
         hot = loads.where(F.col("count") > total / MAX_HOT_MINIMISERS)
-    return n_buckets, np.sort(hot.toArrow()["minimiser"].to_numpy().view(np.uint64))
+    minimisers = hot.select("minimiser").toArrow()["minimiser"].to_numpy().view(np.uint64)
+    examples = loads.where(F.length("example") <= _EXAMPLE_BYTES).orderBy(F.xxhash64("minimiser")).limit(_EXAMPLES)
+    return _Plan(n_buckets, np.sort(minimisers), _Packer.learn_dictionary(examples.toArrow()["example"].to_pylist()))
 
 
 def _route(windows: Windows, hot: np.ndarray, batch: _WindowBatch) -> tuple[np.ndarray, _Strings]:
@@ -183,7 +230,7 @@ def _route(windows: Windows, hot: np.ndarray, batch: _WindowBatch) -> tuple[np.n
     return mix(route[first]), batch.strings(first, n_windows, copied)
 
 
-def _parcel_out(outbox: list[pa.RecordBatch]) -> Iterator[Columns]:
+def _parcel_out(packer: _Packer, outbox: list[pa.RecordBatch]) -> Iterator[Columns]:
     """Empty the outbox into a parcel for each bucket."""
     rows = pa.concat_batches(outbox)
     outbox.clear()
@@ -193,23 +240,23 @@ def _parcel_out(outbox: list[pa.RecordBatch]) -> Iterator[Columns]:
         bounds = offsets[part.start : part.stop + 1]
         bucket, *numbers, text = rows.take(order[bounds[0] : bounds[-1]]).columns
         strings = _Strings(*(column.to_numpy() for column in numbers), text)
-        yield bucket.take(bounds[:-1] - bounds[0]), strings.parcels(bounds - bounds[0])
+        yield bucket.take(bounds[:-1] - bounds[0]), packer.pack(strings, bounds - bounds[0])
 
 
-def _send(windows: Windows, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    outbox, size = [], 0
+def _send(windows: Windows, plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    packer, outbox, size = _Packer(plan.dictionary), [], 0
     documents = (portion for batch in batches for portion in in_portions(batch.columns))
     window_batches = chain.from_iterable(_window_batches(windows.words, *portion) for portion in documents)
-    for route, strings in map(partial(_route, windows, hot), window_batches):
-        outbox.append(pa.record_batch({"bucket": (route % n_buckets).astype(np.int32), **strings._asdict()}))
+    for route, strings in map(partial(_route, windows, plan.hot), window_batches):
+        outbox.append(pa.record_batch({"bucket": (route % plan.n_buckets).astype(np.int32), **strings._asdict()}))
         if (size := size + outbox[-1].nbytes) >= _OUTBOX_BYTES:
-            yield from _parcel_out(outbox)
+            yield from _parcel_out(packer, outbox)
             size = 0
     if outbox:
-        yield from _parcel_out(outbox)
+        yield from _parcel_out(packer, outbox)
 
 
-def _judge_bucket(windows: Windows, parcels: Iterator[bytes]) -> Iterator[Columns]:
+def _judge_bucket(windows: Windows, packer: _Packer, parcels: Iterator[bytes]) -> Iterator[Columns]:
     """The spans of words that the copies among a bucket's windows cover.
 
     A bucket that gets the same windows from very many senders is judged in steps, and each step passes on only the
@@ -218,11 +265,11 @@ def _judge_bucket(windows: Windows, parcels: Iterator[bytes]) -> Iterator[Column
     carried: list[bytes] = []
     waiting = next(parcels, None)
     while waiting is not None:
-        room = max(12 * windows.per_bucket, sum(map(len, carried)))
+        room = max(_BYTES_PER_WINDOW * windows.per_bucket, sum(map(packer.unpacked_size, carried)))
         while waiting is not None and room > 0:
             carried.append(waiting)
-            room, waiting = room - len(waiting), next(parcels, None)
-        strings = _Strings.unpack(carried)
+            room, waiting = room - packer.unpacked_size(waiting), next(parcels, None)
+        strings = packer.unpack(carried)
         known = pc.binary_length(strings.text).to_numpy() == 0
         start = strings.position[known]
         yield strings.doc_id[known], start, start + strings.n_windows[known] + windows.words - 1
@@ -235,23 +282,25 @@ def _judge_bucket(windows: Windows, parcels: Iterator[bytes]) -> Iterator[Column
         yield batch.doc_id[first[found]], start, start + n_windows[found] + windows.words - 1
         if waiting is not None:
             originals = batch.strings(first[~found], n_windows[~found], copied)
-            carried = originals.parcels(np.unique([0, len(originals.doc_id)]))
+            carried = packer.pack(originals, np.unique([0, len(originals.doc_id)]))
 
 
-def _judge_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _judge_buckets(windows: Windows, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    packer = _Packer(dictionary)
     rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"], strict=True))
     for _, bucket in groupby(rows, itemgetter(0)):
-        yield from _judge_bucket(windows, (parcel.as_py() for _, parcel in bucket))
+        yield from _judge_bucket(windows, packer, (parcel.as_py() for _, parcel in bucket))
 
 
 def _copied_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """`doc_id`, `start` and `end` of spans of words, which may overlap, that cover all copied windows."""
     tasks = shuffle_tasks(texts.sparkSession)
-    send = partial(_send, windows, *_plan_buckets(texts, windows, tasks))
+    plan = _plan_buckets(texts, windows, tasks)
+    send, judge = partial(_send, windows, plan), partial(_judge_buckets, windows, plan.dictionary)
     # Which copies a sender notices depends on the order of its rows, and a task that is run again must send the same.
     parcels = map_partitions(texts.sortWithinPartitions("doc_id"), send, "bucket int, parcel binary")
     buckets = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    spans = store(map_partitions(buckets, partial(_judge_buckets, windows), "doc_id long, start int, end int"))
+    spans = store(map_partitions(buckets, judge, "doc_id long, start int, end int"))
     release_shuffles(texts.sparkSession)
     return spans.rows
 
