@@ -44,7 +44,7 @@ class ByteNetwork:
     seed: int = 0
 
 
-class _Weights(NamedTuple):
+class NetworkWeights(NamedTuple):
     """All filters lie in one matrix as wide as the widest; the taps that a narrower one lacks stay zero."""
 
     embeddings: np.ndarray
@@ -65,7 +65,7 @@ class _Weights(NamedTuple):
         pooled = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
         return pooled, softmax(pooled @ self.layer + self.layer_bias)
 
-    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> _Weights:
+    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> NetworkWeights:
         """The gradient of the mean cross-entropy, which flows only through each filter's best position."""
         patches, responses = self.convolve(windows)
         pooled, error = self.classify(responses)
@@ -78,7 +78,7 @@ class _Weights(NamedTuple):
         by_byte = (by_filter[:, :, None] * self.filters.T).reshape(-1, dimensions)
         embeddings = np.stack([np.bincount(seen, column, len(self.embeddings)) for column in by_byte.T], axis=1)
         filters = np.einsum("wfs,wf->sf", patches[best, window], by_filter)
-        return _Weights(embeddings, filters, by_filter.sum(axis=0), pooled.T @ error, error.sum(axis=0))
+        return NetworkWeights(embeddings, filters, by_filter.sum(axis=0), pooled.T @ error, error.sum(axis=0))
 
 
 def _cut_windows(network: ByteNetwork, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ class LanguageIdentifier:
 
     network: ByteNetwork
     languages: tuple[str, ...]
-    weights: _Weights | None
+    weights: NetworkWeights | None
 
     def predict(self, texts: pa.Array) -> Columns:
         """Each text's likeliest language and its probability."""
@@ -132,13 +132,13 @@ class LanguageIdentifier:
         return with_computed(docs, self.predict, ["text"], "lang_pred string, score double")
 
 
-def _initial_weights(network: ByteNetwork, n_languages: int, random: np.random.Generator) -> _Weights:
+def _initial_weights(network: ByteNetwork, n_languages: int, random: np.random.Generator) -> NetworkWeights:
     taps = np.repeat(network.widths, network.filters_per_width) * network.dimensions
     filters = random.normal(0, taps**-0.5, (taps.max(), len(taps))) * (np.arange(taps.max())[:, None] < taps)
     embeddings = random.normal(0, 0.3, (_PADDING + 1, network.dimensions))
     layer = random.normal(0, len(taps) ** -0.5, (len(taps), n_languages))
     parts = embeddings, filters, np.zeros(len(taps)), layer, np.zeros(n_languages)
-    return _Weights(*(part.astype(np.float32) for part in parts))
+    return NetworkWeights(*(part.astype(np.float32) for part in parts))
 
 
 def fit_language_identifier(network: ByteNetwork, texts: pa.Array, labels: list[str]) -> LanguageIdentifier:
