@@ -11,7 +11,10 @@ and values, and an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+import logging
+import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,11 @@ from wickline.llm.queries import read_documents
 from wickline.llm.substring_dedup import remove_copied_passages
 from wickline.llm.text import WHITESPACE
 from wickline.session import build_session
+from wickline.sources.files import exists, list_names
 from wickline.sources.scratch import scratch_scope, work_folder
 
+log = logging.getLogger(__name__)
+
 
 def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Take the rows and texts that an operator leaves, and keep its result columns apart from the documents' own."""
@@ -74,15 +80,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written as Parquet under `spark.checkpoint.dir`."""
+def _input_version(docs: DataFrame) -> str:
+    """A checksum of the paths, sizes and modification times of the files that the documents are read from."""
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
+
+
+def _stored_result(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result that an attempt has finished in the folder. If none has, one more is made beside the failed ones."""
+    attempts = [f"{folder}/{name}" for name in list_names(spark, folder)]
+    path = next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
+    if path is None:
+        path = f"{folder}/attempt-{uuid.uuid4().hex}"
+        with scratch_scope():
+            compute().write.parquet(path)
+    log.info("the stage's result is in %s", path)
+    return spark.read.parquet(path)
+
+
+def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, each written as Parquet and read again.
+
+    By default these files lie under `spark.checkpoint.dir` until the application ends. In a `home` folder they stay,
+    and a later run over the same input files goes on behind the last finished stage. Changed input files start anew;
+    changed stages need another `home`.
+    """
     docs = read_documents(spark, sf_dir)
-    folder = work_folder(spark, "corpus")
+    folder = f"{home}/input-{_input_version(docs)}" if home else work_folder(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = _stored_result(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -91,9 +117,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--out", required=True, help="new folder for the sequences")
+    parser.add_argument("--home", help="folder that keeps each stage's result, so that a failed run can go on")
     args = parser.parse_args(argv)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
-    assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+    assemble_sequences(run(spark, args.data, args.home)).write.parquet(args.out)
 
 
 if __name__ == "__main__":

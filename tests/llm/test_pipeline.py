@@ -72,6 +72,31 @@ def test_the_command_writes_whole_sequences(spark, tmp_path, monkeypatch):
     assert len(sequence["ids"]) == 4 * sequence["length"] == 16
 
 
+def test_a_run_goes_on_behind_the_last_finished_stage_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def shout(spark, docs, sf_dir):
+        started.append("shout")
+        return docs.withColumn("text", F.upper("text"))
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("fail_once")
+        return docs.where(F.assert_true(F.col("doc_id") < len(started), "a failure made up for the test").isNull())
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "home")).select("doc_id", "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("fail_once", fail_once)])
+    documents(spark, [(1, "a"), (2, "b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="a failure made up"):
+        run()
+    for _ in range(2):
+        assert_same_rows(run(), [(1, "A"), (2, "B")])
+        assert started == ["shout", "fail_once", "fail_once"]
+    documents(spark, [(3, "c")]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert_same_rows(run(), [(1, "A"), (2, "B"), (3, "C")])
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "substring_dedup"])
 def test_a_later_stage_takes_odd_rows_that_the_first_would_have_dropped(spark, name):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, None), (None, "x")]
