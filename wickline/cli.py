@@ -52,6 +52,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 500, "help": "how many rows to print; --out always gets all"},
     "--symbols": {"help": "only these symbols, as a comma list; the interval is then 1m unless given"},
     "--interval": {"help": "only this candle interval, such as 1m"},
+    "--fee": {"type": float, "help": "share of the equity that each purchase and sale costs, such as 0.001"},
     "--horizon": {"type": int, "default": HORIZON, "help": "how many candles ahead a prediction looks"},
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the newest rows to hold out"},
     "--inputs": {"choices": list(_MODEL_INPUTS), "default": "features", "help": "what the model takes"},
@@ -134,7 +135,7 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work out what following a saved feature model's labels would have earned and risked."""
     candles = current_candles(spark.read.parquet(args.history))
-    _deliver(train.backtest_model(candles, DirectionModel.load(spark, args.model_dir)), args.out, args.rows)
+    _deliver(train.backtest_model(candles, DirectionModel.load(spark, args.model_dir), args.fee), args.out, args.rows)
 
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -241,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", _train, "--history-dir --model-dir", f"--pages --report-dir {model_settings}")
     add("import-model", _import_model, "--data --model-dir", "--inputs")
     add("promote", _promote, "--model-dir --registry", "--name")
-    add("backtest", _backtest, "--history --model-dir", "--out --rows")
+    add("backtest", _backtest, "--history --model-dir", "--fee --out --rows")
     add("rollup", _rollup, "--history --out")
     add("refresh", _refresh, "--history --home", "--horizon")
     add("publish", _publish, "--polls --home", f"--broker --topic {running}")

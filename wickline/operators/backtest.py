@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,40 +14,50 @@ from wickline.schemas import CANDLE_KEY, UP
 
 
 def _moves(labelled: DataFrame) -> DataFrame:
-    """Each step between two priced candles: its date, the log of its factor, and whether it was `held`."""
+    """Each step between two priced candles: its date, the log of its factor, and whether it was `held`.
+
+    It is `traded` if it opens or closes a position, which a symbol starts without.
+    """
 
     def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({"log_before": F.lag("log_close").over(window), "held": F.lag("says_up").over(window)})
+        held, held_before = (F.lag("says_up", steps, False).over(window) for steps in (1, 2))
+        log_before = F.lag("log_close").over(window)
+        return rows.withColumns({"log_before": log_before, "held": held, "traded": held != held_before})
 
     priced = labelled.where(is_finite("close") & (F.col("close") > 0)).select(
         *CANDLE_KEY, F.ln("close").alias("log_close"), F.col("prediction").eqNullSafe(UP).alias("says_up")
     )
-    paired = over_series(priced, look_back, preceding=1).where("log_before is not null")
+    paired = over_series(priced, look_back, preceding=2).where("log_before is not null")
     date = utc_date(F.timestamp_millis("timestamp_ms")).alias("candle_date")
-    return paired.select(*CANDLE_KEY, date, "held", F.expr("log_close - log_before as change"))
+    return paired.select(*CANDLE_KEY, date, "held", "traded", F.expr("log_close - log_before as change"))
 
 
-def backtest(labelled: DataFrame) -> DataFrame:
+def backtest(labelled: DataFrame, fee: float | None = None) -> DataFrame:
     """Per symbol and date, the outcome so far of holding from each candle labelled UP until the next one.
 
-    `equity` starts at 1, with no fees or short sales, and `always_up_equity` is that of holding throughout.
+    `equity` starts at 1, with no short sales, and `always_up_equity` is that of holding throughout, free of fees.
     `worst_ratio` is the lowest ratio so far of equity to its earlier peak. Candles without a positive close are
-    passed over.
+    passed over. With a `fee`, each purchase and each sale costs that share of the equity, and `trades` counts the
+    day's. Equity is looked at when a candle closes, before the trade that its label causes.
 
     Products become sums of logarithms. A day is summed up by its gain, its highest and lowest point and its deepest
     fall, which is all that later days need. So only one row per day takes part in a window over a whole symbol.
     """
+    if fee is not None and not 0 <= fee < 1:
+        raise ValueError("the fee must be a share from 0 to below 1")
+    cost = F.when(F.col("traded"), math.log1p(-(fee or 0))).otherwise(0)
     so_far = Window.unboundedPreceding, Window.currentRow
     in_day = Window.partitionBy("symbol", "candle_date").orderBy("timestamp_ms").rowsBetween(*so_far)
     days = (
         _moves(labelled)
-        .withColumn("earned", F.expr("if(held, change, 0)"))
+        .withColumn("earned", F.expr("if(held, change, 0)") + cost)
         .withColumn("level", F.sum("earned").over(in_day))
         .withColumn("fall", F.col("level") - F.max("level").over(in_day))
         .groupBy("symbol", "candle_date")
         .agg(
             F.count("*").alias("moves"),
             F.count_if("held").alias("held_moves"),
+            F.count_if("traded").alias("trades"),
             *[F.sum(name).alias(name) for name in ("earned", "change")],
             F.max("level").alias("highest"),
             F.min("level").alias("lowest"),
@@ -63,6 +75,7 @@ def backtest(labelled: DataFrame) -> DataFrame:
         "candle_date",
         "moves",
         "held_moves",
+        *([] if fee is None else ["trades"]),
         F.exp(opening + F.col("earned")).alias("equity"),
         F.exp(F.sum("change").over(through)).alias("always_up_equity"),
         F.exp(F.min(F.least("fall", opening + F.col("lowest") - F.col("peak"))).over(through)).alias("worst_ratio"),

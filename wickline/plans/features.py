@@ -86,6 +86,11 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_model(stored_candles(spark, data_dir), stored_model(spark, data_dir, "features"))
 
 
+def backtest_with_fees(spark: SparkSession, data_dir: str, fee: float = 0.001) -> DataFrame:
+    """The same backtest with a fee for each purchase and sale, to see whether the model's edge survives its costs."""
+    return backtest_model(stored_candles(spark, data_dir), stored_model(spark, data_dir, "features"), fee)
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy of both stored models on the newest fifth of the labelled history."""
     models = {name: stored_model(spark, data_dir, name) for name in ("prices", "features")}

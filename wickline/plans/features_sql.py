@@ -80,6 +80,26 @@ SELECT symbol, candle_date, count(*) AS moves, count(*) FILTER (held) AS held_mo
        min(min(ratio)) OVER (PARTITION BY symbol ORDER BY candle_date) AS worst_ratio
 FROM fallen GROUP BY symbol, candle_date"""
 
+BACKTEST_WITH_FEES = f"""WITH {candles()}, {featured()}, {scored("scored", "featured", "features", FEATURES)},
+steps AS (
+    SELECT symbol, timestamp_ms, close / lag(close) OVER series AS factor,
+           coalesce(lag(margin) OVER series > 0, false) AS held
+    FROM scored WHERE close > 0
+    WINDOW series AS (PARTITION BY symbol ORDER BY timestamp_ms) QUALIFY factor IS NOT NULL),
+orders AS (SELECT *, held <> lag(held, 1, false) OVER (PARTITION BY symbol ORDER BY timestamp_ms) AS traded FROM steps),
+grown AS (
+    SELECT *, product(if(held, factor, 1) * if(traded, 0.999, 1)) OVER series AS equity,
+           product(factor) OVER series AS always_up_equity
+    FROM orders WINDOW series AS (PARTITION BY symbol ORDER BY timestamp_ms)),
+fallen AS (
+    SELECT *, equity / greatest(1, max(equity) OVER (PARTITION BY symbol ORDER BY timestamp_ms)) AS ratio,
+           {utc_date("timestamp_ms")} AS candle_date
+    FROM grown)
+SELECT symbol, candle_date, count(*) AS moves, count(*) FILTER (held) AS held_moves, count(*) FILTER (traded) AS trades,
+       arg_max(equity, timestamp_ms) AS equity, arg_max(always_up_equity, timestamp_ms) AS always_up_equity,
+       min(min(ratio)) OVER (PARTITION BY symbol ORDER BY candle_date) AS worst_ratio
+FROM fallen GROUP BY symbol, candle_date"""
+
 HOLDOUT_ACCURACY = f"""WITH {SPLIT}, held_out AS (SELECT * FROM split WHERE subset = 'test'),
 {scored("by_prices", "held_out", "prices", PRICES)}, {scored("by_features", "held_out", "features", FEATURES)},
 classes AS (
