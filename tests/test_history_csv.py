@@ -1,5 +1,6 @@
 """Writing and loading folders of CSV histories. The broken files are made up for the tests."""
 
+import gzip
 import logging
 
 import pytest
@@ -12,13 +13,14 @@ from wickline.jobs.crawl import crawl_symbols, crawl_to_histories
 from wickline.operators.klines import crawled_candles
 from wickline.sources import history_csv, history_folder, stores
 from wickline.sources.history_csv import HistoryLoader, NoValidHistoryError
-from wickline.sources.history_folder import read_histories, write_histories
+from wickline.sources.history_folder import read_histories, restore_folder, write_histories
 
 HEADER = "timestamp,open,high,low,close,volume"
 FULL_HEADER = (
     "open_time,open,high,low,close,volume,close_time,quote_asset_volume,num_trades,taker_buy_base,taker_buy_quote,"
     "ignore,symbol"
 )
+ARCHIVE = "file_name string, content string"
 
 
 @pytest.fixture
@@ -90,6 +92,71 @@ def test_a_list_of_files_too_long_to_broadcast_gives_the_same_rows(spark, folder
     assert ("Exchange hashpartitioning" in physical_plan(candles, "simple")) == (most_listed == 0)
 
 
+def test_many_short_files_share_a_task_and_the_callers_settings_stay(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    settings = session.conf.getAll
+    for number in range(320):
+        (folder / f"S{number}_1m.csv").write_text(f"{HEADER}\n{number},1,2,3,4,5\n")
+    candles = HistoryLoader(session, str(folder)).candles().select("symbol", "timestamp_ms")
+    assert_same_rows(candles, [(f"S{number}", number) for number in range(320)])
+    assert candles.rdd.getNumPartitions() <= 3
+    assert candles.sparkSession is session and session.conf.getAll == settings
+
+
+def test_short_files_are_read_whole_and_give_the_lines_of_the_text_source(spark, folder, monkeypatch):
+    mark = "\ufeff".encode()
+    contents = [mark + b"\na\r\nb\rc\n\n d\x0be ", mark * 2 + b"f\n" + mark, "星\u2028\x85g\r".encode(), mark, b""]
+    for number, content in enumerate([*contents, b"long\n" * 20]):
+        (folder / f"{number}.csv").write_bytes(content)
+    expected = spark.read.text(str(folder)).selectExpr("_metadata.file_path", "0L", "value").where("value != ''")
+    for limit, has_long_files in ((100, False), (99, True), (0, True)):
+        monkeypatch.setattr(history_folder, "SHORT_FILE_BYTES", limit)
+        lines = history_folder.read_lines(spark, str(folder))
+        assert_same_rows(lines, expected)
+        assert ("Scan text" in physical_plan(lines)) == has_long_files
+
+
+def test_a_short_compressed_part_is_unpacked(spark, folder):
+    (folder / "A_1m.csv").mkdir()
+    (folder / "A_1m.csv" / "part-0.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    (folder / "B_1m.csv").write_text("c\n")
+    assert_same_rows(history_folder.read_lines(spark, str(folder)).select("line"), [("a",), ("b",), ("c",)])
+
+
+def test_an_archive_is_restored_as_one_plain_file_per_history(spark, folder):
+    contents = {f"S{number}_1m.csv": f"{HEADER}\r\n{number},1,2,3,4,5" for number in range(20)}
+    archive, restored = spark.createDataFrame(contents.items(), ARCHIVE), folder / "restored"
+    restore_folder(archive, str(restored))
+    assert sorted(restored.rglob("*")) == sorted(restored / f"file_name={name}" for name in contents)
+    with pytest.raises(FileExistsError):
+        restore_folder(archive.withColumn("content", F.lit("")), str(restored))
+    for name, content in contents.items():
+        assert (restored / f"file_name={name}").read_bytes() == f"{content}\n".encode()
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_restored_archive_loads_alike_from_any_file_system(spark, tmp_path, mounted):
+    restored = f"{tmp_path}/my histories+"
+    if not mounted:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri())
+        restored = "viewfs://archives/in/my histories+"
+    content = f"{HEADER}\n7,1,2,3,4,5"
+    histories = ["_A.b_1m.csv", ".B %2E~_1m.csv", "../C_1m.csv", f"{'星' * 80}_1m.csv"]
+    others = ["D_1m.csv.gz", "E_1m.csv._COPYING_"]
+    rows = [(name, content) for name in (*histories, *others, "twice.csv", "twice.csv")] + [("lost.csv", None)]
+    restore_folder(spark.createDataFrame(rows, ARCHIVE), restored)
+    assert_same_rows(
+        HistoryLoader(spark, restored).audit(),
+        [
+            *[(name, "loaded", None, 1, 0) for name in histories],
+            *[(name, "ignored", None, 0, 0) for name in others],
+            ("twice.csv", "loaded", None, 2, 1),
+            ("lost.csv", "unreadable", None, 0, 0),
+        ],
+    )
+
+
 def test_no_csv_file_and_no_valid_file_are_different_errors(spark, folder, tmp_path):
     (folder / "notes.txt").write_text(HEADER)
     for path in (folder, folder / "missing"):
